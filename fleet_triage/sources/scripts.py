@@ -35,7 +35,11 @@ def read_kill_scripts(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole (files are never split), so its lines keep their
     written order; ``line`` is the 1-based position in the file.
     """
-    files = spark.read.schema(SCRIPT_SCHEMA).text(path, wholetext=True)
+    return script_lines(spark.read.schema(SCRIPT_SCHEMA).text(path, wholetext=True))
+
+
+def script_lines(files: DataFrame) -> DataFrame:
+    """One row per line of whole script files given as (value, server_id, captured_at)."""
     lines = files.select(
         *KEY, F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n"))
     )
