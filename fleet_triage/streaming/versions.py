@@ -5,7 +5,7 @@ or a server's current sessions change when late rows arrive, and the new
 content replaces the old. Each micro-batch therefore writes the whole new
 content of every key it changed as one version, under
 ``<root>/data/batch=<id>/attempt=<uuid>/<key folders>/``, and afterwards
-records a commit in ``<root>/commits/``. Readers take, for every key, the
+records a commit in ``<root>/commits/batch-<id>-<uuid>/``. Readers take, for every key, the
 version of the highest committed batch and ignore uncommitted attempts.
 
 A micro-batch that Spark replays after a failure is skipped when its commit
@@ -49,9 +49,21 @@ def committed(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame([], COMMIT_SCHEMA)
 
 
+def commit_dir(root: str, batch_id: int, attempt: str = "*") -> str:
+    return f"{commits_dir(root)}/batch-{int(batch_id)}-{attempt}"
+
+
 def is_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
-    done = committed(spark, root)
-    return bool(done.where(done["batch"] == F.lit(batch_id)).limit(1).count())
+    """Whether ``batch_id`` has a commit; reads only that batch's commit folders.
+
+    A commit folder left empty by a crash during the commit write holds no
+    record, so it does not count.
+    """
+    try:
+        done = spark.read.schema(COMMIT_SCHEMA).json(commit_dir(root, batch_id))
+    except AnalysisException:
+        return False
+    return bool(done.limit(1).count())
 
 
 def new_attempt() -> str:
@@ -64,9 +76,9 @@ def version_dir(root: str, batch_id: int, attempt: str) -> str:
 
 
 def commit(spark: SparkSession, root: str, batch_id: int, attempt: str) -> None:
-    """Record that ``attempt`` of ``batch_id`` is complete; fails if the batch is committed."""
+    """Record that ``attempt`` of ``batch_id`` is complete, in a folder of its own."""
     record = spark.createDataFrame([(int(batch_id), attempt)], COMMIT_SCHEMA)
-    record.coalesce(1).write.mode("errorifexists").json(f"{commits_dir(root)}/batch-{int(batch_id)}")
+    record.coalesce(1).write.mode("errorifexists").json(commit_dir(root, batch_id, attempt))
 
 
 def latest_versions(spark: SparkSession, stored: DataFrame, root: str, key_cols: list[str]) -> DataFrame:
