@@ -132,3 +132,26 @@ SELECT * FROM history h WHERE NOT EXISTS (
   SELECT 1 FROM updates u WHERE u.server_id = h.server_id AND u.captured_at = h.captured_at AND u.id = h.id)
 UNION ALL SELECT * FROM updates
 """
+
+CONNECTION_PRESSURE_SQL = """
+WITH counts AS (
+    SELECT server_id, captured_at, count(DISTINCT id) AS sessions
+    FROM proc_snapshots GROUP BY server_id, captured_at
+)
+SELECT c.server_id, c.captured_at, s.cluster, c.sessions, s.max_connections,
+       CASE WHEN s.max_connections > 0 THEN c.sessions / s.max_connections END AS usage
+FROM counts c LEFT JOIN db_servers s ON c.server_id = s.server_id
+ORDER BY usage DESC NULLS LAST, c.server_id, c.captured_at
+"""
+
+IDLE_SESSIONS_BY_ACCOUNT_SQL = f"""
+WITH idle AS (
+    SELECT DISTINCT server_id, captured_at, id, lower(rtrim("user", ' ')) AS account, "time"
+    FROM proc_snapshots WHERE {_IS_SLEEPING} AND "time" > 3600
+)
+SELECT i.account, s.cluster, count(*) AS idle_sessions, count(DISTINCT i.server_id) AS servers,
+       max(i."time") AS longest_idle_seconds
+FROM idle i LEFT JOIN db_servers s ON i.server_id = s.server_id
+GROUP BY i.account, s.cluster
+ORDER BY idle_sessions DESC, i.account, s.cluster NULLS LAST
+"""

@@ -165,6 +165,17 @@ def longest_sessions_top100(spark: SparkSession, tables_dir: str, n: int = TOP_S
     return plans.longest_sessions(_snapshots(spark, tables_dir), n)
 
 
+def connection_pressure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each snapshot's distinct sessions against its server's connection limit, fullest first."""
+    return plans.connection_pressure(_snapshots(spark, tables_dir), _table(spark, tables_dir, "db_servers"))
+
+
+def idle_sessions_by_account(spark: SparkSession, tables_dir: str, over_seconds: int = IDLE_SECONDS) -> DataFrame:
+    """Per account and cluster, distinct sessions idle over the threshold and the longest idle time."""
+    return plans.idle_sessions_by_account(_snapshots(spark, tables_dir),
+                                          _table(spark, tables_dir, "db_servers"), over_seconds)
+
+
 # Terminations.
 
 def sessions_after_kill(

@@ -42,6 +42,8 @@ CASES = [
     ("triage_run", S.SESSIONS_AFTER_KILL_SQL, False),
     ("ingest_snapshot_lines", S.INGEST_SNAPSHOT_LINES_SQL, False),
     ("snapshot_history_merge", S.SNAPSHOT_HISTORY_MERGE_SQL, False),
+    ("connection_pressure", S.CONNECTION_PRESSURE_SQL, True),
+    ("idle_sessions_by_account", S.IDLE_SESSIONS_BY_ACCOUNT_SQL, True),
 ]
 
 
