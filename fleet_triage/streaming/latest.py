@@ -1,90 +1,81 @@
 """A current view of each server's latest snapshot, kept as snapshots stream in.
 
 Snapshots arrive out of capture order and a snapshot's rows are spread over
-micro-batches, so Spark's streaming state holds, per server, the capture time
-of its newest snapshot seen so far and that snapshot's distinct sessions. Rows
-of a newer snapshot replace the state; rows of the same snapshot join it; rows
-of an older snapshot are ignored. A server whose state changes is written again
-as a new version (see ``fleet_triage.streaming.versions``), and the view is
-each server's latest committed version, ranked longest first. A group holds one
-snapshot of one server, which its connection limit bounds.
+micro-batches. The view's state is a table of each server's current sessions
+(its newest snapshot seen so far), stored as committed versions per server
+(see ``fleet_triage.streaming.versions``). Each micro-batch, for the servers it
+touches: rows of a newer snapshot replace the server's sessions, rows of the
+same snapshot join them, and rows of an older snapshot change nothing. Only
+servers whose sessions changed get a new version.
+
+Every step is a DataFrame join or aggregation: the per-server heads (newest
+capture time) are one row per server and broadcast behind a size check, and
+session rows are matched on the full session key, so a server with a very
+large snapshot is spread over many tasks and never held in one place.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from fleet_triage.operators.joins import bounded_broadcast
 from fleet_triage.operators.ordering import ranked_distinct
 from fleet_triage.operators.projections import activity_columns
 from fleet_triage.plans.reports import report_order
+from fleet_triage.schema import KEY, ROW_KEY
 from fleet_triage.streaming.versions import latest_versions, read_versions, versioned_batch_writer
 
-SESSION_FIELDS = [
+CURRENT_SCHEMA = T.StructType([
+    T.StructField("server_id", T.StringType()),
+    T.StructField("captured_at", T.TimestampNTZType()),
     T.StructField("id", T.LongType()),
     T.StructField("time", T.IntegerType()),
     T.StructField("state", T.StringType()),
     T.StructField("info", T.StringType()),
-]
-CURRENT_SCHEMA = T.StructType(
-    [T.StructField("server_id", T.StringType()), T.StructField("captured_at", T.TimestampNTZType())]
-    + SESSION_FIELDS
-)
-STATE_SCHEMA = T.StructType([
-    T.StructField("captured_at_ns", T.LongType()),
-    T.StructField("ids", T.ArrayType(T.LongType())),
-    T.StructField("times", T.ArrayType(T.IntegerType())),
-    T.StructField("states", T.ArrayType(T.StringType())),
-    T.StructField("infos", T.ArrayType(T.StringType())),
 ])
-SESSION_NAMES = [f.name for f in SESSION_FIELDS]
-
-
-def _held(state: GroupState) -> tuple[int | None, pd.DataFrame]:
-    if not state.exists:
-        return None, pd.DataFrame({"id": pd.Series(dtype="int64"), "time": pd.Series(dtype="int32"),
-                                   "state": pd.Series(dtype="object"), "info": pd.Series(dtype="object")})
-    captured_ns, ids, times, states, infos = state.get
-    return int(captured_ns), pd.DataFrame({
-        "id": pd.Series(list(ids), dtype="int64"), "time": pd.Series(list(times), dtype="int32"),
-        "state": pd.Series(list(states), dtype="object"), "info": pd.Series(list(infos), dtype="object"),
-    })
-
-
-def advance_server(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold a batch's rows of one server into its latest-snapshot state; emit it if it changed."""
-    new = pd.concat(list(batches), ignore_index=True)
-    captured = pd.to_datetime(new["captured_at"])
-    newest = captured.max()
-    newest_ns = int(newest.value)
-    held_ns, held = _held(state)
-    if held_ns is not None and newest_ns < held_ns:
-        return
-    arriving = new.loc[captured == newest, SESSION_NAMES]
-    base = held if held_ns == newest_ns else held.iloc[0:0]
-    merged = pd.concat([base, arriving], ignore_index=True).drop_duplicates("id")
-    if held_ns == newest_ns and len(merged) == len(held):
-        return
-    state.update((newest_ns, merged["id"].tolist(), merged["time"].tolist(),
-                  [None if pd.isna(v) else v for v in merged["state"]],
-                  [None if pd.isna(v) else v for v in merged["info"]]))
-    yield merged.assign(server_id=new["server_id"].iloc[0], captured_at=newest)[CURRENT_SCHEMA.fieldNames()]
-
-
-def current_snapshots(snapshots: DataFrame) -> DataFrame:
-    """The streaming frame of changed servers: every session of each one's newest snapshot."""
-    rows = snapshots.select("server_id", "captured_at", *SESSION_NAMES)
-    return rows.groupBy("server_id").applyInPandasWithState(
-        advance_server, CURRENT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-
-
-def _write_servers(batch_df: DataFrame, folder: str) -> None:
-    batch_df.write.mode("errorifexists").partitionBy("server_id").parquet(folder)
+CURRENT_COLUMNS = CURRENT_SCHEMA.fieldNames()
+
+
+def current_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Sessions of each server's newest snapshot, as last committed by the stream."""
+    stored = read_versions(spark, out_dir, CURRENT_SCHEMA, "parquet")
+    if stored is None:
+        return spark.createDataFrame([], CURRENT_SCHEMA)
+    return latest_versions(spark, stored, out_dir, ["server_id"]).select(*CURRENT_COLUMNS)
+
+
+def changed_servers(batch: DataFrame, held: DataFrame) -> DataFrame:
+    """The new sessions of every server whose newest snapshot gains rows from ``batch``.
+
+    ``held`` is the current view. The result holds, for each changed server,
+    all distinct sessions of its newest snapshot.
+    """
+    rows = batch.select(*CURRENT_COLUMNS)
+    arriving = rows.groupBy("server_id").agg(F.max("captured_at").alias("captured_at"))
+    heads = bounded_broadcast(
+        arriving.unionByName(held.select(*KEY).distinct())
+        .groupBy("server_id").agg(F.max("captured_at").alias("captured_at")))
+    kept = held.join(heads, on=KEY, how="left_semi")
+    fresh = rows.join(heads, on=KEY, how="left_semi").distinct()
+    added = fresh.join(kept.select(*ROW_KEY), on=ROW_KEY, how="left_anti")
+    changed = bounded_broadcast(added.select("server_id").distinct())
+    return kept.join(changed, "server_id", "left_semi").unionByName(added)
+
+
+def _advance(out_dir: str):
+    def write(batch_df: DataFrame, folder: str) -> None:
+        batch_df.persist()
+        try:
+            held = current_sessions(batch_df.sparkSession, out_dir)
+            changed_servers(batch_df, held).write.mode("errorifexists").partitionBy(
+                "server_id").parquet(folder)
+        finally:
+            batch_df.unpersist()
+
+    return write
 
 
 def start_latest_activity_stream(
@@ -92,9 +83,9 @@ def start_latest_activity_stream(
     processing_time: str | None = "30 seconds", available_now: bool = False,
 ) -> StreamingQuery:
     """Start keeping each server's latest snapshot under ``out_dir`` current."""
-    writer = (current_snapshots(snapshots).writeStream.outputMode("update")
+    writer = (snapshots.select(*CURRENT_COLUMNS).writeStream
               .option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(versioned_batch_writer(out_dir, _write_servers)))
+              .foreachBatch(versioned_batch_writer(out_dir, _advance(out_dir))))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -102,14 +93,6 @@ def start_latest_activity_stream(
     return writer.start()
 
 
-def current_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Sessions of each server's latest snapshot, as last committed by the stream."""
-    stored = read_versions(spark, out_dir, CURRENT_SCHEMA, "parquet")
-    if stored is None:
-        return spark.createDataFrame([], CURRENT_SCHEMA)
-    return latest_versions(spark, stored, out_dir, ["server_id"]).select(*CURRENT_SCHEMA.fieldNames())
-
-
 def latest_activity_view(spark: SparkSession, out_dir: str) -> DataFrame:
     """The fleet's current sessions, longest first, with termination commands."""
     return ranked_distinct(activity_columns(current_sessions(spark, out_dir)), report_order())

@@ -20,7 +20,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -84,15 +84,17 @@ def commit(spark: SparkSession, root: str, batch_id: int, attempt: str) -> None:
 def latest_versions(spark: SparkSession, stored: DataFrame, root: str, key_cols: list[str]) -> DataFrame:
     """Rows of ``stored`` (read from ``data_dir(root)``) in each key's latest committed version.
 
-    The commit list has one row per micro-batch and is broadcast behind a size
-    check. Versions of one key are few and small (one snapshot or one server),
-    so the window over each key stays bounded.
+    The newest committed batch per key is found from the narrow key and batch
+    columns with map-side partial aggregation, and is broadcast behind a size
+    check, so a key with a large version is read by many tasks, not gathered
+    into one. ``batch`` is a partition column, so the join also lets Spark skip
+    the folders of older versions.
     """
     done = bounded_broadcast(committed(spark, root))
     rows = stored.join(done, on=["batch", "attempt"], how="left_semi")
-    newest = F.max("batch").over(Window.partitionBy(*key_cols))
-    return rows.withColumn("_newest", newest).where(F.col("batch") == F.col("_newest")).drop(
-        "_newest")
+    heads = bounded_broadcast(rows.select(*key_cols, "batch").groupBy(*key_cols).agg(
+        F.max("batch").alias("batch")))
+    return rows.join(heads, on=[*key_cols, "batch"], how="left_semi")
 
 
 def read_versions(spark: SparkSession, root: str, schema: T.StructType, format: str,
