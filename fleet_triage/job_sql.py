@@ -155,3 +155,19 @@ FROM idle i LEFT JOIN db_servers s ON i.server_id = s.server_id
 GROUP BY i.account, s.cluster
 ORDER BY idle_sessions DESC, i.account, s.cluster NULLS LAST
 """
+
+KILL_REQUEST_FOLLOWUP_SQL = """
+WITH snapshots AS (SELECT DISTINCT server_id, captured_at FROM proc_snapshots),
+following AS (
+    SELECT r.request_id, min(s.captured_at) AS next_captured_at
+    FROM kill_requests r
+    LEFT JOIN snapshots s ON s.server_id = r.server_id AND s.captured_at > r.requested_at
+    GROUP BY r.request_id
+)
+SELECT r.request_id, r.server_id, r.captured_at, r.id, r.requested_at, f.next_captured_at,
+       CASE WHEN f.next_captured_at IS NULL THEN NULL
+            ELSE EXISTS (SELECT 1 FROM proc_snapshots p
+                         WHERE p.server_id = r.server_id AND p.captured_at = f.next_captured_at
+                           AND p.id = r.id) END AS still_present
+FROM kill_requests r JOIN following f USING (request_id)
+"""

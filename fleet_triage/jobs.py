@@ -213,6 +213,11 @@ def kill_request_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plans.kill_request_outcome(_snapshots(spark, tables_dir), _table(spark, tables_dir, "kill_requests"))
 
 
+def kill_request_followup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each request with its server's next snapshot after it and whether the id was still there."""
+    return plans.kill_request_followup(_snapshots(spark, tables_dir), _table(spark, tables_dir, "kill_requests"))
+
+
 def triage_run(
     spark: SparkSession, tables_dir: str, user: str = ACCOUNT, over_seconds: int = IDLE_SECONDS,
     out_dir: str | None = None,

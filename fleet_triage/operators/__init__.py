@@ -26,12 +26,14 @@ from fleet_triage.operators.snapshots import (
     distinct_sessions,
     in_latest_snapshots,
     latest_snapshot_keys,
+    next_snapshot_after,
 )
 
 __all__ = [
     "activity_columns", "bounded_broadcast", "distinct_sessions", "for_user",
     "full_processlist", "idle_columns", "idle_predicate", "in_latest_snapshots",
     "is_longer_than", "is_sleeping", "is_user", "latest_snapshot_keys", "longer_than",
-    "longest_first", "longest_first_order", "matching_sessions", "ranked_distinct",
+    "longest_first", "longest_first_order", "matching_sessions", "next_snapshot_after",
+    "ranked_distinct",
     "sleeping", "top_distinct", "with_kill_command", "without_sessions",
 ]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleet_triage.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
@@ -42,3 +42,54 @@ def in_latest_snapshots(
     latest = bounded_broadcast(latest_snapshot_keys(all_rows if all_rows is not None else df),
                                max_rows)
     return df.join(latest, on=KEY, how="left_semi")
+
+
+def next_snapshot_after(df: DataFrame, probes: DataFrame, at: str) -> DataFrame:
+    """``probes`` with ``next_captured_at``: the server's first snapshot taken strictly after ``at``.
+
+    ``probes`` has a ``server_id`` column and a timestamp column ``at``; the
+    snapshots are the distinct (server_id, captured_at) of ``df``. The result is
+    NULL when the server has no later snapshot, and every probe row is kept.
+
+    An as-of lookup from windows over the narrow snapshot keys. Snapshots and
+    probes are bucketed by server and day, so one busy server is spread over
+    many window partitions. Within a bucket, rows in descending time order
+    carry a running minimum of snapshot times (a probe sorts before a snapshot
+    of the same instant, which therefore does not count as after it). A probe
+    with no later snapshot in its own bucket takes the first snapshot of the
+    server's next day that has one, from a table of one row per server and day.
+    """
+    snaps = df.select(df["server_id"], df["captured_at"]).distinct()
+    marks = snaps.select(
+        snaps["server_id"], F.to_date(snaps["captured_at"]).alias("_day"),
+        snaps["captured_at"].alias("_t"), F.lit(1).alias("_kind"),
+        snaps["captured_at"].alias("_snap"), F.lit(None).cast(probes.schema).alias("_probe"),
+    ).unionByName(probes.select(
+        probes["server_id"], F.to_date(probes[at]).alias("_day"),
+        probes[at].cast("timestamp_ntz").alias("_t"), F.lit(0).alias("_kind"),
+        F.lit(None).cast("timestamp_ntz").alias("_snap"),
+        F.struct(*[probes[c] for c in probes.columns]).alias("_probe"),
+    ))
+    newest_first = (Window.partitionBy("server_id", "_day")
+                    .orderBy(F.col("_t").desc(), F.col("_kind").asc())
+                    .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    in_day = (marks.withColumn("_in_day", F.min("_snap").over(newest_first))
+              .where(F.col("_kind") == 0)
+              .select("_day", "_in_day", "_probe"))
+
+    days = (snaps.select(snaps["server_id"], F.to_date(snaps["captured_at"]).alias("_day"),
+                         snaps["captured_at"].alias("_first"))
+            .unionByName(probes.select(probes["server_id"], F.to_date(probes[at]).alias("_day"),
+                                       F.lit(None).cast("timestamp_ntz").alias("_first")))
+            .groupBy("server_id", "_day").agg(F.min("_first").alias("_first")))
+    later_days = (Window.partitionBy("server_id").orderBy(F.col("_day").desc())
+                  .rowsBetween(Window.unboundedPreceding, -1))
+    next_day = bounded_broadcast(
+        days.select("server_id", "_day", F.min("_first").over(later_days).alias("_later")))
+
+    flat = in_day.select("_day", "_in_day", "_probe.*")
+    joined = flat.join(next_day, on=["server_id", "_day"], how="left")
+    return joined.select(
+        *[joined[c] for c in probes.columns],
+        F.coalesce(joined["_in_day"], joined["_later"]).alias("next_captured_at"),
+    )

@@ -12,13 +12,18 @@ from fleet_triage.plans.reports import (
     longest_sessions,
 )
 from fleet_triage.plans.summaries import connection_pressure, idle_sessions_by_account
-from fleet_triage.plans.requests import apply_kill_requests, kill_request_outcome, matched_kill_targets
+from fleet_triage.plans.requests import (
+    apply_kill_requests,
+    kill_request_followup,
+    kill_request_outcome,
+    matched_kill_targets,
+)
 from fleet_triage.plans.triage import remaining_sessions, triage
 
 __all__ = [
     "activity_report", "activity_report_for_cluster", "apply_kill_requests", "connection_pressure",
     "idle_report", "idle_sessions_by_account",
-    "idle_report_per_account", "kill_request_outcome", "latest_activity_report",
+    "idle_report_per_account", "kill_request_followup", "kill_request_outcome", "latest_activity_report",
     "latest_idle_report", "latest_line_per_session", "longest_sessions", "matched_kill_targets",
     "merge_history", "remaining_sessions", "snapshot_completeness", "triage",
 ]

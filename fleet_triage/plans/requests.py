@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleet_triage.operators.joins import bounded_broadcast, matching_sessions, without_sessions
+from fleet_triage.operators.snapshots import next_snapshot_after
 from fleet_triage.schema import ROW_KEY
 
 
@@ -54,3 +55,33 @@ def kill_request_outcome(df: DataFrame, requests: DataFrame) -> DataFrame:
         F.coalesce(joined["_matched"], F.lit(False)).alias("matched"),
         joined["user"].alias("target_user"), joined["command"].alias("target_command"),
     )
+
+
+def kill_request_followup(df: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each request with its server's next snapshot after the request and whether the id was still there.
+
+    Columns: request_id, server_id, captured_at, id, requested_at,
+    next_captured_at (the first snapshot of the server taken strictly after
+    requested_at; NULL when there is none) and still_present (whether that
+    snapshot holds a session with the requested id; NULL when there is no later
+    snapshot). A request whose session is still present did not take effect, or
+    the id was reused at once. Only the session keys the requests point at are
+    looked up, by a semi join against their broadcast list, so the session
+    table is read as three key columns and never shuffled whole.
+    """
+    probes = requests.select(requests["request_id"], *[requests[c] for c in ROW_KEY],
+                             requests["requested_at"])
+    located = next_snapshot_after(df, probes, "requested_at")
+    wanted = bounded_broadcast(
+        located.where(located["next_captured_at"].isNotNull())
+        .select("server_id", F.col("next_captured_at").alias("captured_at"), "id").distinct())
+    present = (matching_sessions(df.select(*ROW_KEY), wanted).distinct()
+               .withColumnRenamed("captured_at", "next_captured_at")
+               .withColumn("_present", F.lit(True)))
+    joined = located.join(present, on=["server_id", "next_captured_at", "id"], how="left")
+    return joined.select(
+        joined["request_id"], *[joined[c] for c in ROW_KEY], joined["requested_at"],
+        joined["next_captured_at"],
+        F.when(joined["next_captured_at"].isNotNull(), F.coalesce(joined["_present"], F.lit(False)))
+        .alias("still_present"),
+    )

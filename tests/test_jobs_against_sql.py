@@ -39,6 +39,7 @@ CASES = [
     ("apply_kill_requests", S.APPLY_KILL_REQUESTS_SQL, False),
     ("matched_kill_targets", S.MATCHED_KILL_TARGETS_SQL, False),
     ("kill_request_outcome", S.KILL_REQUEST_OUTCOME_SQL, False),
+    ("kill_request_followup", S.KILL_REQUEST_FOLLOWUP_SQL, False),
     ("triage_run", S.SESSIONS_AFTER_KILL_SQL, False),
     ("ingest_snapshot_lines", S.INGEST_SNAPSHOT_LINES_SQL, False),
     ("snapshot_history_merge", S.SNAPSHOT_HISTORY_MERGE_SQL, False),
