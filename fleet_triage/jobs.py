@@ -248,10 +248,18 @@ def quarantined_snapshot_lines(spark: SparkSession, tables_dir: str, out_dir: st
 
 
 def snapshot_history_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Upserts valid lines into the distinct stored rows; writes and returns the new history."""
+    """Upserts valid lines into the distinct stored rows, then reruns the merge on the written table.
+
+    The first merge writes ``history``; the same lines are then merged into
+    that written table again and the result written as ``history_rerun``, which
+    is returned. A merge is idempotent, so both tables hold the same rows; the
+    rerun is what a retried or repeated load does.
+    """
     out = (out_dir or new_output_dir(spark, "snapshot_history")).rstrip("/")
     ingested = _ingest(spark, tables_dir, f"{out}/lines", "ingest_lines")
     valid = line_source.read_ingested(spark, ingested, with_received_at=True)
     history = ops.distinct_sessions(_snapshots(spark, tables_dir))
     plans.merge_history(history, valid).write.mode("errorifexists").parquet(f"{out}/history")
-    return read_processlist(spark, f"{out}/history", check=False)
+    written = read_processlist(spark, f"{out}/history", check=False)
+    plans.merge_history(written, valid).write.mode("errorifexists").parquet(f"{out}/history_rerun")
+    return read_processlist(spark, f"{out}/history_rerun", check=False)
