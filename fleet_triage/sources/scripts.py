@@ -10,6 +10,19 @@ from fleet_triage.schema import KEY
 SCRIPT_SCHEMA = "value STRING, server_id STRING, captured_at TIMESTAMP_NTZ"
 
 
+def writer_tasks(spark: SparkSession) -> int:
+    """Tasks for a write whose cost is its file count: the session's shuffle partitions.
+
+    A script file is a few lines, so the shuffle before it is small in bytes
+    and adaptive execution would pack it into very few tasks, each creating
+    thousands of files in turn. An explicit partition count is kept as given.
+    """
+    try:
+        return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    except ValueError:
+        return spark.sparkContext.defaultParallelism
+
+
 def write_kill_scripts(report: DataFrame, path: str) -> None:
     """Write ``kill_cmd`` of an idle or activity report as text, one file per snapshot.
 
@@ -17,13 +30,14 @@ def write_kill_scripts(report: DataFrame, path: str) -> None:
     first (seconds descending, then id). Hash-partitioning on the snapshot key
     puts each snapshot in exactly one task, so it gets one file; a snapshot is
     bounded by its server's connection limit, so no task holds an unbounded
-    group. The sort starts with the partition columns, so the partitioned
-    writer keeps the line order instead of re-sorting. The commands are text
-    for an operator to review: ids must be rechecked on the live server first,
-    since they are reused after restarts.
+    group. The files are spread over ``writer_tasks`` tasks. The sort starts
+    with the partition columns, so the partitioned writer keeps the line order
+    instead of re-sorting. The commands are text for an operator to review: ids
+    must be rechecked on the live server first, since they are reused after
+    restarts.
     """
     (report.select(*KEY, "running_seconds", "id", "kill_cmd")
-     .repartition(*KEY)
+     .repartition(writer_tasks(report.sparkSession), *KEY)
      .sortWithinPartitions(*KEY, F.col("running_seconds").desc_nulls_last(), "id")
      .select(*KEY, "kill_cmd")
      .write.mode("errorifexists").partitionBy(*KEY).text(path))
