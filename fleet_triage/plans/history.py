@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleet_triage.operators.joins import without_sessions
@@ -10,10 +10,17 @@ from fleet_triage.schema import ROW_KEY, SESSION_COLUMNS
 
 
 def latest_line_per_session(valid: DataFrame) -> DataFrame:
-    """One valid line per session key: the latest received, then the larger line number."""
-    w = Window.partitionBy(*ROW_KEY).orderBy(F.col("received_at").desc(), F.col("line_no").desc())
-    return (valid.withColumn("_pick", F.row_number().over(w))
-            .where(F.col("_pick") == 1).select(*SESSION_COLUMNS))
+    """One valid line per session key: the latest received, then the larger line number.
+
+    The winner is the maximum of (received_at, line_no, values) per key, an
+    aggregate that Spark combines map-side, so a key with many lines sends one
+    partial row per task to the shuffle instead of all of its lines.
+    """
+    values = [c for c in SESSION_COLUMNS if c not in ROW_KEY]
+    winner = F.max(F.struct(valid["received_at"], valid["line_no"], *[valid[c] for c in values]))
+    picked = valid.groupBy(*ROW_KEY).agg(winner.alias("_pick"))
+    return picked.select(*[picked[c] if c in ROW_KEY else picked["_pick"][c].alias(c)
+                           for c in SESSION_COLUMNS])
 
 
 def merge_history(history: DataFrame, valid: DataFrame) -> DataFrame:
