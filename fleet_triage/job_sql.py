@@ -171,3 +171,27 @@ SELECT r.request_id, r.server_id, r.captured_at, r.id, r.requested_at, f.next_ca
                            AND p.id = r.id) END AS still_present
 FROM kill_requests r JOIN following f USING (request_id)
 """
+
+_IS_LOCK_WAIT = ("coalesce(lower(rtrim(p.state, ' ')) LIKE 'waiting for %lock' "
+                 "OR lower(rtrim(p.state, ' ')) = 'locked', false)")
+
+LOCK_WAIT_REPORT_SQL = f"""
+SELECT DISTINCT p.server_id, p.captured_at, 'KILL ' || CAST(p.id AS VARCHAR) || ';' AS kill_cmd, p.id, p."user", p.db,
+       p."time" AS running_seconds, p.state, p.info AS query
+FROM proc_snapshots p WHERE {_IS_LOCK_WAIT}
+{_ORDER}
+"""
+
+LOCK_BLOCKER_CANDIDATES_SQL = f"""
+WITH waits AS (
+    SELECT p.server_id, p.captured_at, count(DISTINCT p.id) AS waiting_sessions, max(p."time") AS longest_wait_seconds
+    FROM proc_snapshots p WHERE {_IS_LOCK_WAIT} GROUP BY p.server_id, p.captured_at
+)
+SELECT DISTINCT p.server_id, p.captured_at, 'KILL ' || CAST(p.id AS VARCHAR) || ';' AS kill_cmd, p.id, p."user",
+       p.command, p."time" AS running_seconds, p.state, p.info AS query, w.waiting_sessions, w.longest_wait_seconds
+FROM proc_snapshots p JOIN waits w ON p.server_id = w.server_id AND p.captured_at = w.captured_at
+WHERE NOT {_IS_LOCK_WAIT}
+  AND NOT coalesce(lower(rtrim(p.command, ' ')) IN ('daemon', 'binlog dump', 'binlog dump gtid'), false)
+  AND p."time" >= w.longest_wait_seconds
+{_ORDER}
+"""

@@ -176,6 +176,18 @@ def idle_sessions_by_account(spark: SparkSession, tables_dir: str, over_seconds:
                                           _table(spark, tables_dir, "db_servers"), over_seconds)
 
 
+# Lock triage.
+
+def lock_wait_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct session waiting for a lock, longest wait first, with its termination command."""
+    return plans.lock_wait_report(_snapshots(spark, tables_dir))
+
+
+def lock_blocker_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per snapshot with lock waits, the sessions in their state since before the longest wait began."""
+    return plans.lock_blocker_candidates(_snapshots(spark, tables_dir))
+
+
 # Terminations.
 
 def sessions_after_kill(

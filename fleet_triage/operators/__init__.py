@@ -3,7 +3,9 @@
 from fleet_triage.operators.filters import (
     for_user,
     idle_predicate,
+    is_lock_wait,
     is_longer_than,
+    is_server_thread,
     is_sleeping,
     is_user,
     longer_than,
@@ -32,7 +34,7 @@ from fleet_triage.operators.snapshots import (
 __all__ = [
     "activity_columns", "bounded_broadcast", "distinct_sessions", "for_user",
     "full_processlist", "idle_columns", "idle_predicate", "in_latest_snapshots",
-    "is_longer_than", "is_sleeping", "is_user", "latest_snapshot_keys", "longer_than",
+    "is_lock_wait", "is_longer_than", "is_server_thread", "is_sleeping", "is_user", "latest_snapshot_keys", "longer_than",
     "longest_first", "longest_first_order", "matching_sessions", "next_snapshot_after",
     "ranked_distinct",
     "sleeping", "top_distinct", "with_kill_command", "without_sessions",

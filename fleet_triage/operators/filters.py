@@ -5,11 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleet_triage.functions.text import matches
+from fleet_triage.functions.text import matches, normalized
 
 IDLE_COMMAND = "Sleep"
 """The process-list command of an idle connection."""
 
+LOCK_WAIT_STATE = "waiting for %lock"
+LOCKED_STATE = "locked"
+"""Thread states of a session blocked on a lock, in matched (lower-case) form:
+the ``Waiting for ... lock`` family (table metadata, table level, row, global
+read, commit) and the older ``Locked``."""
+
+SERVER_THREAD_COMMANDS = ["Daemon", "Binlog Dump", "Binlog Dump GTID"]
+"""Commands of the server's own threads (event scheduler, replication senders),
+which hold no table or row locks and are never termination candidates."""
+
 
 def is_sleeping(df: DataFrame, exact: bool = False) -> Column:
     return matches(df["command"], IDLE_COMMAND, exact)
@@ -21,6 +31,18 @@ def is_user(df: DataFrame, user: str, exact: bool = False) -> Column:
     return matches(df["user"], user, exact)
 
 
+def is_lock_wait(df: DataFrame) -> Column:
+    """True where the thread state says the session waits for a lock; NULL state is False."""
+    state = normalized(df["state"])
+    return F.coalesce(state.like(LOCK_WAIT_STATE) | (state == F.lit(LOCKED_STATE)), F.lit(False))
+
+
+def is_server_thread(df: DataFrame) -> Column:
+    """True where the command is one of the server's own threads, by default matching."""
+    command = normalized(df["command"])
+    return command.isin(*[c.lower() for c in SERVER_THREAD_COMMANDS])
+
+
 def is_longer_than(df: DataFrame, seconds: int) -> Column:
     return df["time"] > F.lit(int(seconds))
 

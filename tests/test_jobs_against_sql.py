@@ -45,6 +45,8 @@ CASES = [
     ("snapshot_history_merge", S.SNAPSHOT_HISTORY_MERGE_SQL, False),
     ("connection_pressure", S.CONNECTION_PRESSURE_SQL, True),
     ("idle_sessions_by_account", S.IDLE_SESSIONS_BY_ACCOUNT_SQL, True),
+    ("lock_wait_report", S.LOCK_WAIT_REPORT_SQL, True),
+    ("lock_blocker_candidates", S.LOCK_BLOCKER_CANDIDATES_SQL, True),
 ]
 
 
