@@ -176,6 +176,11 @@ def idle_sessions_by_account(spark: SparkSession, tables_dir: str, over_seconds:
                                           _table(spark, tables_dir, "db_servers"), over_seconds)
 
 
+def session_lifetimes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each connection's runs of consecutive snapshots, with first and last sighting, longest first."""
+    return plans.session_lifetimes(_snapshots(spark, tables_dir))
+
+
 # Lock triage.
 
 def lock_wait_report(spark: SparkSession, tables_dir: str) -> DataFrame:

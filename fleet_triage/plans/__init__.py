@@ -2,6 +2,7 @@
 
 from fleet_triage.plans.checks import snapshot_completeness
 from fleet_triage.plans.history import latest_line_per_session, merge_history
+from fleet_triage.plans.lifetimes import session_lifetimes, snapshot_ordinals
 from fleet_triage.plans.locks import lock_blocker_candidates, lock_wait_report, lock_waits_per_snapshot
 from fleet_triage.plans.reports import (
     activity_report,
@@ -27,5 +28,5 @@ __all__ = [
     "idle_report_per_account", "kill_request_followup", "kill_request_outcome", "latest_activity_report",
     "latest_idle_report", "latest_line_per_session", "lock_blocker_candidates", "lock_wait_report",
     "lock_waits_per_snapshot", "longest_sessions", "matched_kill_targets",
-    "merge_history", "remaining_sessions", "snapshot_completeness", "triage",
+    "merge_history", "remaining_sessions", "session_lifetimes", "snapshot_completeness", "snapshot_ordinals", "triage",
 ]

@@ -47,6 +47,7 @@ CASES = [
     ("idle_sessions_by_account", S.IDLE_SESSIONS_BY_ACCOUNT_SQL, True),
     ("lock_wait_report", S.LOCK_WAIT_REPORT_SQL, True),
     ("lock_blocker_candidates", S.LOCK_BLOCKER_CANDIDATES_SQL, True),
+    ("session_lifetimes", S.SESSION_LIFETIMES_SQL, True),
 ]
 
 
