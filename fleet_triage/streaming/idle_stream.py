@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from fleet_triage.functions.times import utc_instant
 from fleet_triage.operators.filters import idle_predicate
 from fleet_triage.operators.projections import idle_columns
 from fleet_triage.schema import IDLE_COLUMNS, ROW_KEY
@@ -22,7 +23,10 @@ def idle_rows(snapshots: DataFrame, user: str, over_seconds: int | None = 3600,
               exact: bool = False, state_retention: str | None = None) -> DataFrame:
     rows = idle_columns(snapshots.where(idle_predicate(snapshots, user, over_seconds, exact)))
     if state_retention:
-        return rows.withWatermark("captured_at", state_retention).dropDuplicatesWithinWatermark(ROW_KEY)
+        # A watermark needs a zoned timestamp; capture times are UTC without a zone.
+        timed = rows.withColumn("_captured", utc_instant(rows["captured_at"]))
+        return (timed.withWatermark("_captured", state_retention)
+                .dropDuplicatesWithinWatermark(ROW_KEY).drop("_captured"))
     return rows.dropDuplicates(ROW_KEY)
 
 

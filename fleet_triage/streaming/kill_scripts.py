@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from fleet_triage.functions.times import utc_instant
 from fleet_triage.operators.filters import idle_predicate
 from fleet_triage.operators.projections import idle_columns
 from fleet_triage.schema import KEY
@@ -45,8 +46,21 @@ TARGET_COLUMNS = ["id", "running_seconds", "kill_cmd"]
 def merge_snapshot_targets(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Add a batch's targets to one snapshot's state; emit the whole script if it grew."""
+    """Add a batch's targets to one snapshot's state; emit the whole script if it grew.
+
+    With an event-time timeout (``state_retention``), a snapshot's state is
+    dropped once the watermark passes its capture time: later rows of it are
+    too late to be accepted, so its script can no longer change.
+    """
+    if state.hasTimedOut:
+        state.remove()
+        return
     new = pd.concat(list(batches), ignore_index=True)
+    if "_captured" in new.columns:
+        # Set on every call, which replaces the previous timeout. Capture times
+        # are UTC wall clock, so their epoch milliseconds name the instant.
+        captured_ms = int(pd.Timestamp(key[1]).value // 1_000_000)
+        state.setTimeoutTimestamp(max(captured_ms, state.getCurrentWatermarkMs()))
     if state.exists:
         ids, seconds, commands = state.get
         held = pd.DataFrame({"id": pd.Series(list(ids), dtype="int64"),
@@ -65,21 +79,34 @@ def merge_snapshot_targets(
 
 
 def snapshot_scripts(snapshots: DataFrame, user: str, over_seconds: int | None = 3600,
-                     exact: bool = False) -> DataFrame:
-    """The streaming frame of changed snapshot scripts: every target of each changed snapshot."""
+                     exact: bool = False, state_retention: str | None = None) -> DataFrame:
+    """The streaming frame of changed snapshot scripts: every target of each changed snapshot.
+
+    By default a snapshot's state is kept for the life of the stream, since
+    its rows may arrive at any time. ``state_retention`` (for example
+    ``"14 days"``) bounds the state with a watermark on capture time: rows
+    captured longer ago than that behind the newest capture time are dropped
+    as late, and each snapshot's state is removed when the watermark passes it.
+    """
     rows = idle_columns(snapshots.where(idle_predicate(snapshots, user, over_seconds, exact)))
     targets = rows.select(*KEY, "id", "running_seconds", "kill_cmd")
+    timeout = GroupStateTimeout.NoTimeout
+    if state_retention:
+        targets = (targets.withColumn("_captured", utc_instant(targets["captured_at"]))
+                   .withWatermark("_captured", state_retention))
+        timeout = GroupStateTimeout.EventTimeTimeout
     return targets.groupBy(*KEY).applyInPandasWithState(
-        merge_snapshot_targets, TARGET_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+        merge_snapshot_targets, TARGET_SCHEMA, STATE_SCHEMA, "update", timeout)
 
 
 def start_kill_script_stream(
     snapshots: DataFrame, out_dir: str, checkpoint_dir: str, user: str,
     over_seconds: int | None = 3600, exact: bool = False,
     processing_time: str | None = "30 seconds", available_now: bool = False,
+    state_retention: str | None = None,
 ) -> StreamingQuery:
     """Start keeping one kill-script file per snapshot under ``out_dir`` current."""
-    writer = (snapshot_scripts(snapshots, user, over_seconds, exact).writeStream
+    writer = (snapshot_scripts(snapshots, user, over_seconds, exact, state_retention).writeStream
               .outputMode("update").option("checkpointLocation", checkpoint_dir)
               .foreachBatch(versioned_batch_writer(out_dir, write_kill_scripts)))
     if available_now:

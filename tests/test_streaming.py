@@ -102,3 +102,45 @@ def test_replayed_batch_writes_no_second_version(spark, scratch_dir):
     run(batch, 1)
     assert len(writes) == 2
     assert sorted(r["batch"] for r in versions.committed(spark, root).collect()) == [0, 1]
+
+
+def _retention_arrivals():
+    # Made-up arrivals: snapshot a at CAPTURED, then a snapshot 30 days newer that
+    # moves the watermark past it, then a late target of the first snapshot.
+    first = session_rows(EDGE_ROWS[:3])
+    newer = session_rows([("a", 1, "app", "Sleep", 7200, "", None)], CAPTURED + dt.timedelta(days=30))
+    late = session_rows([("a", 3, "app", "Sleep", 3601, "", None)])
+    return [first, newer, late]
+
+
+def _run_kill_script_arrivals(spark, scratch_dir, retention):
+    landing, out, ckpt = f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    for part in _retention_arrivals():
+        land(spark, part, SESSION_SCHEMA, landing)
+        run_once(streaming.start_kill_script_stream(
+            streaming.snapshot_stream(spark, landing), out, ckpt, "app", 3600, available_now=True,
+            state_retention=retention))
+    return [(r["captured_at"], r["line"], r["kill_cmd"])
+            for r in streaming.current_kill_scripts(spark, out).orderBy("captured_at", "line").collect()]
+
+
+def test_kill_scripts_without_retention_take_any_late_row(spark, scratch_dir):
+    assert _run_kill_script_arrivals(spark, scratch_dir, None) == [
+        (CAPTURED, 1, "KILL 1;"), (CAPTURED, 2, "KILL 3;"), (CAPTURED, 3, "KILL 4;"),
+        (CAPTURED + dt.timedelta(days=30), 1, "KILL 1;")]
+
+
+def test_kill_scripts_with_retention_drop_rows_behind_the_watermark(spark, scratch_dir):
+    assert _run_kill_script_arrivals(spark, scratch_dir, "14 days") == [
+        (CAPTURED, 1, "KILL 1;"), (CAPTURED, 2, "KILL 4;"), (CAPTURED + dt.timedelta(days=30), 1, "KILL 1;")]
+
+
+def test_idle_report_stream_with_retention_drops_rows_behind_the_watermark(spark, scratch_dir):
+    landing, out, ckpt = f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    for part in _retention_arrivals():
+        land(spark, part, SESSION_SCHEMA, landing)
+        run_once(streaming.start_idle_report_stream(
+            streaming.snapshot_stream(spark, landing), out, ckpt, "app", 3600, available_now=True,
+            state_retention="14 days"))
+    got = sorted((r["captured_at"], r["id"]) for r in streaming.idle_report_table(spark, out).collect())
+    assert got == [(CAPTURED, 1), (CAPTURED, 4), (CAPTURED + dt.timedelta(days=30), 1)]
