@@ -6,7 +6,9 @@ micro-batches. The view's state is a table of each server's current sessions
 (see ``fleet_triage.streaming.versions``). Each micro-batch, for the servers it
 touches: rows of a newer snapshot replace the server's sessions, rows of the
 same snapshot join them, and rows of an older snapshot change nothing. Only
-servers whose sessions changed get a new version.
+servers whose sessions changed get a new version, except that every
+``full_every`` micro-batches the whole view is written, so readers never
+look further back than that.
 
 Every step is a DataFrame join or aggregation: the per-server heads (newest
 capture time) are one row per server and broadcast behind a size check, and
@@ -65,27 +67,45 @@ def changed_servers(batch: DataFrame, held: DataFrame) -> DataFrame:
     return kept.join(changed, "server_id", "left_semi").unionByName(added)
 
 
-def _advance(out_dir: str):
+def updated_view(batch: DataFrame, held: DataFrame) -> DataFrame:
+    """The whole view after ``batch``: unchanged servers as held, changed ones replaced."""
+    changes = changed_servers(batch, held)
+    changed = bounded_broadcast(changes.select("server_id").distinct())
+    return held.join(changed, "server_id", "left_anti").unionByName(changes)
+
+
+def _advance(out_dir: str, full: bool = False):
     def write(batch_df: DataFrame, folder: str) -> None:
         batch_df.persist()
         try:
             held = current_sessions(batch_df.sparkSession, out_dir)
-            changed_servers(batch_df, held).write.mode("errorifexists").partitionBy(
-                "server_id").parquet(folder)
+            result = updated_view(batch_df, held) if full else changed_servers(batch_df, held)
+            result.write.mode("errorifexists").partitionBy("server_id").parquet(folder)
         finally:
             batch_df.unpersist()
 
     return write
 
 
+DEFAULT_FULL_EVERY = 50
+"""Micro-batches between full versions of the view."""
+
+
 def start_latest_activity_stream(
     snapshots: DataFrame, out_dir: str, checkpoint_dir: str,
     processing_time: str | None = "30 seconds", available_now: bool = False,
+    full_every: int = DEFAULT_FULL_EVERY,
 ) -> StreamingQuery:
-    """Start keeping each server's latest snapshot under ``out_dir`` current."""
+    """Start keeping each server's latest snapshot under ``out_dir`` current.
+
+    Every ``full_every`` micro-batches the whole view is written as a full
+    version, so each micro-batch reads the view from at most ``full_every``
+    versions however long the stream has run.
+    """
     writer = (snapshots.select(*CURRENT_COLUMNS).writeStream
               .option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(versioned_batch_writer(out_dir, _advance(out_dir))))
+              .foreachBatch(versioned_batch_writer(out_dir, _advance(out_dir), _advance(out_dir, full=True),
+                                                   full_every)))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:

@@ -8,6 +8,12 @@ content of every key it changed as one version, under
 records a commit in ``<root>/commits/batch-<id>-<uuid>/``. Readers take, for every key, the
 version of the highest committed batch and ignore uncommitted attempts.
 
+Every ``full_every`` batches a writer may record a *full* version, holding
+the whole current content of every key rather than the changed keys only.
+Readers then read only versions from the newest committed full version on
+(``batch`` is a partition column, so older folders are pruned), which keeps
+the cost of reading the current content bounded as a stream runs for months.
+
 A micro-batch that Spark replays after a failure is skipped when its commit
 exists. When an earlier attempt crashed mid-write, the replay writes a new
 attempt that its commit then names, so the half-written attempt is never read.
@@ -27,7 +33,8 @@ from pyspark.sql import types as T
 from fleet_triage.operators.joins import bounded_broadcast
 
 COMMIT_SCHEMA = T.StructType(
-    [T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())]
+    [T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType()),
+     T.StructField("full", T.BooleanType())]
 )
 VERSION_FIELDS = [T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())]
 
@@ -41,7 +48,7 @@ def commits_dir(root: str) -> str:
 
 
 def committed(spark: SparkSession, root: str) -> DataFrame:
-    """(batch, attempt) of every committed version; empty before the first commit."""
+    """(batch, attempt, full) of every committed version; empty before the first commit."""
     try:
         return (spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true")
                 .json(commits_dir(root)))
@@ -75,12 +82,25 @@ def version_dir(root: str, batch_id: int, attempt: str) -> str:
     return f"{data_dir(root)}/batch={int(batch_id)}/attempt={attempt}"
 
 
-def commit(spark: SparkSession, root: str, batch_id: int, attempt: str) -> None:
-    """Record that ``attempt`` of ``batch_id`` is complete, in a folder of its own."""
-    record = spark.createDataFrame([(int(batch_id), attempt)], COMMIT_SCHEMA)
+def commit(spark: SparkSession, root: str, batch_id: int, attempt: str, full: bool = False) -> None:
+    """Record that ``attempt`` of ``batch_id`` is complete, in a folder of its own.
+
+    ``full`` marks a version that holds the whole current content.
+    """
+    record = spark.createDataFrame([(int(batch_id), attempt, bool(full))], COMMIT_SCHEMA)
     record.coalesce(1).write.mode("errorifexists").json(commit_dir(root, batch_id, attempt))
 
 
+def base_batch(spark: SparkSession, root: str) -> int | None:
+    """The newest committed full version's batch, or None when there is none.
+
+    An aggregate over the commit records, which are one narrow row per batch;
+    only the single result reaches the driver.
+    """
+    done = committed(spark, root)
+    return done.where(F.coalesce(done["full"], F.lit(False))).agg(F.max("batch")).first()[0]
+
+
 def latest_versions(spark: SparkSession, stored: DataFrame, root: str, key_cols: list[str]) -> DataFrame:
     """Rows of ``stored`` (read from ``data_dir(root)``) in each key's latest committed version.
 
@@ -88,9 +108,15 @@ def latest_versions(spark: SparkSession, stored: DataFrame, root: str, key_cols:
     columns with map-side partial aggregation, and is broadcast behind a size
     check, so a key with a large version is read by many tasks, not gathered
     into one. ``batch`` is a partition column, so the join also lets Spark skip
-    the folders of older versions.
+    the folders of older versions. Versions older than the newest full one
+    are never read.
     """
-    done = bounded_broadcast(committed(spark, root))
+    done = committed(spark, root)
+    base = base_batch(spark, root)
+    if base is not None:
+        stored = stored.where(stored["batch"] >= F.lit(base))
+        done = done.where(done["batch"] >= F.lit(base))
+    done = bounded_broadcast(done.select("batch", "attempt"))
     rows = stored.join(done, on=["batch", "attempt"], how="left_semi")
     heads = bounded_broadcast(rows.select(*key_cols, "batch").groupBy(*key_cols).agg(
         F.max("batch").alias("batch")))
@@ -107,12 +133,14 @@ def read_versions(spark: SparkSession, root: str, schema: T.StructType, format:
         return None
 
 
-def versioned_batch_writer(root: str, write):
+def versioned_batch_writer(root: str, write, write_full=None, full_every: int | None = None):
     """A ``foreachBatch`` function that runs ``write(batch_df, folder)`` once per micro-batch.
 
     The batch is skipped when it is already committed; otherwise ``write``
     writes its version into a fresh attempt folder, and the attempt is then
-    committed.
+    committed. With ``write_full`` and ``full_every``, every batch whose id is
+    a multiple of ``full_every`` runs ``write_full(batch_df, folder)`` instead,
+    which must write the whole current content, and is committed as full.
     """
 
     def run(batch_df: DataFrame, batch_id: int) -> None:
@@ -120,7 +148,8 @@ def versioned_batch_writer(root: str, write):
         if is_committed(spark, root, batch_id):
             return
         attempt = new_attempt()
-        write(batch_df, version_dir(root, batch_id, attempt))
-        commit(spark, root, batch_id, attempt)
+        full = write_full is not None and bool(full_every) and batch_id % full_every == 0
+        (write_full if full else write)(batch_df, version_dir(root, batch_id, attempt))
+        commit(spark, root, batch_id, attempt, full=full)
 
     return run

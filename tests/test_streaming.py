@@ -144,3 +144,19 @@ def test_idle_report_stream_with_retention_drops_rows_behind_the_watermark(spark
             state_retention="14 days"))
     got = sorted((r["captured_at"], r["id"]) for r in streaming.idle_report_table(spark, out).collect())
     assert got == [(CAPTURED, 1), (CAPTURED, 4), (CAPTURED + dt.timedelta(days=30), 1)]
+
+
+def test_latest_view_reads_from_the_newest_full_version(spark, scratch_dir):
+    landing, out, ckpt = f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    older = session_rows(EDGE_ROWS)
+    newer = session_rows([r for r in EDGE_ROWS if r[0] == "a" and r[1] <= 3], LATER)
+    # Server b arrives only in the first batch, so later full versions must carry it over.
+    arrivals = [older, newer[:1], newer[1:2] + older[:3], newer[2:]]
+    for part in arrivals:
+        land(spark, part, SESSION_SCHEMA, landing)
+        run_once(streaming.start_latest_activity_stream(
+            streaming.snapshot_stream(spark, landing), out, ckpt, available_now=True, full_every=2))
+    assert versions.base_batch(spark, out) == 2
+    view = streaming.latest_activity_view(spark, out)
+    expected = plans.latest_activity_report(spark.createDataFrame(older + newer, SESSION_SCHEMA))
+    assert [tuple(r) for r in view.collect()] == [tuple(r) for r in expected.collect()]
