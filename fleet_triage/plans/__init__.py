@@ -13,7 +13,7 @@ from fleet_triage.plans.reports import (
     latest_idle_report,
     longest_sessions,
 )
-from fleet_triage.plans.summaries import connection_pressure, idle_sessions_by_account
+from fleet_triage.plans.summaries import connection_pressure, idle_sessions_by_account, pressure_from_counts
 from fleet_triage.plans.requests import (
     apply_kill_requests,
     kill_request_followup,
@@ -28,5 +28,5 @@ __all__ = [
     "idle_report_per_account", "kill_request_followup", "kill_request_outcome", "latest_activity_report",
     "latest_idle_report", "latest_line_per_session", "lock_blocker_candidates", "lock_wait_report",
     "lock_waits_per_snapshot", "longest_sessions", "matched_kill_targets",
-    "merge_history", "remaining_sessions", "session_lifetimes", "snapshot_completeness", "snapshot_ordinals", "triage",
+    "merge_history", "pressure_from_counts", "remaining_sessions", "session_lifetimes", "snapshot_completeness", "snapshot_ordinals", "triage",
 ]

@@ -28,6 +28,11 @@ def connection_pressure(df: DataFrame, servers: DataFrame) -> DataFrame:
     The inventory has one row per server and is broadcast behind a size check.
     """
     counts = stored_row_counts(df).withColumnRenamed("rows_stored", "sessions")
+    return pressure_from_counts(counts, servers)
+
+
+def pressure_from_counts(counts: DataFrame, servers: DataFrame) -> DataFrame:
+    """``connection_pressure`` from per-snapshot session counts (key and ``sessions``)."""
     inventory = bounded_broadcast(servers.select("server_id", "cluster", "max_connections"))
     joined = counts.join(inventory, on="server_id", how="left")
     limit = joined["max_connections"]

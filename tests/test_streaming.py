@@ -160,3 +160,20 @@ def test_latest_view_reads_from_the_newest_full_version(spark, scratch_dir):
     view = streaming.latest_activity_view(spark, out)
     expected = plans.latest_activity_report(spark.createDataFrame(older + newer, SESSION_SCHEMA))
     assert [tuple(r) for r in view.collect()] == [tuple(r) for r in expected.collect()]
+
+
+def test_connection_pressure_stream_counts_each_session_once(spark, scratch_dir):
+    landing, out, ckpt = f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    rows = session_rows(EDGE_ROWS) + session_rows(EDGE_ROWS[:4], LATER)
+    # Made-up inventory: server a with a limit, server b with none, server c never seen.
+    servers = spark.createDataFrame([("a", "web", 20), ("b", "web", None), ("c", "etl", 5)],
+                                    "server_id STRING, cluster STRING, max_connections INT")
+    for part in (rows[:5], rows[3:9] + rows[:2], rows[9:] + rows[:9]):
+        land(spark, part, SESSION_SCHEMA, landing)
+        run_once(streaming.start_connection_pressure_stream(
+            streaming.snapshot_stream(spark, landing), out, ckpt, available_now=True))
+    view = streaming.connection_pressure_view(spark, out, servers)
+    expected = plans.connection_pressure(spark.createDataFrame(rows, SESSION_SCHEMA), servers)
+    assert view.columns == expected.columns
+    assert [tuple(r) for r in view.collect()] == [tuple(r) for r in expected.collect()]
+    assert [(r["server_id"], r["sessions"]) for r in view.collect()] == [("a", 10), ("a", 4), ("b", 2)]
