@@ -196,13 +196,14 @@ WHERE NOT {_IS_LOCK_WAIT}
 {_ORDER}
 """
 
-SESSION_LIFETIMES_SQL = """
+_LIFETIMES_SQL = """
 WITH ordinals AS (
     SELECT server_id, captured_at, row_number() OVER (PARTITION BY server_id ORDER BY captured_at) AS ordinal
     FROM (SELECT DISTINCT server_id, captured_at FROM proc_snapshots) s
 ), seen AS (
     SELECT DISTINCT p.server_id, p.captured_at, p.id, p."user", p.command, p."time", o.ordinal
     FROM proc_snapshots p JOIN ordinals o ON p.server_id = o.server_id AND p.captured_at = o.captured_at
+    WHERE {rows}
 ), islands AS (
     SELECT *, ordinal - row_number() OVER (PARTITION BY server_id, id, "user" ORDER BY ordinal) AS run
     FROM seen
@@ -212,3 +213,6 @@ SELECT server_id, id, "user", min(captured_at) AS first_seen, max(captured_at) A
 FROM islands GROUP BY server_id, id, "user", run
 ORDER BY snapshots DESC, server_id, id, first_seen
 """
+
+SESSION_LIFETIMES_SQL = _LIFETIMES_SQL.format(rows="true")
+IDLE_CONNECTION_RUNS_SQL = _LIFETIMES_SQL.format(rows="lower(rtrim(p.command, ' ')) = 'sleep'")

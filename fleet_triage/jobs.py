@@ -181,6 +181,11 @@ def session_lifetimes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plans.session_lifetimes(_snapshots(spark, tables_dir))
 
 
+def idle_connection_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of consecutive snapshots in which a connection sat idle, longest first."""
+    return plans.idle_connection_runs(_snapshots(spark, tables_dir))
+
+
 # Lock triage.
 
 def lock_wait_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from fleet_triage.plans.checks import snapshot_completeness
 from fleet_triage.plans.history import latest_line_per_session, merge_history
-from fleet_triage.plans.lifetimes import session_lifetimes, snapshot_ordinals
+from fleet_triage.plans.lifetimes import idle_connection_runs, session_lifetimes, snapshot_ordinals
 from fleet_triage.plans.locks import lock_blocker_candidates, lock_wait_report, lock_waits_per_snapshot
 from fleet_triage.plans.reports import (
     activity_report,
@@ -24,7 +24,7 @@ from fleet_triage.plans.triage import remaining_sessions, triage
 
 __all__ = [
     "activity_report", "activity_report_for_cluster", "apply_kill_requests", "connection_pressure",
-    "idle_report", "idle_sessions_by_account",
+    "idle_connection_runs", "idle_report", "idle_sessions_by_account",
     "idle_report_per_account", "kill_request_followup", "kill_request_outcome", "latest_activity_report",
     "latest_idle_report", "latest_line_per_session", "lock_blocker_candidates", "lock_wait_report",
     "lock_waits_per_snapshot", "longest_sessions", "matched_kill_targets",

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleet_triage.operators.filters import is_sleeping
 from fleet_triage.operators.joins import bounded_broadcast
 from fleet_triage.schema import KEY
 from fleet_triage.sources.storage import ensure_checkpoint_dir
@@ -42,7 +43,18 @@ def snapshot_ordinals(df: DataFrame) -> DataFrame:
                            (numbered["_before"] + numbered["_pos"]).cast("bigint").alias("ordinal"))
 
 
-def session_lifetimes(df: DataFrame) -> DataFrame:
+def idle_connection_runs(df: DataFrame, exact: bool = False) -> DataFrame:
+    """Runs of consecutive snapshots in which a connection was sleeping, longest first.
+
+    The same runs as ``session_lifetimes`` over idle rows only: a snapshot in
+    which the connection runs a statement, or is absent, ends the run. A long
+    run is a connection left open and idle, which is what idle kill scripts
+    target. ``last_seconds`` is the idle time at the last sighting.
+    """
+    return session_lifetimes(df.where(is_sleeping(df, exact)), numbered_over=df)
+
+
+def session_lifetimes(df: DataFrame, numbered_over: DataFrame | None = None) -> DataFrame:
     """One row per observed life of a connection, longest-lived first.
 
     Columns: server_id, id, user, first_seen and last_seen (capture times of
@@ -51,7 +63,9 @@ def session_lifetimes(df: DataFrame) -> DataFrame:
     the last sighting). Copies of a row count once. Sorted by snapshots
     descending, then server_id, id and first_seen.
 
-    The distinct rows, numbered by snapshot, are written once to the
+    Snapshots are numbered over ``numbered_over`` (default ``df``), so when
+    ``df`` is a filtered subset, a snapshot whose rows were all filtered out
+    still breaks a run. The distinct rows, numbered by snapshot, are written once to the
     session's checkpoint folder. A row opens a run when its connection is absent from the server's previous
     snapshot and closes one when absent from the next; both are anti joins on
     (connection, ordinal), a key unique per distinct row, so a connection seen
@@ -60,7 +74,7 @@ def session_lifetimes(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     rows = df.select(*KEY, df["id"], df["user"], df["command"], df["time"]).distinct()
-    ordinals = bounded_broadcast(snapshot_ordinals(df))
+    ordinals = bounded_broadcast(snapshot_ordinals(numbered_over if numbered_over is not None else df))
     # Both boundary joins read the numbered rows twice; materialising them once
     # keeps the table from being scanned and deduplicated four times, and cuts
     # the lineage the joins would otherwise recompute after a lost executor.

@@ -48,6 +48,7 @@ CASES = [
     ("lock_wait_report", S.LOCK_WAIT_REPORT_SQL, True),
     ("lock_blocker_candidates", S.LOCK_BLOCKER_CANDIDATES_SQL, True),
     ("session_lifetimes", S.SESSION_LIFETIMES_SQL, True),
+    ("idle_connection_runs", S.IDLE_CONNECTION_RUNS_SQL, True),
 ]
 
 

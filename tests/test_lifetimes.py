@@ -53,3 +53,27 @@ def test_runs_of_consecutive_snapshots(spark):
 def test_ordinals_count_across_days(spark):
     ordinals = plans.snapshot_ordinals(_sessions(spark, 2)).where("server_id = 'a'").orderBy("captured_at")
     assert [(r["captured_at"], r["ordinal"]) for r in ordinals.collect()] == list(zip(T, range(1, 6)))
+
+
+# Made-up server c: connection 1 is idle, then runs a statement, then idle again.
+BUSY_BETWEEN = {
+    T[0]: [("c", 1, "app", "Sleep", 50, "", None), ("c", 2, "app", "Query", 1, "init", "SELECT 6")],
+    T[1]: [("c", 1, "app", "Query", 0, "init", "SELECT 7"), ("c", 2, "app", "Query", 2, "init", "SELECT 8")],
+    T[2]: [("c", 1, "app", "sleep", 4, "", None), ("c", 2, "app", "Query", 3, "init", "SELECT 9")],
+}
+
+
+def test_idle_runs_break_when_the_connection_is_busy(spark):
+    rows = [r for series in (SERIES, BUSY_BETWEEN) for at, batch in series.items()
+            for r in session_rows(batch, at)]
+    result = plans.idle_connection_runs(spark.createDataFrame(rows * 2, SESSION_SCHEMA))
+    assert result.columns == LIFETIME_COLUMNS
+    assert [tuple(r) for r in result.collect()] == [
+        ("a", 1, "app", T[0], T[2], 3, "Sleep", 130),
+        ("a", 4, "etl", T[2], T[3], 2, "Sleep", 61),
+        ("a", 9, "cron", T[3], T[4], 2, "Sleep", 62),
+        ("a", 1, "app", T[4], T[4], 1, "Sleep", 3),
+        ("b", 1, "app", T[0], T[0], 1, "Sleep", 5),
+        ("c", 1, "app", T[0], T[0], 1, "Sleep", 50),
+        ("c", 1, "app", T[2], T[2], 1, "sleep", 4),
+    ]
