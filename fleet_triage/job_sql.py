@@ -216,3 +216,11 @@ ORDER BY snapshots DESC, server_id, id, first_seen
 
 SESSION_LIFETIMES_SQL = _LIFETIMES_SQL.format(rows="true")
 IDLE_CONNECTION_RUNS_SQL = _LIFETIMES_SQL.format(rows="lower(rtrim(p.command, ' ')) = 'sleep'")
+
+LOCKED_ACCOUNT_SESSIONS_SQL = """
+SELECT DISTINCT a."user" AS account, p.server_id, p.captured_at, 'KILL ' || CAST(p.id AS VARCHAR) || ';' AS kill_cmd,
+       p.id, p."user", p.command, p."time" AS running_seconds
+FROM proc_snapshots p JOIN db_accounts a ON lower(rtrim(p."user", ' ')) = lower(rtrim(a."user", ' '))
+WHERE a.locked
+ORDER BY running_seconds DESC, server_id, captured_at, id, account
+"""

@@ -156,6 +156,11 @@ def idle_report_per_account(spark: SparkSession, tables_dir: str, over_seconds:
                                          _table(spark, tables_dir, "db_accounts"), over_seconds)
 
 
+def locked_account_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct session of an account listed as locked, longest first, with its kill command."""
+    return plans.locked_account_sessions(_snapshots(spark, tables_dir), _table(spark, tables_dir, "db_accounts"))
+
+
 def activity_report_for_cluster(spark: SparkSession, tables_dir: str, cluster: str = CLUSTER) -> DataFrame:
     return plans.activity_report_for_cluster(_snapshots(spark, tables_dir),
                                              _table(spark, tables_dir, "db_servers"), cluster)

@@ -111,3 +111,26 @@ def longest_sessions(df: DataFrame, n: int = 100) -> DataFrame:
         top["rank"], *[top[c] for c in KEY], kill_command(top["id"]), top["id"],
         top["time"].alias("running_seconds"), top["state"], top["info"].alias("query"),
     ).orderBy("rank")
+
+
+LOCKED_ACCOUNT_COLUMNS = ["account"] + KEY + ["kill_cmd", "id", "user", "command", "running_seconds"]
+
+
+def locked_account_sessions(df: DataFrame, accounts: DataFrame, exact: bool = False) -> DataFrame:
+    """Every distinct session of an account the inventory lists as locked, longest first.
+
+    Locking an account refuses new logins but leaves its open sessions
+    running, so they have to be ended by hand. An account whose ``locked`` is
+    NULL is not treated as locked. Matching of the session's account to the
+    listed name is default matching unless ``exact``. Columns: account (the
+    listed name), key, kill_cmd, id, user as stored, command, running_seconds.
+    The locked-account list is broadcast behind a size check.
+    """
+    match = (lambda c: c) if exact else normalized
+    locked = accounts.where(accounts["locked"] == F.lit(True))
+    listed = bounded_broadcast(
+        locked.select(locked["user"].alias("account"), match(locked["user"]).alias("_match")))
+    rows = df.select(*[df[c] for c in KEY], kill_command(df["id"]), df["id"], df["user"], df["command"],
+                     df["time"].alias("running_seconds"), match(df["user"]).alias("_match"))
+    joined = rows.join(listed, on="_match", how="inner").select(*LOCKED_ACCOUNT_COLUMNS)
+    return ranked_distinct(joined, report_order() + [F.col("account").asc()])

@@ -49,6 +49,7 @@ CASES = [
     ("lock_blocker_candidates", S.LOCK_BLOCKER_CANDIDATES_SQL, True),
     ("session_lifetimes", S.SESSION_LIFETIMES_SQL, True),
     ("idle_connection_runs", S.IDLE_CONNECTION_RUNS_SQL, True),
+    ("locked_account_sessions", S.LOCKED_ACCOUNT_SESSIONS_SQL, True),
 ]
 
 
