@@ -224,3 +224,23 @@ FROM proc_snapshots p JOIN db_accounts a ON lower(rtrim(p."user", ' ')) = lower(
 WHERE a.locked
 ORDER BY running_seconds DESC, server_id, captured_at, id, account
 """
+
+RETIRED_SERVER_SESSIONS_SQL = """
+SELECT DISTINCT p.server_id, p.captured_at, s.retired_at, 'KILL ' || CAST(p.id AS VARCHAR) || ';' AS kill_cmd,
+       p.id, p."user", p.command, p."time" AS running_seconds
+FROM proc_snapshots p JOIN db_servers s ON p.server_id = s.server_id
+WHERE s.retired_at IS NOT NULL AND p.captured_at > s.retired_at
+ORDER BY running_seconds DESC, server_id, captured_at, id
+"""
+
+IDLE_SESSIONS_BY_CLIENT_SQL = f"""
+WITH idle AS (
+    SELECT DISTINCT server_id, captured_at, id, regexp_replace(host, ':[0-9]+$', '') AS client_host,
+           lower(rtrim("user", ' ')) AS account, "time"
+    FROM proc_snapshots WHERE {_IS_SLEEPING} AND "time" > 3600
+)
+SELECT client_host, count(*) AS idle_sessions, count(DISTINCT server_id) AS servers,
+       count(DISTINCT account) AS accounts, max("time") AS longest_idle_seconds
+FROM idle GROUP BY client_host
+ORDER BY idle_sessions DESC, client_host NULLS LAST
+"""

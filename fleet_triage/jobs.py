@@ -161,6 +161,11 @@ def locked_account_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plans.locked_account_sessions(_snapshots(spark, tables_dir), _table(spark, tables_dir, "db_accounts"))
 
 
+def retired_server_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct session captured after its server's retirement date, longest first."""
+    return plans.retired_server_sessions(_snapshots(spark, tables_dir), _table(spark, tables_dir, "db_servers"))
+
+
 def activity_report_for_cluster(spark: SparkSession, tables_dir: str, cluster: str = CLUSTER) -> DataFrame:
     return plans.activity_report_for_cluster(_snapshots(spark, tables_dir),
                                              _table(spark, tables_dir, "db_servers"), cluster)
@@ -181,6 +186,11 @@ def idle_sessions_by_account(spark: SparkSession, tables_dir: str, over_seconds:
                                           _table(spark, tables_dir, "db_servers"), over_seconds)
 
 
+def idle_sessions_by_client(spark: SparkSession, tables_dir: str, over_seconds: int = IDLE_SECONDS) -> DataFrame:
+    """Per client machine, distinct sessions idle over the threshold, servers, accounts, longest idle."""
+    return plans.idle_sessions_by_client(_snapshots(spark, tables_dir), over_seconds)
+
+
 def session_lifetimes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each connection's runs of consecutive snapshots, with first and last sighting, longest first."""
     return plans.session_lifetimes(_snapshots(spark, tables_dir))

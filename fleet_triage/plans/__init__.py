@@ -13,8 +13,14 @@ from fleet_triage.plans.reports import (
     latest_idle_report,
     locked_account_sessions,
     longest_sessions,
+    retired_server_sessions,
+)
+from fleet_triage.plans.summaries import (
+    connection_pressure,
+    idle_sessions_by_account,
+    idle_sessions_by_client,
+    pressure_from_counts,
 )
-from fleet_triage.plans.summaries import connection_pressure, idle_sessions_by_account, pressure_from_counts
 from fleet_triage.plans.requests import (
     apply_kill_requests,
     kill_request_followup,
@@ -25,9 +31,9 @@ from fleet_triage.plans.triage import remaining_sessions, triage
 
 __all__ = [
     "activity_report", "activity_report_for_cluster", "apply_kill_requests", "connection_pressure",
-    "idle_connection_runs", "idle_report", "idle_sessions_by_account",
+    "idle_connection_runs", "idle_report", "idle_sessions_by_account", "idle_sessions_by_client",
     "idle_report_per_account", "kill_request_followup", "kill_request_outcome", "latest_activity_report",
     "latest_idle_report", "latest_line_per_session", "lock_blocker_candidates", "locked_account_sessions", "lock_wait_report",
     "lock_waits_per_snapshot", "longest_sessions", "matched_kill_targets",
-    "merge_history", "pressure_from_counts", "remaining_sessions", "session_lifetimes", "snapshot_completeness", "snapshot_ordinals", "triage",
+    "merge_history", "pressure_from_counts", "remaining_sessions", "retired_server_sessions", "session_lifetimes", "snapshot_completeness", "snapshot_ordinals", "triage",
 ]

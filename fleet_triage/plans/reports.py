@@ -134,3 +134,22 @@ def locked_account_sessions(df: DataFrame, accounts: DataFrame, exact: bool = Fa
                      df["time"].alias("running_seconds"), match(df["user"]).alias("_match"))
     joined = rows.join(listed, on="_match", how="inner").select(*LOCKED_ACCOUNT_COLUMNS)
     return ranked_distinct(joined, report_order() + [F.col("account").asc()])
+
+
+RETIRED_SERVER_COLUMNS = KEY + ["retired_at", "kill_cmd", "id", "user", "command", "running_seconds"]
+
+
+def retired_server_sessions(df: DataFrame, servers: DataFrame) -> DataFrame:
+    """Every distinct session captured after its server's retirement date, longest first.
+
+    A retired server should hold no sessions: these are to be ended, or the
+    inventory corrected. Servers missing from the inventory or not retired are
+    left out. The retired servers are few and broadcast behind a size check.
+    """
+    retired = bounded_broadcast(
+        servers.where(servers["retired_at"].isNotNull()).select("server_id", "retired_at"))
+    joined = df.join(retired, on="server_id", how="inner")
+    late = joined.where(joined["captured_at"] > joined["retired_at"])
+    rows = late.select(*[late[c] for c in KEY], late["retired_at"], kill_command(late["id"]), late["id"],
+                       late["user"], late["command"], late["time"].alias("running_seconds"))
+    return ranked_distinct(rows, report_order())

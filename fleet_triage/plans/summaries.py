@@ -8,7 +8,7 @@ a hot group's rows, only one partial row per group and task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleet_triage.functions.text import normalized
@@ -66,3 +66,37 @@ def idle_sessions_by_account(df: DataFrame, servers: DataFrame, over_seconds: in
     )
     return summary.orderBy(F.col("idle_sessions").desc(), F.col("account").asc(),
                            F.col("cluster").asc_nulls_last())
+
+
+CLIENT_PORT = r":[0-9]+$"
+"""A trailing port on a client ``host`` value (``ip:port``), removed to name the client machine."""
+
+
+def client_host(host: Column) -> Column:
+    """The client machine of a ``host`` value: the text before a trailing ``:port``."""
+    return F.regexp_replace(host, CLIENT_PORT, "")
+
+
+def idle_sessions_by_client(df: DataFrame, over_seconds: int | None = 3600) -> DataFrame:
+    """Per client machine: distinct sessions idle over ``over_seconds``, servers, accounts, longest idle.
+
+    An application host whose pool leaves connections open and idle shows up
+    with many idle sessions across servers. Engine threads have an empty host
+    and appear under ``""``. Accounts count by their matched form. Copies are
+    removed with a shuffle on the whole row key; counts are then taken per
+    (client, server, account) with map-side partial aggregation, so a client
+    holding a large share of the rows never lands whole in one task.
+    Sorted by idle sessions (most first), then client.
+    """
+    idle = df.where(idle_predicate(df, None, over_seconds))
+    rows = idle.select(*KEY, idle["id"], client_host(idle["host"]).alias("client_host"),
+                       normalized(idle["user"]).alias("account"), idle["time"]).distinct()
+    per_server = rows.groupBy("client_host", "server_id", "account").agg(
+        F.count(F.lit(1)).alias("_sessions"), F.max("time").alias("_longest"))
+    summary = per_server.groupBy("client_host").agg(
+        F.sum("_sessions").cast("bigint").alias("idle_sessions"),
+        F.countDistinct("server_id").cast("bigint").alias("servers"),
+        F.countDistinct("account").cast("bigint").alias("accounts"),
+        F.max("_longest").alias("longest_idle_seconds"),
+    )
+    return summary.orderBy(F.col("idle_sessions").desc(), F.col("client_host").asc_nulls_last())

@@ -50,6 +50,8 @@ CASES = [
     ("session_lifetimes", S.SESSION_LIFETIMES_SQL, True),
     ("idle_connection_runs", S.IDLE_CONNECTION_RUNS_SQL, True),
     ("locked_account_sessions", S.LOCKED_ACCOUNT_SESSIONS_SQL, True),
+    ("retired_server_sessions", S.RETIRED_SERVER_SESSIONS_SQL, True),
+    ("idle_sessions_by_client", S.IDLE_SESSIONS_BY_CLIENT_SQL, True),
 ]
 
 
