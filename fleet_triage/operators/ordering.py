@@ -18,17 +18,17 @@ def longest_first(df: DataFrame) -> DataFrame:
 
 
 def ranked_distinct(df: DataFrame, order: list[Column]) -> DataFrame:
-    """Distinct rows of ``df`` sorted by ``order``, with a single shuffle.
-
-    ``order`` must end in the row key, so that every copy of a row lands in the
-    same range partition. The range exchange then also satisfies the distinct
-    aggregate's clustering and the final sort, so Spark plans one exchange
-    instead of a hash exchange for the distinct plus a range exchange for the
-    sort. The sort keys are unique per distinct row, so a heavy tie on seconds
-    (or one account holding a large share of rows) still splits evenly across
-    range partitions.
+    """Distinct rows of ``df`` sorted by ``order``.
+
+    Copies are removed first, by an aggregate that Spark combines map-side:
+    each task sends at most one copy of a row to the shuffle, so a row stored
+    a huge number of times never gathers in one task. The distinct rows are
+    then range-partitioned and sorted. ``order`` must end in the row key, so
+    sort keys are unique per distinct row and a heavy tie on seconds (or one
+    account holding a large share of rows) still splits evenly across range
+    partitions.
     """
-    return df.repartitionByRange(*order).distinct().orderBy(*order)
+    return df.distinct().orderBy(*order)
 
 
 def _local_top_keys(n: int, key_cols: list[str]):

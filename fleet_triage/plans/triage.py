@@ -4,9 +4,10 @@ The run follows the manual routine an operator applies to one server (look,
 rank, narrow to one account's long-idle sessions, write the commands, see what
 is left) across a whole fleet's stored snapshots, in one pass:
 
-1. validate the never-null columns and deduplicate while ranking longest
-   first, with a single range shuffle; the ranked table is checkpointed into
-   the shared checkpoint folder, which cuts its lineage and keeps its ordering;
+1. validate the never-null columns, remove copies (combined map-side) and
+   rank longest first with a range shuffle; the ranked table is checkpointed
+   into the shared checkpoint folder, which cuts its lineage and keeps its
+   ordering;
 2. write the activity report, the idle report and the kill scripts from it;
 3. return the sessions left once the targeted rows are removed.
 

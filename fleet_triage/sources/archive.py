@@ -15,14 +15,16 @@ def write_archive(
 ) -> None:
     """Write distinct session rows to ``path`` as Parquet partitioned by ``server_id``.
 
-    One range exchange on (server_id, captured_at, id) both deduplicates and
-    lays the rows out: a server with a large share of rows is split over several
-    tasks instead of one, each task writes few server folders, and files are
-    sorted by capture time so row-group statistics prune time ranges on read.
+    Copies are removed first with a map-side-combined aggregate, so a row
+    stored many times never gathers in one task. The distinct rows are then
+    range-partitioned on (server_id, captured_at, id), a key unique per row: a
+    server with a large share of rows is split over several tasks instead of
+    one, each task writes few server folders, and files are sorted by capture
+    time so row-group statistics prune time ranges on read.
     ``records_per_file`` bounds file size.
     """
     order = ROW_KEY
-    laid_out = df.repartitionByRange(*order).distinct().sortWithinPartitions(*order)
+    laid_out = df.distinct().repartitionByRange(*order).sortWithinPartitions(*order)
     (laid_out.write.mode("errorifexists").option("maxRecordsPerFile", records_per_file)
      .partitionBy("server_id").parquet(path))
 

@@ -132,3 +132,17 @@ def test_latest_snapshot_wins_per_server(spark):
         "captured_at", F.lit(CAPTURED + dt.timedelta(minutes=1)))
     report = plans.latest_activity_report(older.unionByName(newer))
     assert labels(report) == ["a:1", "b:5000000000", "a:3", "a:2", "b:1"]
+
+
+def test_copies_combine_before_the_first_shuffle(spark, scratch_dir):
+    # Read from Parquet so the plan starts at a file scan, as it does on real tables.
+    path = f"{scratch_dir}/snap"
+    edge_sessions(spark, copies=3).write.parquet(path)
+    report = plans.activity_report(spark.read.parquet(path))
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    # Top-down: the range exchange sorts distinct rows; below it, copies are
+    # aggregated on both sides of a hash exchange, the lower one map-side.
+    lines = [line for line in plan.splitlines() if "Exchange" in line or "HashAggregate" in line]
+    kinds = ["range" if "rangepartitioning" in line else "hash" if "hashpartitioning" in line else "agg"
+             for line in lines]
+    assert kinds == ["range", "agg", "hash", "agg"]
