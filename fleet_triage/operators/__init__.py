@@ -11,7 +11,14 @@ from fleet_triage.operators.filters import (
     longer_than,
     sleeping,
 )
-from fleet_triage.operators.joins import bounded_broadcast, matching_sessions, without_sessions
+from fleet_triage.operators.joins import (
+    bounded_broadcast,
+    checked_broadcast,
+    distinct_matching_sessions,
+    distinct_sessions_without,
+    matching_sessions,
+    without_sessions,
+)
 from fleet_triage.operators.ordering import (
     longest_first,
     longest_first_order,
@@ -32,7 +39,8 @@ from fleet_triage.operators.snapshots import (
 )
 
 __all__ = [
-    "activity_columns", "bounded_broadcast", "distinct_sessions", "for_user",
+    "activity_columns", "bounded_broadcast", "checked_broadcast", "distinct_matching_sessions",
+    "distinct_sessions", "distinct_sessions_without", "for_user",
     "full_processlist", "idle_columns", "idle_predicate", "in_latest_snapshots",
     "is_lock_wait", "is_longer_than", "is_server_thread", "is_sleeping", "is_user", "latest_snapshot_keys", "longer_than",
     "longest_first", "longest_first_order", "matching_sessions", "next_snapshot_after",

@@ -11,8 +11,8 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 """Largest small side broadcast by ``bounded_broadcast``; above it joins shuffle."""
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast only if it has at most ``max_rows`` rows.
+def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+    """``df`` materialised, marked for broadcast if it has at most ``max_rows`` rows; and whether it is.
 
     The small side is first materialised with ``checkpoint()`` into the
     session's checkpoint folder, which cuts its lineage and lets the row count
@@ -25,8 +25,13 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     ensure_checkpoint_dir(df.sparkSession)
     materialised = df.checkpoint(eager=True)
     if materialised.count() <= max_rows:
-        return F.broadcast(materialised)
-    return materialised
+        return F.broadcast(materialised), True
+    return materialised, False
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast only if it has at most ``max_rows`` rows (see ``checked_broadcast``)."""
+    return checked_broadcast(df, max_rows)[0]
 
 
 def without_sessions(df: DataFrame, targets: DataFrame) -> DataFrame:
@@ -42,3 +47,31 @@ def without_sessions(df: DataFrame, targets: DataFrame) -> DataFrame:
 def matching_sessions(df: DataFrame, targets: DataFrame) -> DataFrame:
     """Session rows of ``df`` named by at least one row of ``targets``, each copy once."""
     return df.join(targets.select(*ROW_KEY), on=ROW_KEY, how="left_semi")
+
+
+def _distinct_joined(df: DataFrame, targets: DataFrame, how: str, max_rows: int) -> DataFrame:
+    keys, broadcast = checked_broadcast(targets.select(*ROW_KEY).distinct(), max_rows)
+    if broadcast:
+        # The join filters where the table is read; only its output is deduplicated.
+        return df.join(keys, on=ROW_KEY, how=how).distinct()
+    # A shuffle join would send every copy of a row to one task; remove the
+    # copies first (combined map-side), so the join shuffles unique keys.
+    return df.distinct().join(keys, on=ROW_KEY, how=how)
+
+
+def distinct_sessions_without(df: DataFrame, targets: DataFrame,
+                              max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Distinct rows of ``df`` whose (server_id, captured_at, id) is not in ``targets``.
+
+    With a target list small enough to broadcast, rows are filtered as they
+    are read and the rest deduplicated; with a larger one, copies are removed
+    before the shuffle join, so a row stored many times never gathers in one
+    task.
+    """
+    return _distinct_joined(df, targets, "left_anti", max_rows)
+
+
+def distinct_matching_sessions(df: DataFrame, targets: DataFrame,
+                               max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Distinct rows of ``df`` named by at least one row of ``targets``; as ``distinct_sessions_without``."""
+    return _distinct_joined(df, targets, "left_semi", max_rows)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleet_triage.operators.joins import without_sessions
+from fleet_triage.operators.joins import distinct_sessions_without
 from fleet_triage.schema import ROW_KEY, SESSION_COLUMNS
 
 
@@ -32,5 +32,5 @@ def merge_history(history: DataFrame, valid: DataFrame) -> DataFrame:
     carries the winning line's values.
     """
     updates = latest_line_per_session(valid)
-    kept = without_sessions(history, updates).distinct()
+    kept = distinct_sessions_without(history, updates)
     return kept.unionByName(updates)

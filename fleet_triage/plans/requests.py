@@ -4,7 +4,8 @@ A request names a session by (server_id, captured_at, id). Requests naming no
 stored row (unknown id, another capture time, unknown server) and repeated
 requests remove nothing. The distinct request targets are broadcast when their
 checked size allows, so the session table is joined where it is read;
-otherwise Spark shuffles both sides on the session key.
+otherwise copies of session rows are removed first (combined map-side) and
+Spark shuffles both sides on the session key, which is then unique.
 """
 
 from __future__ import annotations
@@ -12,23 +13,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleet_triage.operators.joins import bounded_broadcast, matching_sessions, without_sessions
+from fleet_triage.operators.joins import distinct_matching_sessions, distinct_sessions_without
 from fleet_triage.operators.snapshots import next_snapshot_after
 from fleet_triage.schema import ROW_KEY
 
 
 def request_targets(requests: DataFrame) -> DataFrame:
-    """The distinct session keys named by the request log, broadcast if small enough."""
-    return bounded_broadcast(requests.select(*ROW_KEY).distinct())
+    """The distinct session keys named by the request log."""
+    return requests.select(*ROW_KEY).distinct()
 
 
 def apply_kill_requests(df: DataFrame, requests: DataFrame) -> DataFrame:
-    """Distinct session rows left once every logged request is applied.
-
-    The anti join runs before the deduplication: it is per row, and when it
-    shuffles on the session key the distinct reuses that partitioning.
-    """
-    return without_sessions(df, request_targets(requests)).distinct()
+    """Distinct session rows left once every logged request is applied."""
+    return distinct_sessions_without(df, request_targets(requests))
 
 
 def matched_kill_targets(df: DataFrame, requests: DataFrame) -> DataFrame:
@@ -36,18 +33,17 @@ def matched_kill_targets(df: DataFrame, requests: DataFrame) -> DataFrame:
 
     Together with ``apply_kill_requests`` it partitions the distinct rows.
     """
-    return matching_sessions(df, request_targets(requests)).distinct()
+    return distinct_matching_sessions(df, request_targets(requests))
 
 
 def kill_request_outcome(df: DataFrame, requests: DataFrame) -> DataFrame:
     """Each request with whether it names a stored session, and whose session it is.
 
     Only the session rows named by some request are kept (a semi join on the
-    broadcast targets), deduplicated, and joined back to the request log, so
-    the session table is never shuffled whole.
+    targets, broadcast when their checked size allows), deduplicated, and
+    joined back to the request log; the session table is read as five columns.
     """
-    named = (matching_sessions(df.select(*ROW_KEY, "user", "command"), request_targets(requests))
-             .distinct()
+    named = (distinct_matching_sessions(df.select(*ROW_KEY, "user", "command"), request_targets(requests))
              .withColumn("_matched", F.lit(True)))
     joined = requests.join(named, on=ROW_KEY, how="left")
     return joined.select(
@@ -66,16 +62,15 @@ def kill_request_followup(df: DataFrame, requests: DataFrame) -> DataFrame:
     snapshot holds a session with the requested id; NULL when there is no later
     snapshot). A request whose session is still present did not take effect, or
     the id was reused at once. Only the session keys the requests point at are
-    looked up, by a semi join against their broadcast list, so the session
-    table is read as three key columns and never shuffled whole.
+    looked up, by a semi join against their list (broadcast when its checked
+    size allows), so the session table is read as three key columns.
     """
     probes = requests.select(requests["request_id"], *[requests[c] for c in ROW_KEY],
                              requests["requested_at"])
     located = next_snapshot_after(df, probes, "requested_at")
-    wanted = bounded_broadcast(
-        located.where(located["next_captured_at"].isNotNull())
-        .select("server_id", F.col("next_captured_at").alias("captured_at"), "id").distinct())
-    present = (matching_sessions(df.select(*ROW_KEY), wanted).distinct()
+    wanted = (located.where(located["next_captured_at"].isNotNull())
+              .select("server_id", F.col("next_captured_at").alias("captured_at"), "id"))
+    present = (distinct_matching_sessions(df.select(*ROW_KEY), wanted)
                .withColumnRenamed("captured_at", "next_captured_at")
                .withColumn("_present", F.lit(True)))
     joined = located.join(present, on=["server_id", "next_captured_at", "id"], how="left")
