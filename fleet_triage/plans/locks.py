@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleet_triage.functions.commands import kill_command
 from fleet_triage.operators.filters import is_lock_wait, is_server_thread
-from fleet_triage.operators.joins import bounded_broadcast
+from fleet_triage.operators.joins import DEFAULT_BROADCAST_ROWS, checked_broadcast
 from fleet_triage.operators.ordering import longest_first_order, ranked_distinct
 from fleet_triage.schema import KEY
 
@@ -53,7 +53,7 @@ def lock_waits_per_snapshot(df: DataFrame) -> DataFrame:
     )
 
 
-def lock_blocker_candidates(df: DataFrame) -> DataFrame:
+def lock_blocker_candidates(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Sessions that may hold the lock others wait for, per snapshot with lock waits.
 
     A candidate is a distinct session of a snapshot with at least one lock
@@ -65,11 +65,16 @@ def lock_blocker_candidates(df: DataFrame) -> DataFrame:
     The candidates are found by joining each session with its snapshot's
     one-row summary, never by pairing waiters with other sessions. The summary
     is broadcast when its checked size allows (the session table is then
-    filtered where it is read); otherwise the join shuffles on the snapshot
-    key, whose groups are bounded by a server's connection limit.
+    filtered where it is read); otherwise copies are removed first and the
+    join shuffles on the snapshot key, whose groups are then bounded by a
+    server's connection limit.
     """
-    summary = bounded_broadcast(lock_waits_per_snapshot(df))
+    summary, broadcast = checked_broadcast(lock_waits_per_snapshot(df), max_rows)
     others = df.where(~is_lock_wait(df) & ~F.coalesce(is_server_thread(df), F.lit(False)))
+    if not broadcast:
+        # Remove copies before the shuffle join (combined map-side), so a row
+        # stored many times never gathers in one task.
+        others = others.select(*KEY, "id", "user", "command", "time", "state", "info").distinct()
     joined = others.join(summary, on=KEY, how="inner")
     joined = joined.where(joined["time"] >= joined["longest_wait_seconds"])
     rows = joined.select(*_lock_columns(joined), joined["command"], joined["time"].alias("running_seconds"),

@@ -44,8 +44,9 @@ def test_lock_waits_longest_first(sessions):
     assert labels(report) == ["a:1", "a:2", "a:3"]
 
 
-def test_blockers_were_there_before_the_longest_wait(sessions):
-    report = plans.lock_blocker_candidates(sessions)
+@pytest.mark.parametrize("max_rows", [1_000_000, 0], ids=["broadcast", "shuffle"])
+def test_blockers_were_there_before_the_longest_wait(sessions, max_rows):
+    report = plans.lock_blocker_candidates(sessions, max_rows)
     assert report.columns == BLOCKER_COLUMNS
     assert labels(report) == ["a:15", "a:10", "a:14", "a:11"]
     rows = report.collect()
