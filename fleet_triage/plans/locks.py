@@ -64,7 +64,7 @@ def lock_blocker_candidates(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROW
 
     The candidates are found by joining each session with its snapshot's
     one-row summary, never by pairing waiters with other sessions. The summary
-    is broadcast when its checked size allows (the session table is then
+    is broadcast when it has at most ``max_rows`` rows (the session table is then
     filtered where it is read); otherwise copies are removed first and the
     join shuffles on the snapshot key, whose groups are then bounded by a
     server's connection limit.
