@@ -244,3 +244,19 @@ SELECT client_host, count(*) AS idle_sessions, count(DISTINCT server_id) AS serv
 FROM idle GROUP BY client_host
 ORDER BY idle_sessions DESC, client_host NULLS LAST
 """
+
+COLLECTOR_RUN_HEALTH_SQL = """
+WITH latest_failure AS (
+    SELECT server_id, error FROM (
+        SELECT server_id, error,
+               row_number() OVER (PARTITION BY server_id ORDER BY started_at DESC, run_id DESC) AS pick
+        FROM collector_runs WHERE status <> 'ok'
+    ) f WHERE pick = 1
+)
+SELECT r.server_id, count(*) AS runs, count(*) FILTER (WHERE r.status <> 'ok') AS failed_runs,
+       count(*) FILTER (WHERE r.attempt > 1) AS retried_runs,
+       max(r.started_at) FILTER (WHERE r.status <> 'ok') AS last_failure_at, any_value(l.error) AS last_error
+FROM collector_runs r LEFT JOIN latest_failure l ON r.server_id = l.server_id
+GROUP BY r.server_id
+ORDER BY failed_runs DESC, r.server_id
+"""

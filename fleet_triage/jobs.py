@@ -74,6 +74,11 @@ def snapshot_completeness_check(spark: SparkSession, tables_dir: str, out_dir: s
     return spark.read.schema(check.schema).parquet(out)
 
 
+def collector_run_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per server, collector runs, failures, retries and the latest failure's error."""
+    return plans.collector_run_health(_table(spark, tables_dir, "collector_runs"))
+
+
 def full_processlist(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct session of every snapshot, all columns, statement text whole."""
     return ops.full_processlist(ops.distinct_sessions(_snapshots(spark, tables_dir)))

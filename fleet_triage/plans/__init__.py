@@ -1,6 +1,6 @@
 """Whole triage jobs over DataFrames: reports, request handling, checks, history, triage."""
 
-from fleet_triage.plans.checks import snapshot_completeness
+from fleet_triage.plans.checks import collector_run_health, snapshot_completeness
 from fleet_triage.plans.history import latest_line_per_session, merge_history
 from fleet_triage.plans.lifetimes import idle_connection_runs, session_lifetimes, snapshot_ordinals
 from fleet_triage.plans.locks import lock_blocker_candidates, lock_wait_report, lock_waits_per_snapshot
@@ -30,7 +30,7 @@ from fleet_triage.plans.requests import (
 from fleet_triage.plans.triage import remaining_sessions, triage
 
 __all__ = [
-    "activity_report", "activity_report_for_cluster", "apply_kill_requests", "connection_pressure",
+    "activity_report", "activity_report_for_cluster", "apply_kill_requests", "collector_run_health", "connection_pressure",
     "idle_connection_runs", "idle_report", "idle_sessions_by_account", "idle_sessions_by_client",
     "idle_report_per_account", "kill_request_followup", "kill_request_outcome", "latest_activity_report",
     "latest_idle_report", "latest_line_per_session", "lock_blocker_candidates", "locked_account_sessions", "lock_wait_report",

@@ -36,3 +36,25 @@ def snapshot_completeness(df: DataFrame, runs: DataFrame) -> DataFrame:
         joined["rows_reported"].cast("int").alias("rows_reported"),
         F.coalesce(joined["rows_reported"].cast("bigint") == rows_stored, F.lit(False)).alias("consistent"),
     )
+
+
+def collector_run_health(runs: DataFrame) -> DataFrame:
+    """Per server: collector runs, failed runs, retries, and the latest failure with its error.
+
+    A failed run is one whose status is not exactly ``ok``; a retry is an
+    attempt after the first. ``last_error`` is the error of the latest failed
+    run (by start time, then run id), which tells, for instance, when the
+    collector itself was refused by a server full of idle connections. Servers
+    without failures have NULL ``last_failure_at`` and ``last_error``. Every
+    aggregate combines map-side, so a busy server sends one partial row per
+    task. Sorted by failed runs (most first), then server.
+    """
+    failed = runs["status"] != F.lit("ok")
+    latest_failure = F.when(failed, F.struct(runs["started_at"], runs["run_id"]))
+    return runs.groupBy("server_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("runs"),
+        F.count(F.when(failed, F.lit(1))).cast("bigint").alias("failed_runs"),
+        F.count(F.when(runs["attempt"] > 1, F.lit(1))).cast("bigint").alias("retried_runs"),
+        F.max(F.when(failed, runs["started_at"])).alias("last_failure_at"),
+        F.max_by(runs["error"], latest_failure).alias("last_error"),
+    ).orderBy(F.col("failed_runs").desc(), F.col("server_id").asc())

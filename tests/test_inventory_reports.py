@@ -56,3 +56,27 @@ def test_idle_sessions_grouped_by_client_machine(spark):
         ("db-proxy", 1, 1, 1, 3800),
         ("localhost", 1, 1, 1, 5000),
     ]
+
+
+RUNS_SCHEMA = ("run_id BIGINT, server_id STRING, captured_at TIMESTAMP_NTZ, started_at TIMESTAMP_NTZ, "
+               "finished_at TIMESTAMP_NTZ, status STRING, attempt INT, rows_reported INT, error STRING")
+
+
+def test_collector_health_per_server(spark):
+    t1 = T0 + dt.timedelta(minutes=1)
+    # Made-up collector log: server a fails twice at the same start time (the
+    # larger run id is the latest), then succeeds on a retry; b never fails;
+    # c reports "OK", which is not exactly ok.
+    runs = spark.createDataFrame([
+        (1, "a", None, T0, T0, "timeout", 1, None, "read timeout after 30s"),
+        (2, "a", None, T0, None, "crashed", 1, None, "Too many connections"),
+        (3, "a", T0, t1, t1, "ok", 2, 10, None),
+        (4, "b", T0, T0, T0, "ok", 1, 5, None),
+        (5, "c", T0, T0, T0, "OK", 1, 5, None),
+    ], RUNS_SCHEMA)
+    result = [tuple(r) for r in plans.collector_run_health(runs).collect()]
+    assert result == [
+        ("a", 3, 2, 1, T0, "Too many connections"),
+        ("c", 1, 1, 0, T0, None),
+        ("b", 1, 0, 0, None, None),
+    ]

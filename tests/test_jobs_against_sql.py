@@ -52,6 +52,7 @@ CASES = [
     ("locked_account_sessions", S.LOCKED_ACCOUNT_SESSIONS_SQL, True),
     ("retired_server_sessions", S.RETIRED_SERVER_SESSIONS_SQL, True),
     ("idle_sessions_by_client", S.IDLE_SESSIONS_BY_CLIENT_SQL, True),
+    ("collector_run_health", S.COLLECTOR_RUN_HEALTH_SQL, True),
 ]
 
 
