@@ -6,7 +6,10 @@ import datetime as dt
 
 import pytest
 
-from fleet_triage.sources.lines import LINE_SCHEMA, parse_lines, rejected_rows, valid_rows
+from conftest import duckdb_over
+from fleet_triage import jobs
+from fleet_triage.sources.lines import LINE_SCHEMA, parse_lines, read_quarantine, rejected_rows, valid_rows
+from fleet_triage.sources.storage import new_output_dir
 
 GOOD = '{"id": 7, "user": "app", "host": "h:1", "db": null, "command": "Sleep", "time": 5, "state": "", "info": null}'
 
@@ -61,3 +64,19 @@ def test_rejected_lines_keep_their_body_and_reason(parsed):
     for i, r in rejected.items():
         assert r["body"] == BODIES[i][0]
         assert r["reason"]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_every_line_is_ingested_or_quarantined_once(spark, data_dir, scale):
+    tables = f"{data_dir}/{scale}"
+    out = new_output_dir(spark, "lines-check")
+    ingested = [r["line_no"] for r in jobs.ingest_snapshot_lines(spark, tables, out_dir=out).collect()]
+    quarantined = read_quarantine(spark, out).collect()
+    rejected = [r["line_no"] for r in quarantined]
+    assert len(set(ingested)) == len(ingested) and len(set(rejected)) == len(rejected)
+    assert not set(ingested) & set(rejected)
+    con = duckdb_over(tables)
+    all_lines = {n for (n,) in con.execute("SELECT DISTINCT line_no FROM proc_snapshot_lines").fetchall()}
+    assert set(ingested) | set(rejected) == all_lines
+    bodies = dict(con.execute("SELECT DISTINCT line_no, body FROM proc_snapshot_lines").fetchall())
+    assert all(r["body"] == bodies[r["line_no"]] and r["reason"] for r in quarantined)
