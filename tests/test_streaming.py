@@ -177,3 +177,17 @@ def test_connection_pressure_stream_counts_each_session_once(spark, scratch_dir)
     assert view.columns == expected.columns
     assert [tuple(r) for r in view.collect()] == [tuple(r) for r in expected.collect()]
     assert [(r["server_id"], r["sessions"]) for r in view.collect()] == [("a", 10), ("a", 4), ("b", 2)]
+
+
+def test_lock_wait_stream_lists_each_wait_once(spark, scratch_dir):
+    landing, out, ckpt = f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    rows = session_rows(EDGE_ROWS) + session_rows(EDGE_ROWS[5:6], LATER)
+    for part in (rows[:6], rows[6:], rows):
+        land(spark, part, SESSION_SCHEMA, landing)
+        run_once(streaming.start_lock_wait_stream(
+            streaming.snapshot_stream(spark, landing), out, ckpt, available_now=True))
+    got = sorted(tuple(r) for r in streaming.lock_wait_table(spark, out).collect())
+    expected = sorted(tuple(r) for r in plans.lock_wait_report(
+        spark.createDataFrame(rows, SESSION_SCHEMA)).collect())
+    assert got == expected
+    assert [(r[0], r[3]) for r in got] == [("a", 6), ("a", 6)]
