@@ -1,28 +1,24 @@
 """Connection pressure kept current as snapshots stream in.
 
 A snapshot's rows arrive spread over micro-batches, possibly twice, so its
-session count is never known to be final. Spark's streaming state holds, per
-snapshot, the connection ids seen so far; a micro-batch that brings a new id
-emits the snapshot's new count, which is written as a new committed version
-(see ``fleet_triage.streaming.versions``). Repeated rows add nothing. A group
-is one snapshot of one server, bounded by its connection limit, and holds ids
-only. Reading the counts joins them with the server inventory, as the batch
-``connection_pressure`` does.
+session count is never known to be final. The stream removes repeated rows by
+session key and counts sessions per snapshot, both with Spark's streaming
+state and without Python; every micro-batch emits the new counts of the
+snapshots it changed, which are written as new committed versions (see
+``fleet_triage.streaming.versions``). Reading the counts joins them with the
+server inventory, as the batch ``connection_pressure`` does.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fleet_triage.functions.times import utc_instant
 from fleet_triage.plans.summaries import pressure_from_counts
-from fleet_triage.schema import KEY
+from fleet_triage.schema import KEY, ROW_KEY
 from fleet_triage.streaming.versions import latest_versions, read_versions, versioned_batch_writer
 
 COUNT_SCHEMA = T.StructType([
@@ -30,45 +26,24 @@ COUNT_SCHEMA = T.StructType([
     T.StructField("captured_at", T.TimestampNTZType()),
     T.StructField("sessions", T.LongType()),
 ])
-STATE_SCHEMA = T.StructType([T.StructField("ids", T.ArrayType(T.LongType()))])
 
 
-def count_snapshot_sessions(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Add a batch's connection ids to one snapshot's state; emit its count if it grew.
+def snapshot_counts(snapshots: DataFrame, state_retention: str | None = None) -> DataFrame:
+    """The streaming frame of changed snapshot counts: key and distinct sessions so far.
 
-    With an event-time timeout (``state_retention``), a snapshot's state is
-    dropped once the watermark passes its capture time.
+    The state holds the session keys seen and one count per snapshot. With
+    ``state_retention``, a watermark on capture time drops rows captured that
+    long behind the newest one and lets both states be evicted.
     """
-    if state.hasTimedOut:
-        state.remove()
-        return
-    new = pd.concat(list(batches), ignore_index=True)
-    if "_captured" in new.columns:
-        captured_ms = int(pd.Timestamp(key[1]).value // 1_000_000)
-        state.setTimeoutTimestamp(max(captured_ms, state.getCurrentWatermarkMs()))
-    ids = set(state.get[0]) if state.exists else set()
-    before = len(ids)
-    ids.update(int(i) for i in new["id"].dropna())
-    if len(ids) == before:
-        return
-    state.update((sorted(ids),))
-    yield pd.DataFrame({"server_id": [new["server_id"].iloc[0]],
-                        "captured_at": [new["captured_at"].iloc[0]],
-                        "sessions": [len(ids)]})
-
-
-def snapshot_counts(snapshots: DataFrame, state_retention: str | None = None) -> DataFrame:
-    """The streaming frame of changed snapshot counts: key and distinct sessions so far."""
-    rows = snapshots.select(*KEY, snapshots["id"])
-    timeout = GroupStateTimeout.NoTimeout
+    rows = snapshots.select(*KEY, snapshots["id"]).where(snapshots["id"].isNotNull())
     if state_retention:
         rows = rows.withColumn("_captured", utc_instant(rows["captured_at"])).withWatermark(
             "_captured", state_retention)
-        timeout = GroupStateTimeout.EventTimeTimeout
-    return rows.groupBy(*KEY).applyInPandasWithState(
-        count_snapshot_sessions, COUNT_SCHEMA, STATE_SCHEMA, "update", timeout)
+        unique = rows.dropDuplicates([*ROW_KEY, "_captured"])
+        counted = unique.groupBy(*KEY, "_captured").agg(F.count(F.lit(1)).alias("sessions"))
+        return counted.select(*KEY, counted["sessions"].cast("bigint").alias("sessions"))
+    counted = rows.dropDuplicates(ROW_KEY).groupBy(*KEY).agg(F.count(F.lit(1)).alias("sessions"))
+    return counted.select(*KEY, counted["sessions"].cast("bigint").alias("sessions"))
 
 
 def _write_counts(batch_df: DataFrame, folder: str) -> None:

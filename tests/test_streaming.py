@@ -191,3 +191,17 @@ def test_lock_wait_stream_lists_each_wait_once(spark, scratch_dir):
         spark.createDataFrame(rows, SESSION_SCHEMA)).collect())
     assert got == expected
     assert [(r[0], r[3]) for r in got] == [("a", 6), ("a", 6)]
+
+
+def test_connection_pressure_stream_with_retention_drops_rows_behind_the_watermark(spark, scratch_dir):
+    landing, out, ckpt = f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    servers = spark.createDataFrame([("a", "web", 20)], "server_id STRING, cluster STRING, max_connections INT")
+    for part in _retention_arrivals():
+        land(spark, part, SESSION_SCHEMA, landing)
+        run_once(streaming.start_connection_pressure_stream(
+            streaming.snapshot_stream(spark, landing), out, ckpt, available_now=True,
+            state_retention="14 days"))
+    view = streaming.connection_pressure_view(spark, out, servers)
+    # The late row of the first snapshot (id 3) arrived after the watermark passed it.
+    assert sorted((r["captured_at"], r["sessions"]) for r in view.collect()) == [
+        (CAPTURED, 3), (CAPTURED + dt.timedelta(days=30), 1)]
