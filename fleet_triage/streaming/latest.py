@@ -76,19 +76,25 @@ def updated_view(batch: DataFrame, held: DataFrame) -> DataFrame:
 
 def _advance(out_dir: str, full: bool = False):
     def write(batch_df: DataFrame, folder: str) -> None:
+        # The held view is used three times (size-checked heads, changed
+        # servers, the write); it is computed once per micro-batch and kept
+        # for the batch, and recomputed from its versions if an executor is lost.
+        held = current_sessions(batch_df.sparkSession, out_dir).persist()
         batch_df.persist()
         try:
-            held = current_sessions(batch_df.sparkSession, out_dir)
             result = updated_view(batch_df, held) if full else changed_servers(batch_df, held)
             result.write.mode("errorifexists").partitionBy("server_id").parquet(folder)
         finally:
             batch_df.unpersist()
+            held.unpersist()
 
     return write
 
 
-DEFAULT_FULL_EVERY = 50
-"""Micro-batches between full versions of the view."""
+DEFAULT_FULL_EVERY = 10
+"""Micro-batches between full versions of the view. Servers send snapshots
+continually, so most micro-batches rewrite most servers anyway; a full version
+costs about as much as any other, and readers never read more than this many."""
 
 
 def start_latest_activity_stream(
