@@ -6,7 +6,7 @@ losing or repeating output.
 """
 
 from fleet_triage.streaming.idle_stream import idle_report_table, start_idle_report_stream
-from fleet_triage.streaming.kill_scripts import current_kill_scripts, start_kill_script_stream
+from fleet_triage.streaming.kill_scripts import current_kill_scripts, kill_script_versions, start_kill_script_stream
 from fleet_triage.streaming.latest import latest_activity_view, start_latest_activity_stream
 from fleet_triage.streaming.line_ingest import (
     ingested_sessions,
@@ -19,8 +19,9 @@ from fleet_triage.streaming.pressure import connection_pressure_view, start_conn
 from fleet_triage.streaming.sources import line_stream, snapshot_stream
 
 __all__ = [
-    "connection_pressure_view", "current_kill_scripts", "idle_report_table", "ingested_sessions", "latest_activity_view",
-    "line_stream", "lock_wait_table", "quarantined_lines", "run_incremental_line_ingest", "snapshot_stream",
-    "start_connection_pressure_stream", "start_idle_report_stream", "start_kill_script_stream", "start_latest_activity_stream",
-    "start_line_ingest", "start_lock_wait_stream",
+    "connection_pressure_view", "current_kill_scripts", "idle_report_table", "ingested_sessions",
+    "kill_script_versions", "latest_activity_view", "line_stream", "lock_wait_table",
+    "quarantined_lines", "run_incremental_line_ingest", "snapshot_stream",
+    "start_connection_pressure_stream", "start_idle_report_stream", "start_kill_script_stream",
+    "start_latest_activity_stream", "start_line_ingest", "start_lock_wait_stream",
 ]

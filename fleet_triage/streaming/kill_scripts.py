@@ -15,7 +15,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -25,7 +26,8 @@ from fleet_triage.operators.filters import idle_predicate
 from fleet_triage.operators.projections import idle_columns
 from fleet_triage.schema import KEY
 from fleet_triage.sources.scripts import script_lines, write_kill_scripts
-from fleet_triage.streaming.versions import latest_versions, read_versions, versioned_batch_writer
+from fleet_triage.operators.joins import bounded_broadcast
+from fleet_triage.streaming.versions import committed, latest_versions, read_versions, versioned_batch_writer
 
 TARGET_SCHEMA = T.StructType([
     T.StructField("server_id", T.StringType()),
@@ -133,3 +135,28 @@ def current_script_files(spark: SparkSession, out_dir: str) -> DataFrame:
 def current_kill_scripts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Lines of the current script files: server_id, captured_at, line (1-based), kill_cmd."""
     return script_lines(current_script_files(spark, out_dir))
+
+
+VERSION_COLUMNS = KEY + ["batch", "lines", "current"]
+
+
+def kill_script_versions(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every committed version of each snapshot's script: its micro-batch, line count, and whether current.
+
+    A snapshot gets a new version whenever a micro-batch brings it a new
+    target, so the versions tell when its script changed and how it grew.
+    Uncommitted attempts are left out. The newest version per snapshot is
+    found with a window per snapshot, over one row per version. Sorted by
+    snapshot, then batch.
+    """
+    files = read_versions(spark, out_dir, FILE_SCHEMA, "text", wholetext=True)
+    if files is None:
+        return spark.createDataFrame([], "server_id STRING, captured_at TIMESTAMP_NTZ, batch BIGINT, "
+                                         "lines INT, current BOOLEAN")
+    done = bounded_broadcast(committed(spark, out_dir).select("batch", "attempt"))
+    versions = files.join(done, on=["batch", "attempt"], how="left_semi")
+    lines = F.size(F.split(F.regexp_replace(versions["value"], r"\n\z", ""), "\n"))
+    per_version = versions.select(*KEY, "batch", lines.cast("int").alias("lines"))
+    newest = F.max("batch").over(Window.partitionBy(*KEY))
+    return (per_version.withColumn("current", F.col("batch") == newest)
+            .select(*VERSION_COLUMNS).orderBy(*KEY, "batch"))

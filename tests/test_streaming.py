@@ -205,3 +205,19 @@ def test_connection_pressure_stream_with_retention_drops_rows_behind_the_waterma
     # The late row of the first snapshot (id 3) arrived after the watermark passed it.
     assert sorted((r["captured_at"], r["sessions"]) for r in view.collect()) == [
         (CAPTURED, 3), (CAPTURED + dt.timedelta(days=30), 1)]
+
+
+def test_kill_script_versions_show_when_each_script_changed(spark, scratch_dir):
+    landing, out, ckpt = f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    rows = session_rows(EDGE_ROWS)
+    for part in (rows[:3], rows[3:9] + rows[:2], rows[9:] + rows[:9]):
+        land(spark, part, SESSION_SCHEMA, landing)
+        run_once(streaming.start_kill_script_stream(
+            streaming.snapshot_stream(spark, landing), out, ckpt, "app", 3600, available_now=True))
+    versions = [tuple(r) for r in streaming.kill_script_versions(spark, out).collect()]
+    # Snapshot a: targets 1 and 4 first, then 3 and 8; b only in the last arrival.
+    assert [(s, lines, current) for s, _, _, lines, current in versions] == [
+        ("a", 2, False), ("a", 4, True), ("b", 1, True)]
+    current = {(s, c): n for s, c, _, n, is_current in versions if is_current}
+    final = streaming.current_kill_scripts(spark, out).groupBy("server_id", "captured_at").count().collect()
+    assert current == {(r["server_id"], r["captured_at"]): r["count"] for r in final}
