@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from fleet_triage.operators.joins import bounded_broadcast
+from fleet_triage.operators.joins import bounded_broadcast, checked_broadcast
 from fleet_triage.operators.ordering import ranked_distinct
 from fleet_triage.operators.projections import activity_columns
 from fleet_triage.plans.reports import report_order
@@ -57,13 +57,17 @@ def changed_servers(batch: DataFrame, held: DataFrame) -> DataFrame:
     """
     rows = batch.select(*CURRENT_COLUMNS)
     arriving = rows.groupBy("server_id").agg(F.max("captured_at").alias("captured_at"))
-    heads = bounded_broadcast(
+    heads, small = checked_broadcast(
         arriving.unionByName(held.select(*KEY).distinct())
         .groupBy("server_id").agg(F.max("captured_at").alias("captured_at")))
     kept = held.join(heads, on=KEY, how="left_semi")
     fresh = rows.join(heads, on=KEY, how="left_semi").distinct()
     added = fresh.join(kept.select(*ROW_KEY), on=ROW_KEY, how="left_anti")
-    changed = bounded_broadcast(added.select("server_id").distinct())
+    changed = added.select("server_id").distinct()
+    if small:
+        # The changed servers are a subset of the heads just counted, so the
+        # same bound holds without a second check.
+        changed = F.broadcast(changed)
     return kept.join(changed, "server_id", "left_semi").unionByName(added)
 
 
