@@ -260,3 +260,12 @@ FROM collector_runs r LEFT JOIN latest_failure l ON r.server_id = l.server_id
 GROUP BY r.server_id
 ORDER BY failed_runs DESC, r.server_id
 """
+
+KILL_REQUESTS_BY_OPERATOR_SQL = f"""
+WITH outcome AS ({KILL_REQUEST_OUTCOME_SQL}), followup AS ({KILL_REQUEST_FOLLOWUP_SQL})
+SELECT o.requested_by, count(*) AS requests, count(*) FILTER (WHERE o.matched) AS matched,
+       count(f.next_captured_at) AS followed_up, count(*) FILTER (WHERE f.still_present) AS still_present
+FROM outcome o JOIN followup f ON o.request_id = f.request_id
+GROUP BY o.requested_by
+ORDER BY requests DESC, o.requested_by
+"""

@@ -260,6 +260,11 @@ def kill_request_followup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plans.kill_request_followup(_snapshots(spark, tables_dir), _table(spark, tables_dir, "kill_requests"))
 
 
+def kill_requests_by_operator(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per requester, requests, matches, follow-ups and requests whose session was still there."""
+    return plans.kill_requests_by_operator(_snapshots(spark, tables_dir), _table(spark, tables_dir, "kill_requests"))
+
+
 def triage_run(
     spark: SparkSession, tables_dir: str, user: str = ACCOUNT, over_seconds: int = IDLE_SECONDS,
     out_dir: str | None = None,

@@ -25,6 +25,7 @@ from fleet_triage.plans.requests import (
     apply_kill_requests,
     kill_request_followup,
     kill_request_outcome,
+    kill_requests_by_operator,
     matched_kill_targets,
 )
 from fleet_triage.plans.triage import remaining_sessions, triage
@@ -32,7 +33,7 @@ from fleet_triage.plans.triage import remaining_sessions, triage
 __all__ = [
     "activity_report", "activity_report_for_cluster", "apply_kill_requests", "collector_run_health", "connection_pressure",
     "idle_connection_runs", "idle_report", "idle_sessions_by_account", "idle_sessions_by_client",
-    "idle_report_per_account", "kill_request_followup", "kill_request_outcome", "latest_activity_report",
+    "idle_report_per_account", "kill_request_followup", "kill_request_outcome", "kill_requests_by_operator", "latest_activity_report",
     "latest_idle_report", "latest_line_per_session", "lock_blocker_candidates", "locked_account_sessions", "lock_wait_report",
     "lock_waits_per_snapshot", "longest_sessions", "matched_kill_targets",
     "merge_history", "pressure_from_counts", "remaining_sessions", "retired_server_sessions", "session_lifetimes", "snapshot_completeness", "snapshot_ordinals", "triage",

@@ -80,3 +80,24 @@ def kill_request_followup(df: DataFrame, requests: DataFrame) -> DataFrame:
         F.when(joined["next_captured_at"].isNotNull(), F.coalesce(joined["_present"], F.lit(False)))
         .alias("still_present"),
     )
+
+
+def kill_requests_by_operator(df: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per requester: requests, those naming a stored session, those followed up, those still present.
+
+    ``followed_up`` counts requests whose server has a later snapshot;
+    ``still_present`` counts those whose session id was still listed there,
+    that is requests that did not take effect (or whose id was reused at
+    once). Built from ``kill_request_outcome`` and ``kill_request_followup``,
+    one row per request each, joined on the request id; the counts combine
+    map-side. Sorted by requests (most first), then requester.
+    """
+    outcome = kill_request_outcome(df, requests).select("request_id", "requested_by", "matched")
+    followup = kill_request_followup(df, requests).select("request_id", "next_captured_at", "still_present")
+    joined = outcome.join(followup, on="request_id", how="inner")
+    return joined.groupBy("requested_by").agg(
+        F.count(F.lit(1)).cast("bigint").alias("requests"),
+        F.count(F.when(joined["matched"], F.lit(1))).cast("bigint").alias("matched"),
+        F.count(joined["next_captured_at"]).cast("bigint").alias("followed_up"),
+        F.count(F.when(joined["still_present"], F.lit(1))).cast("bigint").alias("still_present"),
+    ).orderBy(F.col("requests").desc(), F.col("requested_by").asc())

@@ -53,6 +53,7 @@ CASES = [
     ("retired_server_sessions", S.RETIRED_SERVER_SESSIONS_SQL, True),
     ("idle_sessions_by_client", S.IDLE_SESSIONS_BY_CLIENT_SQL, True),
     ("collector_run_health", S.COLLECTOR_RUN_HEALTH_SQL, True),
+    ("kill_requests_by_operator", S.KILL_REQUESTS_BY_OPERATOR_SQL, True),
 ]
 
 
