@@ -66,3 +66,12 @@ def test_job_matches_reference_sql(spark, data_dir, scale, name, sql, ordered):
     cols, expected = sql_rows(con, sql)
     assert result.columns == cols
     assert_same_rows(rows_of(result), expected, ordered=ordered)
+
+
+def test_retired_server_sessions_on_a_table_with_retirements(spark, data_dir):
+    # Only the largest tables hold sessions captured after a server's retirement.
+    tables = f"{data_dir}/sf0.1"
+    result = jobs.retired_server_sessions(spark, tables)
+    cols, expected = sql_rows(duckdb_over(tables), S.RETIRED_SERVER_SESSIONS_SQL)
+    assert expected and result.columns == cols
+    assert_same_rows(rows_of(result), expected, ordered=True)
