@@ -68,10 +68,15 @@ def test_job_matches_reference_sql(spark, data_dir, scale, name, sql, ordered):
     assert_same_rows(rows_of(result), expected, ordered=ordered)
 
 
-def test_retired_server_sessions_on_a_table_with_retirements(spark, data_dir):
-    # Only the largest tables hold sessions captured after a server's retirement.
+@pytest.mark.parametrize("name,sql", [
+    ("retired_server_sessions", S.RETIRED_SERVER_SESSIONS_SQL),
+    ("collector_run_health", S.COLLECTOR_RUN_HEALTH_SQL),
+])
+def test_inventory_jobs_on_the_largest_tables(spark, data_dir, name, sql):
+    # Only the largest tables hold sessions captured after a server's retirement,
+    # and collector runs from more than a handful of servers.
     tables = f"{data_dir}/sf0.1"
-    result = jobs.retired_server_sessions(spark, tables)
-    cols, expected = sql_rows(duckdb_over(tables), S.RETIRED_SERVER_SESSIONS_SQL)
+    result = getattr(jobs, name)(spark, tables)
+    cols, expected = sql_rows(duckdb_over(tables), sql)
     assert expected and result.columns == cols
     assert_same_rows(rows_of(result), expected, ordered=True)
