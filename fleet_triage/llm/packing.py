@@ -11,6 +11,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +26,11 @@ from fleet_triage.llm.batches import slices
 
 END_ID = 1
 WAITING = 2048
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 800_000
+LATIN_END = "\u0250"
+SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
+"""Bytes that byte-level vocabularies write as the character of that number; the rest follow from 256 on."""
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in SHOWN)}
 SEQUENCE_BITS = 33
 
 
@@ -51,26 +56,25 @@ class Piece(NamedTuple):
 class Packer:
     """Places examples one after another; at most ``WAITING`` shorter ones wait for a fitting sequence.
 
-    Examples may be cut anywhere. ``losses`` given to ``add`` are running sums,
-    so the loss-bearing tokens of any piece are a difference.
+    Examples may be cut anywhere. The first ``quiet`` ids of an example bear no loss.
     """
 
     def __init__(self, limits: Limits):
         self.limits = limits
         self.most = np.array([limits.tokens, limits.segments, limits.loss], dtype=float)
         self.sequence = 0
-        self.waiting: list[tuple[int, int, np.ndarray]] = []
+        self.waiting: list[list[int]] = []
 
-    def add(self, owner: int, losses: np.ndarray) -> Iterator[Piece]:
-        """Take an example with ``len(losses) - 1`` ids; yields the pieces placed meanwhile."""
-        start, n = 0, len(losses) - 1
-        while n - start >= self.limits.tokens or losses[n] - losses[start] > self.limits.loss:
-            stop = self._reach(losses, start, self.limits.tokens, self.limits.loss)
+    def add(self, owner: int, length: int, quiet: int = 0) -> Iterator[Piece]:
+        """Take an example of ``length`` ids; yields the pieces placed meanwhile."""
+        start = 0
+        while length - start >= self.limits.tokens or length - max(start, quiet) > self.limits.loss:
+            stop = self._reach([owner, start, length, quiet], self.limits.tokens, self.limits.loss)
             yield Piece(owner, start, stop - start, self.sequence, 0)
             self.sequence += 1
             start = stop
-        if n > start:
-            self.waiting.append((owner, start, losses))
+        if length > start:
+            self.waiting.append([owner, start, length, quiet])
             if len(self.waiting) >= WAITING:
                 yield from self._fill(WAITING // 2)
 
@@ -78,14 +82,19 @@ class Packer:
         yield from self._fill(0)
 
     @staticmethod
-    def _reach(losses: np.ndarray, start: int, tokens: float, loss: float) -> int:
-        """The furthest end of a piece from ``start`` within both limits."""
-        end = int(np.searchsorted(losses, losses[start] + loss, side="right")) - 1
-        return min(start + int(tokens), end, len(losses) - 1)
+    def _reach(example: list[int], tokens: float, loss: float) -> int:
+        """The furthest end of the example's next piece within both limits."""
+        _, start, length, quiet = example
+        return min(start + int(tokens), max(start, quiet) + int(loss), length)
+
+    @staticmethod
+    def _need(example: list[int]) -> list[int]:
+        _, start, length, quiet = example
+        return [length - start, 1, max(0, length - max(start, quiet))]
 
     def _fill(self, leave: int) -> Iterator[Piece]:
         """Complete sequences until ``leave`` examples wait."""
-        needs = np.array([[len(x) - 1 - s, 1, x[-1] - x[s]] for _, s, x in self.waiting]).reshape(-1, 3)
+        needs = np.array([self._need(x) for x in self.waiting], dtype=float).reshape(-1, 3)
         free = np.ones(len(needs), bool)
         count = len(needs)
         while count > leave:
@@ -93,51 +102,67 @@ class Packer:
             while count and left[0] > 0 and left[1] > 0:
                 fits = free & (needs <= left).all(axis=1)
                 if fits.any():
-                    value = (needs / self.most) @ (left / self.most)
-                    i = int(np.argmax(np.where(fits, value, -1.0)))
-                    stop = len(self.waiting[i][2]) - 1
+                    i = int(np.argmax(np.where(fits, (needs / self.most) @ (left / self.most), -1.0)))
+                    stop = self.waiting[i][2]
                 else:  # nothing fits whole: cut the longest to fill the sequence
                     i = int(np.argmax(np.where(free, needs[:, 0], -1.0)))
-                    stop = self._reach(self.waiting[i][2], self.waiting[i][1], left[0], left[2])
-                owner, start, losses = self.waiting[i]
+                    stop = self._reach(self.waiting[i], left[0], left[2])
+                example = self.waiting[i]
+                owner, start = example[:2]
                 if stop == start:
                     break
                 yield Piece(owner, start, stop - start, self.sequence, offset)
                 offset += stop - start
-                left -= [stop - start, 1, losses[stop] - losses[start]]
-                if stop == len(losses) - 1:
+                example[1] = stop
+                left -= needs[i]
+                needs[i] = self._need(example)
+                left += [needs[i][0], 0, needs[i][2]]
+                if stop == example[2]:
                     free[i] = False
                     count -= 1
-                else:
-                    self.waiting[i] = (owner, stop, losses)
-                    needs[i] = [len(losses) - 1 - stop, 1, losses[-1] - losses[stop]]
             self.sequence += 1
         self.waiting = [w for w, f in zip(self.waiting, free, strict=True) if f]
 
 
-class WordEncoder:
-    """Ids of whole texts by a tokenizer that never joins words across spaces and line breaks.
+class WordEncoder(dict):
+    """Ids of whole texts by a tokenizer that is byte-level and ignores ASCII case.
 
-    Each distinct word is tokenised once and remembered, up to ``KNOWN_WORDS``.
+    It must never join words across white space, always part a letter from a
+    full stop or comma after it, and take a run of Latin letters as one word. Each distinct word is tokenised
+    when it is first looked up and then remembered, up to ``KNOWN_WORDS``.
     Strings of special tokens in a text are ordinary text.
     """
 
     def __init__(self, path: str):
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text as unsigned 32-bit numbers."""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = list({w for words in split for w in words} - self.known.keys())
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known = {}
-            new = list({w for words in split for w in words})
-        for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
-        look = self.known.__getitem__
-        return [np.frombuffer(b"".join(map(look, words)), dtype="<u4") for words in split]
+        self.model = self.tokenizer.model
+
+    def __missing__(self, word: str) -> bytes:
+        stem = word[:-1]
+        if word[-1:] in (".", ",") and stem[-1:].isalpha():
+            ids = self[stem] + self[word[-1]]
+        elif word.isalpha() and max(word) < LATIN_END and word == word.lower():
+            letters = word.encode().decode("latin-1").translate(BYTE_LETTERS)
+            ids = np.array([t.id for t in self.model.tokenize(letters)], dtype="<u4").tobytes()
+        else:
+            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        self[word] = ids
+        return ids
+
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of ``text`` as unsigned 32-bit numbers."""
+        if len(self) > KNOWN_WORDS:
+            self.clear()
+        words = text.encode().lower().decode().replace("\n", " ").split(" ")
+        return np.frombuffer(b"".join(map(self.__getitem__, words)), dtype="<u4")
+
+
+@cache
+def word_encoder(path: str) -> WordEncoder:
+    """One encoder per process, so that its known words serve all of a worker's tasks."""
+    return WordEncoder(path)
 
 
 def pack(docs: DataFrame, tokenizer_path: str, limits: Limits = Limits(), loss_from: str | None = None) -> DataFrame:
@@ -159,7 +184,7 @@ def pack(docs: DataFrame, tokenizer_path: str, limits: Limits = Limits(), loss_f
     columns = ["doc_id", "text", *([loss_from] if loss_from else [])]
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = WordEncoder(tokenizer_path), Packer(limits)
+        encoder, packer = word_encoder(tokenizer_path), Packer(limits)
         split = TaskContext.get().partitionId() << SEQUENCE_BITS
         open_docs: dict[int, list] = {}
         seen = 0
@@ -168,12 +193,12 @@ def pack(docs: DataFrame, tokenizer_path: str, limits: Limits = Limits(), loss_f
         def note(pieces: Iterator[Piece]) -> None:
             for p in pieces:
                 doc = open_docs[p.owner]
-                ids = doc[1]
-                rows.append((doc[0], p.start, p.length, zlib.crc32(ids[p.start:p.start + p.length].tobytes()),
-                             len(ids), split + p.sequence, p.offset))
-                doc[2] -= p.length
-                if not doc[2]:
+                ids = doc[1][p.start - doc[2]:p.start - doc[2] + p.length]
+                rows.append((doc[0], p.start, p.length, zlib.crc32(ids.tobytes()), doc[3], split + p.sequence, p.offset))
+                if p.start + p.length == doc[3]:
                     del open_docs[p.owner]
+                else:  # what waits is the end of a document: keep no more than that
+                    doc[1:3] = doc[1][p.start + p.length - doc[2]:], p.start + p.length
 
         def made() -> pa.RecordBatch:
             columns = list(zip(*rows, strict=True)) or [[]] * 7
@@ -187,10 +212,13 @@ def pack(docs: DataFrame, tokenizer_path: str, limits: Limits = Limits(), loss_f
             for piece in slices(batch):
                 texts = [t or "" for t in piece.column(1).to_pylist()]
                 silent = piece.column(2).to_pylist() if loss_from else [0] * len(texts)
-                for doc_id, ids, quiet in zip(piece.column(0).to_pylist(), encoder.encode(texts), silent, strict=True):
+                for doc_id, ids, quiet in zip(piece.column(0).to_pylist(), map(encoder.encode, texts), silent,
+                                               strict=True):
                     ids = np.append(ids, np.uint32(END_ID)).astype("<u4")
-                    open_docs[seen] = [doc_id, ids, len(ids)]
-                    note(packer.add(seen, np.maximum(0, np.arange(len(ids) + 1) - min(max(quiet or 0, 0), len(ids)))))
+                    open_docs[seen] = [doc_id, ids, 0, len(ids)]
+                    note(packer.add(seen, len(ids), max(quiet or 0, 0)))
+                    if seen in open_docs:
+                        open_docs[seen][1] = open_docs[seen][1].copy()
                     seen += 1
                 yield made()
         note(packer.finish())
