@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleet_triage.llm import language, line_quality, packing, personal_data, source_mix, warc
+from fleet_triage.llm import (
+    edit_fingerprint,
+    language,
+    line_quality,
+    nearest,
+    packing,
+    personal_data,
+    shingle_join,
+    source_mix,
+    url_rules,
+    warc,
+)
 from fleet_triage.llm.batches import written
 from fleet_triage.llm.words import word_count
 from fleet_triage.sources.storage import new_output_dir, table_path
@@ -73,3 +84,27 @@ def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's tokens cut and packed into sequences of at most 2048."""
     return packing.pack(_table(spark, tables_dir, "documents"), tokenizer_file())
+
+
+def edit_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fingerprint, compared with that of an edited version and of the next document."""
+    return edit_fingerprint.compare_with_edits(_table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best other vectors, by inner product of 256 levels, for every fiftieth vector."""
+    return nearest.top_k(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
+             ("block", "net/es/"), ("block", "net/fr/")]
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which explicit rule."""
+    return url_rules.judge(_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by at least 90 % common three-word shingles."""
+    return shingle_join.similar_groups(_table(spark, tables_dir, "documents"), n=3, percent=90)
