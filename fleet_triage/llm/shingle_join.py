@@ -30,9 +30,9 @@ from fleet_triage.llm.batches import arrow_rows, broadcast_if_small, slices, wri
 from fleet_triage.llm.components import connected
 from fleet_triage.llm.words import shingle_sets
 
-RARE = 30
+RARE = 4
 """A prefix shingle in more distinct sets than this is frequent."""
-BITMAP_WORDS = 16
+BITMAP_WORDS = 8
 MOST_SHINGLES = 1 << 40
 
 
@@ -94,6 +94,11 @@ def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values.view(np.int64)))
 
 
+def _set_key(members: bytes) -> int:
+    """A 64-bit name for a set from its ascending hashes."""
+    return int.from_bytes(hashlib.md5(members).digest()[:8], "little", signed=True)
+
+
 def describe_sets(docs: DataFrame, n: int, like: Likeness) -> DataFrame:
     """(doc_id, size, key, prefix, classes, bitmap) of every text's set; ``key`` is equal for equal sets."""
 
@@ -103,7 +108,7 @@ def describe_sets(docs: DataFrame, n: int, like: Likeness) -> DataFrame:
                 hashes, offsets = shingle_sets(piece.column(1), n)
                 sizes = np.diff(offsets)
                 raw = hashes.tobytes()
-                keys = [hashlib.md5(raw[8 * a:8 * b]).digest() if b > a else None
+                keys = [_set_key(raw[8 * a:8 * b]) if b > a else None
                         for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]
                 doc = np.repeat(np.arange(len(sizes)), sizes)
                 prefix = np.where(sizes > 0, like.prefix(sizes), 0)
@@ -112,14 +117,14 @@ def describe_sets(docs: DataFrame, n: int, like: Likeness) -> DataFrame:
                                    % (64 * BITMAP_WORDS), minlength=len(sizes) * 64 * BITMAP_WORDS) & 1
                 packed = np.packbits(bits.astype(np.uint8)).view(np.int64).reshape(len(sizes), BITMAP_WORDS)
                 yield arrow_rows(piece, ["doc_id"], {
-                    "size": sizes, "key": pa.array(keys, pa.binary()),
+                    "size": sizes, "key": pa.array(keys, pa.int64()),
                     "prefix": _lists(hashes[kept], np.concatenate([[0], np.cumsum(prefix)])),
                     "classes": _lists(*_class_keys(hashes, offsets, like)),
                     "bitmap": _lists(packed.ravel(), np.arange(len(sizes) + 1) * BITMAP_WORDS)}, {"size": pa.int64()})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        describe, f"doc_id {kind}, size long, key binary, prefix array<long>, classes array<long>, bitmap array<long>")
+        describe, f"doc_id {kind}, size long, key long, prefix array<long>, classes array<long>, bitmap array<long>")
 
 
 @F.arrow_udf(T.LongType())
@@ -149,12 +154,12 @@ def _verified(pairs: DataFrame, docs: DataFrame, holders: DataFrame, n: int, lik
                 hashes, offsets = shingle_sets(piece.column(piece.schema.get_field_index("text")), n)
                 raw = [hashes[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
                 known = piece.column(0).to_pylist()
-                same = pa.array([hashlib.md5(r).digest() == k for r, k in zip(raw, known, strict=True)])
+                same = pa.array([_set_key(r) == k for r, k in zip(raw, known, strict=True)])
                 yield pa.RecordBatch.from_arrays([piece.column(0), pa.array(raw, pa.binary())],
                                                  names=["key", "members"]).filter(same)
 
     texts = docs.select("doc_id", "text").join(broadcast_if_small(wanted), "doc_id").select("key", "text")
-    made = written(texts.mapInArrow(sets, "key binary, members binary").dropDuplicates(["key"]), "candidate_sets")
+    made = written(texts.mapInArrow(sets, "key long, members binary").dropDuplicates(["key"]), "candidate_sets")
     both = (pairs.join(made.select(F.col("key").alias("a"), F.col("members").alias("set_a")), "a")
             .join(made.select(F.col("key").alias("b"), F.col("members").alias("set_b")), "b")
             .withColumn("shared", _shared("set_a", "set_b")))
@@ -168,14 +173,17 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     Two documents are linked if their sets of ``n``-word shingles are similar by
     at least ``percent``; ``component_id`` is the smallest ``doc_id`` that links
     reach. Null texts and those without words have 0 shingles and are linked
-    with nothing. Shingles are compared by 64-bit hashes.
+    with nothing. Shingles and whole sets are told apart by 64-bit hashes.
     """
     like = Likeness(percent)
     described = written(describe_sets(docs, n, like), "shingle_sets")
     full = described.where("size > 0")
     holders = written(full.groupBy("key").agg(F.min("doc_id").alias("holder"), F.first("size").alias("size"),
                                               F.first("bitmap").alias("bitmap")), "distinct_sets")
-    members = _members(full)
+    copied = written(full.groupBy("key").agg(F.min("doc_id").alias("keeper"), F.count("*").alias("n"))
+                     .where("n > 1").select(F.col("key").alias("copied"), "keeper"), "copied_sets")
+    members = _members(full.join(broadcast_if_small(copied), F.col("key") == F.col("copied"), "left")
+                       .where("keeper IS NULL OR keeper = doc_id"))
     facts = holders.select("key", "size", *[F.col("bitmap")[i].alias(f"b{i}") for i in range(BITMAP_WORDS)])
     members = written(members.join(facts, "key"), "index_members")
 
@@ -211,13 +219,13 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
 
 def _members(full: DataFrame) -> DataFrame:
     """(at, key): distinct sets under every index key that more than one of them has."""
-    singles = written(full.select("key", F.explode("prefix").alias("at")).distinct(), "prefix_shingles")
+    singles = written(full.select("key", F.explode("prefix").alias("at")), "prefix_shingles")
     counts = written(singles.groupBy("at").agg(F.count("*").alias("n")).where("n > 1"), "shared_shingles")
     shared = singles.join(broadcast_if_small(counts), "at")
     frequent = shared.where(F.col("n") > RARE).select(F.col("key").alias("hot")).distinct()
     frequent = written(frequent, "sets_with_frequent_shingles")
     combined = written(full.join(broadcast_if_small(frequent), F.col("key") == F.col("hot"))
-                       .select("key", F.explode("classes").alias("at")).distinct(), "shingle_classes")
+                       .select("key", F.explode("classes").alias("at")), "shingle_classes")
     met = combined.groupBy("at").agg(F.count("*").alias("n")).where("n > 1").select("at")
     return shared.where(F.col("n") <= RARE).select("at", "key").union(
         combined.join(broadcast_if_small(written(met, "shared_classes")), "at").select("at", "key"))
