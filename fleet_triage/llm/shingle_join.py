@@ -205,8 +205,11 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         "root", F.coalesce("root", "key")).drop("node")
     apart = placed.alias("x").join(placed.alias("y"), (F.col("x.at") == F.col("y.at")) & (F.col("x.key") < F.col("y.key"))
                                    & (F.col("x.root") != F.col("y.root")) & near("x", "y"))
-    more = _verified(apart.select(F.col("x.key").alias("a"), F.col("y.key").alias("b")), docs, holders, n, like)
-    roots = written(connected(links.union(more)), "set_groups")
+    apart = written(apart.select(F.col("x.key").alias("a"), F.col("y.key").alias("b")), "pairs_apart")
+    if not apart.isEmpty():
+        more = _verified(apart, docs, holders, n, like)
+        joined = roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more)
+        roots = written(connected(joined), "set_groups")
     named = roots.join(holders, F.col("key") == F.col("node")).select("key", "root", "holder")
     names = named.groupBy("root").agg(F.min("holder").alias("component"))
     alone = holders.select("key", "holder")
@@ -219,13 +222,13 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
 
 def _members(full: DataFrame) -> DataFrame:
     """(at, key): distinct sets under every index key that more than one of them has."""
-    singles = written(full.select("key", F.explode("prefix").alias("at")), "prefix_shingles")
+    singles = full.select("key", F.explode("prefix").alias("at"))
     counts = written(singles.groupBy("at").agg(F.count("*").alias("n")).where("n > 1"), "shared_shingles")
     shared = singles.join(broadcast_if_small(counts), "at")
     frequent = shared.where(F.col("n") > RARE).select(F.col("key").alias("hot")).distinct()
     frequent = written(frequent, "sets_with_frequent_shingles")
-    combined = written(full.join(broadcast_if_small(frequent), F.col("key") == F.col("hot"))
-                       .select("key", F.explode("classes").alias("at")), "shingle_classes")
+    combined = full.join(broadcast_if_small(frequent), F.col("key") == F.col("hot")).select(
+        "key", F.explode("classes").alias("at"))
     met = combined.groupBy("at").agg(F.count("*").alias("n")).where("n > 1").select("at")
     return shared.where(F.col("n") <= RARE).select("at", "key").union(
         combined.join(broadcast_if_small(written(met, "shared_classes")), "at").select("at", "key"))
