@@ -146,8 +146,8 @@ ORDER BY usage DESC NULLS LAST, c.server_id, c.captured_at
 
 IDLE_SESSIONS_BY_ACCOUNT_SQL = f"""
 WITH idle AS (
-    SELECT DISTINCT server_id, captured_at, id, lower(rtrim("user", ' ')) AS account, "time"
-    FROM proc_snapshots WHERE {_IS_SLEEPING} AND "time" > 3600
+    SELECT server_id, id, lower(rtrim("user", ' ')) AS account, max("time") AS "time"
+    FROM proc_snapshots WHERE {_IS_SLEEPING} AND "time" > 3600 GROUP BY ALL
 )
 SELECT i.account, s.cluster, count(*) AS idle_sessions, count(DISTINCT i.server_id) AS servers,
        max(i."time") AS longest_idle_seconds
@@ -192,6 +192,7 @@ SELECT DISTINCT p.server_id, p.captured_at, 'KILL ' || CAST(p.id AS VARCHAR) ||
 FROM proc_snapshots p JOIN waits w ON p.server_id = w.server_id AND p.captured_at = w.captured_at
 WHERE NOT {_IS_LOCK_WAIT}
   AND NOT coalesce(lower(rtrim(p.command, ' ')) IN ('daemon', 'binlog dump', 'binlog dump gtid'), false)
+  AND NOT coalesce(lower(rtrim(p."user", ' ')) = 'system user', false)
   AND p."time" >= w.longest_wait_seconds
 {_ORDER}
 """
@@ -235,9 +236,9 @@ ORDER BY running_seconds DESC, server_id, captured_at, id
 
 IDLE_SESSIONS_BY_CLIENT_SQL = f"""
 WITH idle AS (
-    SELECT DISTINCT server_id, captured_at, id, regexp_replace(host, ':[0-9]+$', '') AS client_host,
-           lower(rtrim("user", ' ')) AS account, "time"
-    FROM proc_snapshots WHERE {_IS_SLEEPING} AND "time" > 3600
+    SELECT server_id, id, regexp_replace(host, ':[0-9]+$', '') AS client_host,
+           lower(rtrim("user", ' ')) AS account, max("time") AS "time"
+    FROM proc_snapshots WHERE {_IS_SLEEPING} AND "time" > 3600 GROUP BY ALL
 )
 SELECT client_host, count(*) AS idle_sessions, count(DISTINCT server_id) AS servers,
        count(DISTINCT account) AS accounts, max("time") AS longest_idle_seconds

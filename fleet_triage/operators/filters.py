@@ -20,6 +20,9 @@ SERVER_THREAD_COMMANDS = ["Daemon", "Binlog Dump", "Binlog Dump GTID"]
 """Commands of the server's own threads (event scheduler, replication senders),
 which hold no table or row locks and are never termination candidates."""
 
+REPLICATION_USER = "system user"
+"""The account name of replication threads, whatever their command; ending one breaks a replica."""
+
 
 def is_sleeping(df: DataFrame, exact: bool = False) -> Column:
     return matches(df["command"], IDLE_COMMAND, exact)
@@ -38,9 +41,9 @@ def is_lock_wait(df: DataFrame) -> Column:
 
 
 def is_server_thread(df: DataFrame) -> Column:
-    """True where the command is one of the server's own threads, by default matching."""
+    """True where the command or the account is that of a server's own thread, by default matching."""
     command = normalized(df["command"])
-    return command.isin(*[c.lower() for c in SERVER_THREAD_COMMANDS])
+    return command.isin(*[c.lower() for c in SERVER_THREAD_COMMANDS]) | matches(df["user"], REPLICATION_USER, False)
 
 
 def is_longer_than(df: DataFrame, seconds: int) -> Column:

@@ -47,14 +47,15 @@ def idle_sessions_by_account(df: DataFrame, servers: DataFrame, over_seconds: in
     """Per account and cluster: distinct sessions idle over ``over_seconds``, servers, longest idle.
 
     Accounts are grouped by their matched form (trailing spaces removed, lower
-    case), so ``APP `` and ``app`` are one account. cluster is NULL for servers
-    missing from the inventory. Copies of a row are removed with a shuffle on
-    the whole row key, which spreads a hot account evenly; the counts are then
-    taken per server and per cluster with map-side partial aggregation.
+    case), so ``APP `` and ``app`` are one account. A connection (server, id and
+    account) counts once, however many snapshots list it. cluster is NULL for
+    servers missing from the inventory. Sightings are combined map-side per
+    connection, which spreads a hot account evenly; the counts are then taken
+    per server and per cluster with map-side partial aggregation.
     Sorted by idle sessions (most first), then account and cluster.
     """
     idle = df.where(idle_predicate(df, None, over_seconds))
-    rows = idle.select(*KEY, idle["id"], normalized(idle["user"]).alias("account"), idle["time"]).distinct()
+    rows = idle.groupBy("server_id", "id", normalized(idle["user"]).alias("account")).agg(F.max("time").alias("time"))
     inventory = bounded_broadcast(servers.select("server_id", "cluster"))
     located = rows.join(inventory, on="server_id", how="left")
     per_server = located.groupBy("account", "cluster", "server_id").agg(
@@ -82,15 +83,15 @@ def idle_sessions_by_client(df: DataFrame, over_seconds: int | None = 3600) -> D
 
     An application host whose pool leaves connections open and idle shows up
     with many idle sessions across servers. Engine threads have an empty host
-    and appear under ``""``. Accounts count by their matched form. Copies are
-    removed with a shuffle on the whole row key; counts are then taken per
+    and appear under ``""``. Accounts count by their matched form. A connection
+    counts once, however many snapshots list it; counts are then taken per
     (client, server, account) with map-side partial aggregation, so a client
     holding a large share of the rows never lands whole in one task.
     Sorted by idle sessions (most first), then client.
     """
     idle = df.where(idle_predicate(df, None, over_seconds))
-    rows = idle.select(*KEY, idle["id"], client_host(idle["host"]).alias("client_host"),
-                       normalized(idle["user"]).alias("account"), idle["time"]).distinct()
+    rows = idle.groupBy("server_id", "id", client_host(idle["host"]).alias("client_host"),
+                        normalized(idle["user"]).alias("account")).agg(F.max("time").alias("time"))
     per_server = rows.groupBy("client_host", "server_id", "account").agg(
         F.count(F.lit(1)).alias("_sessions"), F.max("time").alias("_longest"))
     summary = per_server.groupBy("client_host").agg(

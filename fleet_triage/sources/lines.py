@@ -8,9 +8,10 @@ or null). Keys match exactly, so the capitalised keys of ``SHOW PROCESSLIST``
 (``Id``, ``User``) do not supply a field; other keys are ignored.
 
 Parsing stays in the JVM: the body is parsed once into a Variant, and each
-field's JSON type is read from it. The body is wrapped in ``[...]`` before
-parsing so that trailing text or a second object is a syntax error rather than
-being ignored, and duplicate keys fail the parse.
+field's JSON type is read from it. The parser ignores what follows a complete
+value, so the body is parsed as the first element of an array whose second is
+the body's own hash: unless that comes back, the body was not one whole value.
+Duplicate keys fail the parse.
 """
 
 from __future__ import annotations
@@ -51,7 +52,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``reason`` is NULL for valid lines. Typed fields are NULL for invalid ones.
     """
     trimmed = F.btrim(lines["body"], F.lit(JSON_WHITESPACE))
-    doc = F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit("]")))
+    seal = F.md5(trimmed)
+    doc = F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit(',"'), seal, F.lit('"]')))
     parsed = lines.select(
         *[lines[c] for c in LINE_SCHEMA.fieldNames()],
         trimmed.alias("_trimmed"),
@@ -63,7 +65,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         d.isNotNull()
         & parsed["_trimmed"].startswith("{")
         & F.schema_of_variant(F.variant_get(d, "$[0]", "variant")).startswith("OBJECT")
-        & F.variant_get(d, "$[1]", "variant").isNull()
+        & (F.try_variant_get(d, "$[1]", "string") == F.md5(parsed["_trimmed"]))
     )
     time_value = F.variant_get(d, "$[0].time", "bigint")
 

@@ -3,12 +3,10 @@
 Lines are parsed and validated as in batch ingest. Valid and rejected lines go
 to one Parquet file sink partitioned by ``outcome`` (``valid`` or
 ``quarantined``), whose commit log gives exactly-once output across stops and
-restarts. A line delivered twice is dropped by key (``line_no``) with state
-kept under a watermark on ``received_at``: copies of a line are identical, so
-they share their arrival time, and the state for a line is dropped once the
-stream has moved ``dedup_delay`` past it. The watermark is on arrival time,
-never on capture time, so lines that arrive days after their snapshot was
-taken are still accepted.
+restarts. A line delivered twice is dropped by its key (``line_no``), however
+far apart the copies land. There is no watermark, so no line is ever too late;
+the price is one number of state per line for the life of the stream, which a
+disk-backed state store (RocksDB) holds outside the executors' heap.
 """
 
 from __future__ import annotations
@@ -17,22 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleet_triage.functions.times import utc_instant
 from fleet_triage.sources.lines import INGESTED_COLUMNS, parse_lines, read_ingested, read_quarantine
 
-DEFAULT_DEDUP_DELAY = "1 hour"
 
-
-def ingest_outcomes(lines: DataFrame, dedup_delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
+def ingest_outcomes(lines: DataFrame) -> DataFrame:
     """Parsed lines of a line stream, one row per line, with an ``outcome`` column."""
     parsed = parse_lines(lines)
     outcome = F.when(parsed["valid"], F.lit("valid")).otherwise(F.lit("quarantined"))
     body = F.when(parsed["valid"], F.lit(None).cast("string")).otherwise(parsed["body"])
     rows = parsed.select(*[parsed[c] for c in INGESTED_COLUMNS], parsed["received_at"],
-                         body.alias("body"), parsed["reason"], outcome.alias("outcome"),
-                         utc_instant(parsed["received_at"]).alias("_arrival"))
-    unique = rows.withWatermark("_arrival", dedup_delay).dropDuplicatesWithinWatermark(["line_no"])
-    return unique.drop("_arrival")
+                         body.alias("body"), parsed["reason"], outcome.alias("outcome"))
+    return rows.dropDuplicates(["line_no"])
 
 
 def start_line_ingest(
@@ -41,7 +34,6 @@ def start_line_ingest(
     checkpoint_dir: str,
     processing_time: str | None = "30 seconds",
     available_now: bool = False,
-    dedup_delay: str = DEFAULT_DEDUP_DELAY,
     query_name: str | None = None,
 ) -> StreamingQuery:
     """Start writing the parsed line stream to the session/quarantine table at ``out_dir``.
@@ -49,7 +41,7 @@ def start_line_ingest(
     ``available_now`` processes what has landed and stops, for scheduled
     incremental runs; otherwise the query runs every ``processing_time``.
     """
-    writer = (ingest_outcomes(lines, dedup_delay).writeStream.format("parquet")
+    writer = (ingest_outcomes(lines).writeStream.format("parquet")
               .option("checkpointLocation", checkpoint_dir).partitionBy("outcome")
               .outputMode("append"))
     if query_name:
@@ -61,17 +53,14 @@ def start_line_ingest(
     return writer.start(out_dir)
 
 
-def run_incremental_line_ingest(
-    lines: DataFrame, out_dir: str, checkpoint_dir: str, dedup_delay: str = DEFAULT_DEDUP_DELAY
-) -> None:
+def run_incremental_line_ingest(lines: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
     """Ingest every line landed since the last run, then stop.
 
     The checkpoint records which files were consumed and the dedup state, so a
     run may stop after any increment and the next run resumes without losing
     or repeating rows.
     """
-    query = start_line_ingest(lines, out_dir, checkpoint_dir, available_now=True,
-                              dedup_delay=dedup_delay)
+    query = start_line_ingest(lines, out_dir, checkpoint_dir, available_now=True)
     query.awaitTermination()
 
 

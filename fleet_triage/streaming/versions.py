@@ -34,7 +34,7 @@ from fleet_triage.operators.joins import bounded_broadcast
 
 COMMIT_SCHEMA = T.StructType(
     [T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType()),
-     T.StructField("full", T.BooleanType())]
+     T.StructField("full", T.BooleanType()), T.StructField("query", T.StringType())]
 )
 VERSION_FIELDS = [T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())]
 
@@ -52,7 +52,8 @@ def committed(spark: SparkSession, root: str) -> DataFrame:
     try:
         return (spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true")
                 .json(commits_dir(root)))
-    except AnalysisException:
+    except AnalysisException as error:
+        _require_missing(error)
         return spark.createDataFrame([], COMMIT_SCHEMA)
 
 
@@ -60,17 +61,31 @@ def commit_dir(root: str, batch_id: int, attempt: str = "*") -> str:
     return f"{commits_dir(root)}/batch-{int(batch_id)}-{attempt}"
 
 
-def is_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
+def _require_missing(error: AnalysisException) -> None:
+    """Pass over a path that does not exist yet; any other error must not look like an empty output."""
+    if error.getCondition() != "PATH_NOT_FOUND":
+        raise error
+
+
+def is_committed(spark: SparkSession, root: str, batch_id: int, query: str | None = None) -> bool:
     """Whether ``batch_id`` has a commit; reads only that batch's commit folders.
 
+    A commit by another streaming query than ``query`` raises: a new checkpoint
+    numbers its batches from 0 again, and skipping them would lose their rows.
+
     A commit folder left empty by a crash during the commit write holds no
     record, so it does not count.
     """
     try:
         done = spark.read.schema(COMMIT_SCHEMA).json(commit_dir(root, batch_id))
-    except AnalysisException:
+    except AnalysisException as error:
+        _require_missing(error)
         return False
-    return bool(done.limit(1).count())
+    owners = {r["query"] for r in done.select("query").distinct().collect()}
+    if query and owners - {query, None}:
+        raise RuntimeError(f"{root} was written by a stream with another checkpoint; "
+                           "continue with that checkpoint or choose a new output folder")
+    return bool(owners)
 
 
 def new_attempt() -> str:
@@ -82,12 +97,13 @@ def version_dir(root: str, batch_id: int, attempt: str) -> str:
     return f"{data_dir(root)}/batch={int(batch_id)}/attempt={attempt}"
 
 
-def commit(spark: SparkSession, root: str, batch_id: int, attempt: str, full: bool = False) -> None:
+def commit(spark: SparkSession, root: str, batch_id: int, attempt: str, full: bool = False,
+           query: str | None = None) -> None:
     """Record that ``attempt`` of ``batch_id`` is complete, in a folder of its own.
 
     ``full`` marks a version that holds the whole current content.
     """
-    record = spark.createDataFrame([(int(batch_id), attempt, bool(full))], COMMIT_SCHEMA)
+    record = spark.createDataFrame([(int(batch_id), attempt, bool(full), query)], COMMIT_SCHEMA)
     record.coalesce(1).write.mode("errorifexists").json(commit_dir(root, batch_id, attempt))
 
 
@@ -129,7 +145,8 @@ def read_versions(spark: SparkSession, root: str, schema: T.StructType, format:
     full = T.StructType(list(schema.fields) + VERSION_FIELDS)
     try:
         return spark.read.schema(full).options(**options).format(format).load(data_dir(root))
-    except AnalysisException:
+    except AnalysisException as error:
+        _require_missing(error)
         return None
 
 
@@ -145,11 +162,12 @@ def versioned_batch_writer(root: str, write, write_full=None, full_every: int |
 
     def run(batch_df: DataFrame, batch_id: int) -> None:
         spark = batch_df.sparkSession
-        if is_committed(spark, root, batch_id):
+        query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if is_committed(spark, root, batch_id, query):
             return
         attempt = new_attempt()
         full = write_full is not None and bool(full_every) and batch_id % full_every == 0
         (write_full if full else write)(batch_df, version_dir(root, batch_id, attempt))
-        commit(spark, root, batch_id, attempt, full=full)
+        commit(spark, root, batch_id, attempt, full=full, query=query)
 
     return run

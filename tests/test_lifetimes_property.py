@@ -16,7 +16,7 @@ START = dt.datetime(2024, 6, 1, 22, 0)
 # per snapshot which (id, user, command) sessions it lists.
 session = st.tuples(st.integers(1, 3), st.sampled_from(["app", "etl"]), st.sampled_from(["Sleep", "Query"]))
 snapshot = st.tuples(st.integers(0, 240), st.lists(session, max_size=4))
-series = st.dictionaries(st.sampled_from(["a", "b"]), st.lists(snapshot, min_size=1, max_size=6), min_size=1)
+series = st.dictionaries(st.sampled_from(["a", "b"]), st.lists(snapshot, min_size=1, max_size=6, unique_by=lambda s: s[0]), min_size=1)
 
 
 def _rows(generated):

@@ -33,6 +33,11 @@ BODIES = [
     ('{"id": 7, "user": "app", "host": "h:1", "command": "Sleep", "time": 4294967296}', False),
     ('{"id": 7, "user": "app", "host": "h:1", "command": "Sleep", "time": 5, "state": 3}', False),
     ('[' + GOOD + ']', False),
+    (GOOD + "]", False),  # the last line of an array split into lines
+    (GOOD + "] junk", False),
+    (GOOD + "],[1", False),
+    (GOOD + ',"x"', False),
+    (GOOD + ", 1", False),
     ("", False),
     ("   ", False),
 ]

@@ -28,6 +28,8 @@ OTHERS = [
     ("a", 13, "event_scheduler", "Daemon", 90000, "Waiting on empty queue", None),
     ("a", 14, "app", "Query", 500, "System lock", "LOCK TABLES t WRITE"),  # a phase, not a wait
     ("a", 15, "app", "Sleep", 7000, None, None),
+    ("a", 16, "system user", "Connect", 86400, "Waiting for source to send event", None),  # replication
+    ("a", 17, "System User ", "Query", 86400, "executing", "UPDATE t SET x = 2"),          # replication
 ]
 NO_WAITS = [("b", 1, "app", "Sleep", 9000, "", None), ("b", 2, "app", "Query", 10, "init", "SELECT 3")]
 

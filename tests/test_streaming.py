@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from fixtures import CAPTURED, EDGE_ROWS, session_rows
@@ -87,6 +89,29 @@ def test_line_ingest_counts_a_line_once_across_increments(spark, scratch_dir):
     assert [r["line_no"] for r in streaming.quarantined_lines(spark, out).collect()] == [3]
 
 
+def test_line_ingest_takes_lines_however_late_they_land(spark, scratch_dir):
+    landing, out, ckpt = f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    body = '{"id": 7, "user": "app", "host": "h:1", "command": "Sleep", "time": 5}'
+    noon = dt.datetime(2026, 2, 2, 12)
+    for line_no, minutes in [(1, 0), (2, 360), (3, 5), (1, 0)]:  # the last one repeats the first
+        land(spark, [("s1", noon, noon + dt.timedelta(minutes=minutes), line_no, body)], LINE_SCHEMA, landing)
+        streaming.run_incremental_line_ingest(streaming.line_stream(spark, landing), out, ckpt)
+    assert sorted(r["line_no"] for r in streaming.ingested_sessions(spark, out).collect()) == [1, 2, 3]
+    assert streaming.quarantined_lines(spark, out).count() == 0
+
+
+@pytest.mark.parametrize("start,args", [
+    (streaming.start_latest_activity_stream, ()), (streaming.start_kill_script_stream, ("app", 3600)),
+    (streaming.start_connection_pressure_stream, ())], ids=["latest", "scripts", "pressure"])
+def test_a_new_checkpoint_never_skips_rows_of_an_existing_output(spark, scratch_dir, start, args):
+    landing, out = f"{scratch_dir}/in", f"{scratch_dir}/out"
+    land(spark, session_rows(EDGE_ROWS), SESSION_SCHEMA, landing)
+    run_once(start(streaming.snapshot_stream(spark, landing), out, f"{scratch_dir}/one", *args, available_now=True))
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        run_once(start(streaming.snapshot_stream(spark, landing), out, f"{scratch_dir}/two", *args,
+                       available_now=True))
+
+
 def test_replayed_batch_writes_no_second_version(spark, scratch_dir):
     root = f"{scratch_dir}/store"
     writes = []
