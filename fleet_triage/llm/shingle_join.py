@@ -33,6 +33,7 @@ from fleet_triage.llm.words import shingle_sets
 RARE = 4
 """A prefix shingle in more distinct sets than this is frequent."""
 BITMAP_WORDS = 8
+BITMAP = [f"b{i}" for i in range(BITMAP_WORDS)]
 MOST_SHINGLES = 1 << 40
 
 
@@ -100,7 +101,7 @@ def _set_key(members: bytes) -> int:
 
 
 def describe_sets(docs: DataFrame, n: int, like: Likeness) -> DataFrame:
-    """(doc_id, size, key, prefix, classes, bitmap) of every text's set; ``key`` is equal for equal sets."""
+    """(doc_id, size, key, prefix, classes, b0, b1, ...) of every text's set; ``key`` is equal for equal sets."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,11 +121,13 @@ def describe_sets(docs: DataFrame, n: int, like: Likeness) -> DataFrame:
                     "size": sizes, "key": pa.array(keys, pa.int64()),
                     "prefix": _lists(hashes[kept], np.concatenate([[0], np.cumsum(prefix)])),
                     "classes": _lists(*_class_keys(hashes, offsets, like)),
-                    "bitmap": _lists(packed.ravel(), np.arange(len(sizes) + 1) * BITMAP_WORDS)}, {"size": pa.int64()})
+                    **{name: packed[:, i] for i, name in enumerate(BITMAP)}},
+                    {"size": pa.int64()} | dict.fromkeys(BITMAP, pa.int64()))
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        describe, f"doc_id {kind}, size long, key long, prefix array<long>, classes array<long>, bitmap array<long>")
+        describe, f"doc_id {kind}, size long, key long, prefix array<long>, classes array<long>, "
+        + ", ".join(f"{name} long" for name in BITMAP))
 
 
 @F.arrow_udf(T.LongType())
@@ -159,7 +162,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, holders: DataFrame, n: int, lik
                                                  names=["key", "members"]).filter(same)
 
     texts = docs.select("doc_id", "text").join(broadcast_if_small(wanted), "doc_id").select("key", "text")
-    made = written(texts.mapInArrow(sets, "key long, members binary").dropDuplicates(["key"]), "candidate_sets")
+    made = texts.mapInArrow(sets, "key long, members binary").dropDuplicates(["key"])
     both = (pairs.join(made.select(F.col("key").alias("a"), F.col("members").alias("set_a")), "a")
             .join(made.select(F.col("key").alias("b"), F.col("members").alias("set_b")), "b")
             .withColumn("shared", _shared("set_a", "set_b")))
@@ -178,23 +181,22 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     like = Likeness(percent)
     described = written(describe_sets(docs, n, like), "shingle_sets")
     full = described.where("size > 0")
-    holders = written(full.groupBy("key").agg(F.min("doc_id").alias("holder"), F.first("size").alias("size"),
-                                              F.first("bitmap").alias("bitmap")), "distinct_sets")
-    copied = written(full.groupBy("key").agg(F.min("doc_id").alias("keeper"), F.count("*").alias("n"))
-                     .where("n > 1").select(F.col("key").alias("copied"), "keeper"), "copied_sets")
+    holders = written(full.groupBy("key").agg(
+        F.min("doc_id").alias("holder"), F.count("*").alias("n"), *[F.first(c).alias(c) for c in ["size", *BITMAP]]),
+        "distinct_sets")
+    copied = holders.where("n > 1").select(F.col("key").alias("copied"), F.col("holder").alias("keeper"))
     members = _members(full.join(broadcast_if_small(copied), F.col("key") == F.col("copied"), "left")
                        .where("keeper IS NULL OR keeper = doc_id"))
-    facts = holders.select("key", "size", *[F.col("bitmap")[i].alias(f"b{i}") for i in range(BITMAP_WORDS)])
-    members = written(members.join(facts, "key"), "index_members")
+    columns = ["key", "size", *BITMAP]
+    members = written(members.join(holders.select(*columns), "key"), "index_members")
 
     def differing(a: str, b: str) -> Column:
-        return reduce(lambda x, y: x + y, [F.bit_count(F.col(f"{a}.b{i}").bitwiseXOR(F.col(f"{b}.b{i}")))
-                                           for i in range(BITMAP_WORDS)])
+        return reduce(lambda x, y: x + y, [F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}")))
+                                           for c in BITMAP])
 
     def near(a: str, b: str) -> Column:
         return like.can_link(F.col(f"{a}.size"), F.col(f"{b}.size"), differing(a, b))
 
-    columns = ["key", "size", *[f"b{i}" for i in range(BITMAP_WORDS)]]
     first = members.groupBy("at").agg(F.min(F.struct(*columns)).alias("one"))
     first = first.select("at", "one.*").alias("x")
     star = members.alias("y").join(first, F.col("x.at") == F.col("y.at")).where(
