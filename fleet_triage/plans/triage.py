@@ -5,11 +5,11 @@ rank, narrow to one account's long-idle sessions, write the commands, see what
 is left) across a whole fleet's stored snapshots, in one pass:
 
 1. validate the never-null columns, remove copies (combined map-side) and
-   rank longest first with a range shuffle; the ranked table is checkpointed
-   into the shared checkpoint folder, which cuts its lineage and keeps its
-   ordering;
-2. write the activity report, the idle report and the kill scripts from it;
-3. return the sessions left once the targeted rows are removed.
+   write the distinct sessions once, as Parquet under the shared checkpoint
+   folder, so each later step reads only the columns it needs;
+2. write the activity report and the idle report, longest first, and the kill
+   scripts from it;
+3. write the sessions left once the targeted rows are removed.
 
 A session is targeted exactly when it passes the idle-report condition, and
 copies of a row are identical, so the remaining sessions are the rows that fail
@@ -24,13 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleet_triage.operators.filters import idle_predicate
-from fleet_triage.operators.ordering import longest_first_order, ranked_distinct
 from fleet_triage.operators.projections import activity_columns, idle_columns
+from fleet_triage.operators.snapshots import distinct_sessions
 from fleet_triage.plans.reports import report_order
 from fleet_triage.schema import SESSION_COLUMNS
 from fleet_triage.sources.processlist import never_null_guard, read_processlist
 from fleet_triage.sources.scripts import write_kill_scripts
-from fleet_triage.sources.storage import ensure_checkpoint_dir
+from fleet_triage.sources.storage import new_output_dir
 
 
 @dataclass(frozen=True)
@@ -53,15 +53,17 @@ def triage(
     df: DataFrame, out_dir: str, user: str, over_seconds: int | None = 3600, exact: bool = False
 ) -> TriageOutputs:
     """Run the triage over session rows ``df`` and write its outputs under ``out_dir``."""
-    ensure_checkpoint_dir(df.sparkSession)
-    ranked = ranked_distinct(never_null_guard(df), longest_first_order("time")).checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_output_dir(spark, "triage_sessions")
+    distinct_sessions(never_null_guard(df)).write.parquet(path)
+    sessions = read_processlist(spark, path, check=False)
     out = outputs_under(out_dir)
-    activity_columns(ranked).write.mode("errorifexists").parquet(out.activity_report)
-    targeted = idle_predicate(ranked, user, over_seconds, exact)
-    idle = idle_columns(ranked.where(targeted)).orderBy(*report_order())
-    idle.write.mode("errorifexists").parquet(out.idle_report)
+    activity_columns(sessions).orderBy(*report_order()).write.mode("errorifexists").parquet(out.activity_report)
+    targeted = idle_predicate(sessions, user, over_seconds, exact)
+    idle = idle_columns(sessions.where(targeted))
+    idle.orderBy(*report_order()).write.mode("errorifexists").parquet(out.idle_report)
     write_kill_scripts(idle, out.kill_scripts)
-    remaining = ranked.where(~F.coalesce(targeted, F.lit(False)))
+    remaining = sessions.where(~F.coalesce(targeted, F.lit(False)))
     remaining.select(*SESSION_COLUMNS).write.mode("errorifexists").parquet(out.remaining_sessions)
     return out
 
