@@ -156,6 +156,14 @@ def test_fingerprints_follow_edits(spark, odd):
     assert edit_fingerprint.compare_with_edits(odd.limit(0)).count() == 0
 
 
+def test_fingerprints_cover_the_beginning():
+    rng = random.Random(9)
+    rest = " ".join(words(rng, 600))
+    a, b = (edit_fingerprint.samples([" ".join(words(rng, 20))[:60] + rest]) for _ in range(2))
+    assert edit_fingerprint.fingerprints(a) != edit_fingerprint.fingerprints(b)
+    assert 0.8 < edit_fingerprint.likeness(a, b)[0] < 1
+
+
 def test_mix_reaches_targets(spark, odd):
     rng = random.Random(2)
     rows = [(i, " ".join(["w"] * rng.randrange(300)), "en", rng.choice(["a", "a", "a", "b", "c", None]))
