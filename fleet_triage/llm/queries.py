@@ -87,8 +87,9 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def edit_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's fingerprint, compared with that of an edited version and of the next document."""
-    return edit_fingerprint.compare_with_edits(_table(spark, tables_dir, "documents"))
+    """Every document's fingerprint, compared with an edited version's and the next document's, and its near copies."""
+    compared = edit_fingerprint.compare_with_edits(_table(spark, tables_dir, "documents"))
+    return edit_fingerprint.near_copies(written(compared, "fingerprints"))
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

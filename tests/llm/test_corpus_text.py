@@ -164,6 +164,30 @@ def test_fingerprints_cover_the_beginning():
     assert 0.8 < edit_fingerprint.likeness(a, b)[0] < 1
 
 
+def test_near_copies_equal_brute_force(spark):
+    rng = random.Random(10)
+    opening = " ".join(words(rng, 12))
+    texts = ["", "", None, "a", "ab", "abc", "abd"]
+    for size in [1, 2, 3, 5, 9, 18, 19, 37, 73, 74, 150, 300] * 3:
+        base = words(rng, size)
+        for _ in range(6):
+            copy = " ".join(base)
+            for _ in range(rng.choice([0, 1, 1, 2, 4])):
+                at = rng.randrange(len(copy))
+                copy = copy[:at] + rng.choice(["", "x", "new "]) + copy[at + 1:]
+            texts.append(rng.choice(["", "", opening]) + copy + rng.choice(["", "", " and", " one more end"]))
+    rng.shuffle(texts)
+    found = edit_fingerprint.samples([t or "" for t in texts])
+    group = np.arange(len(texts))
+    for i in range(len(texts)):
+        for j in np.flatnonzero(edit_fingerprint.likeness(found, found[i:i + 1]) >= edit_fingerprint.LEAST_LIKENESS):
+            group[np.isin(group, [group[i], group[j]])] = min(group[i], group[j])
+    prints = spark.createDataFrame(list(enumerate(edit_fingerprint.fingerprints(found))), "doc_id long, fingerprint string")
+    near = {r["doc_id"]: r["near_group"] for r in edit_fingerprint.near_copies(prints).collect()}
+    assert near == dict(enumerate(group.tolist()))
+    assert edit_fingerprint.near_copies(prints.limit(0)).count() == 0
+
+
 def test_mix_reaches_targets(spark, odd):
     rng = random.Random(2)
     rows = [(i, " ".join(["w"] * rng.randrange(300)), "en", rng.choice(["a", "a", "a", "b", "c", None]))
