@@ -103,7 +103,7 @@ URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.exa
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which explicit rule."""
-    return url_rules.judge(_table(spark, tables_dir, "pages"), URL_RULES)
+    return url_rules.judge(_table(spark, tables_dir, "pages"), URL_RULES, _table(spark, tables_dir, "labels"))
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

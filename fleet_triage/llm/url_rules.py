@@ -1,8 +1,8 @@
-"""Allow or block URLs by explicit rules, and by rules mined from the URLs that those judge.
+"""Allow or block URLs by explicit rules, and by rules mined from pages whose documents are labelled.
 
 Where no explicit rule fits, association rules decide: frequent combinations of
-URL tokens (domains, path parts, query keys) that nearly always come with a
-blocked URL; URLs without a rule count as allowed while learning. Spark's FP-growth mines them; they are then looked up through an
+URL tokens (domains, path parts, query keys) that nearly always come with a bad
+document. Spark's FP-growth mines them; they are then looked up through an
 inverted index from token to rules.
 """
 
@@ -97,17 +97,28 @@ def matches(tokens: Column, rules: Sequence[frozenset[str]]) -> Column:
     return look_up(tokens)
 
 
-def judge(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def document_number(path: Column) -> Column:
+    """The ``doc_id`` that a path's last part starts with, as in ``/en/4033.html``, or null."""
+    return F.regexp_extract(path, r"/([0-9]+)(?:\.[^/]*)?/?$", 1).try_cast("long")
+
+
+def judge(pages: DataFrame, rules: Sequence[Rule], labels: DataFrame | None = None) -> DataFrame:
     """(page_id, host, path, rule, verdict) for every row of (page_id, url).
 
     Mined rules decide where no explicit one fits; without any, the verdict is
-    ``allow``.
+    ``allow``. They learn from the pages whose document is in ``labels``
+    (doc_id, quality), where quality 0 means bad; other pages teach nothing.
     """
     host, path = host_and_path(F.col("url"))
     split = pages.select("page_id", "url", host.alias("host"), path.alias("path"))
     told = split.select("page_id", "host", "path", explicit_rule(F.col("host"), F.col("path"), rules).alias("told"),
                         url_tokens(F.coalesce("url", F.lit("")), F.col("host"), F.col("path")).alias("tokens"))
-    mined = mine(told.select("page_id", "tokens", F.coalesce("told.verdict", F.lit("allow")).alias("verdict")))
+    mined: list[frozenset[str]] = []
+    if labels is not None:
+        known = labels.where("quality IS NOT NULL").select(
+            F.col("doc_id").alias("document"), F.when(F.col("quality") == 0, "block").otherwise("allow").alias("verdict"))
+        mined = mine(told.withColumn("document", document_number(F.col("path"))).join(known, "document").select(
+            "page_id", "tokens", "verdict"))
     by_method = F.when(matches(F.col("tokens"), mined), "block").otherwise("allow")
     return told.select("page_id", "host", "path", "told.rule",
                        F.coalesce(F.col("told.verdict"), by_method).alias("verdict"))

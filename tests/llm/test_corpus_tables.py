@@ -56,6 +56,14 @@ def test_url_rules(spark):
     assert url_rules.judge(pages.limit(0), rules).count() == 0
 
 
+def test_url_rules_learn_from_labelled_documents(spark):
+    urls = [f"http://{'bad' if i % 2 else 'good'}.example.org/en/{i}.html" for i in range(400)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(100)], "doc_id long, quality int")
+    found = url_rules.judge(pages, [("allow", "com/")], labels).collect()
+    assert {r["page_id"] for r in found if r["verdict"] == "block"} == set(range(1, 400, 2))
+
+
 def test_mined_rules_match_whole_combinations(spark):
     rows = [(i, ["a", "b"] if i % 2 else ["a", f"c{i % 3}"], "block" if i % 2 else "allow") for i in range(400)]
     rules = url_rules.mine(spark.createDataFrame(rows, "page_id long, tokens array<string>, verdict string"))
