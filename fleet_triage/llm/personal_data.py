@@ -36,6 +36,7 @@ NOT_DIGIT = re.compile(r"[^0-9]+")
 ANCHOR = re.compile(r"[0-9@]+|[(\[{](?:at|dot)[)\]}]", re.IGNORECASE)
 CONTEXT = 40
 WORD = re.compile(r"\S+")
+SPACE = re.compile(r"\s")
 SHAPES, WORDS, MOST_DIGITS = 2048, 1024, 20
 SIZES = [SHAPES] * 3 + [WORDS] * 3 + [MOST_DIGITS + 1] * 3
 
@@ -122,14 +123,21 @@ def train(sentences: Sequence[str] = SENTENCES) -> LinearChainCRF:
 
 
 def _windows(text: str) -> Iterator[list[re.Match]]:
-    """Words within ``CONTEXT`` characters of a digit, at-sign or bracketed "at"; near windows are joined."""
+    """Whole words within ``CONTEXT`` characters of a digit, at-sign or bracketed "at"; near windows are joined."""
     start = end = -1
     for m in ANCHOR.finditer(text):
+        if m.end() + CONTEXT <= end:
+            continue
         if m.start() - CONTEXT > end:
             if end >= 0:
                 yield list(WORD.finditer(text, start, end))
-            start = max(0, m.start() - CONTEXT)
+            low, start = end + 1, max(0, m.start() - CONTEXT)
+            while start > low and not text[start].isspace() and not text[start - 1].isspace():
+                start -= 1
         end = min(len(text), m.end() + CONTEXT)
+        if end < len(text) and not text[end - 1].isspace():
+            space = SPACE.search(text, end)
+            end = space.start() if space else len(text)
     if end >= 0:
         yield list(WORD.finditer(text, start, end))
 

@@ -103,6 +103,14 @@ def test_tagger_adds_other_spellings_and_leaves_plain_numbers(odd):
     assert {r["text"] for r in masked.collect()} == {"to [email] or [ip]"} and masked.columns == odd.columns
 
 
+def test_tagger_reads_whole_words_around_an_anchor():
+    # The address is made up for the test.
+    address = "a.very.long.name.that.goes.on.and.on.for.more.than.forty.characters(at)example.com"
+    for text in (f"write to {address} now", address, f"{address} {'and so on ' * 9}{address}"):
+        read = [w[0] for window in personal_data._windows(text) for w in window]
+        assert "".join(read).count("a.very.long.name") == text.count("a.very.long.name")
+
+
 def test_chain_probabilities_and_best_path_equal_enumeration():
     rng = np.random.default_rng(1)
     model = LinearChainCRF([3, 2], 3)
