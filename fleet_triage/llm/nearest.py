@@ -108,8 +108,9 @@ def top_k(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
     """The ``k`` highest-scoring other vectors of every query: (query_id, rank, vec_id, score).
 
     ``vectors`` has (vec_id, embedding); ``is_query`` is a condition on it.
-    Ties go to the smaller ``vec_id``. Rows without an id take no part; queries
-    that repeat an id are asked once, repeated candidates each count.
+    Ties go to the smaller ``vec_id``. Rows without an id take no part. Of usable
+    query vectors that repeat an id the smallest is asked; repeated candidates
+    each count.
 
     Blocks of queries meet blocks of candidates, never single rows: the queries
     are copied to each group of candidate blocks, and at most ``k`` results per
@@ -124,7 +125,8 @@ def top_k(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
     groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
     blocks = written(_blocks(usable, pivots), "vector_blocks").withColumn(
         "part", F.pmod(F.xxhash64("ids"), F.lit(groups)))
-    asked = usable.where(is_query).dropDuplicates(["vec_id"])
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    asked = usable.where(is_query).where(finite).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     n = asked.count()
     asked = written(_blocks(asked.repartition(max(1, n // BLOCK_ROWS)), pivots), "query_blocks").select(
         F.col("width").alias("q_width"), F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"),

@@ -26,6 +26,14 @@ def test_top_k_equals_brute_force(spark):
     assert nearest.top_k(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_repeated_query_ids_are_asked_by_a_usable_vector(spark):
+    rows = [(1, None), (1, [float("nan"), 1.0]), (1, [2.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [0.0, 1.0])]
+    for order in (rows, rows[::-1]):
+        table = spark.createDataFrame(order, "vec_id long, embedding array<double>").coalesce(1)
+        found = nearest.top_k(table, F.col("vec_id") == 1, k=1).collect()
+        assert [tuple(r) for r in found] == [(1, 1, 2, 65536)]
+
+
 def test_archives_round_trip(spark, scratch_dir):
     pages = spark.createDataFrame(
         [(1, "http://a.example/", "same"), (2, "http://b.example/\r\nX: 1", "same"), (3, None, None), (4, "u", ""),
