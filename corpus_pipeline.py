@@ -29,16 +29,18 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of every group linked by 80 % common five-word shingles, that with the smallest id.
 
-    Rows that repeat an id count as one document. Documents without an id are
-    compared with nothing and stay.
+    Rows are told apart by id and text, so different texts under one id are
+    different documents. Those without an id come after all others.
     """
-    groups = written(shingle_join.similar_groups(docs.where("doc_id IS NOT NULL")), "similar_groups")
-    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    left = docs.join(broadcast_if_small(written(others, "similar_to_kept")), "doc_id", "left_anti")
-    repeated = broadcast_if_small(written(repeated, "repeated_ids"))
-    return left.join(repeated, "doc_id", "left_anti").unionByName(
-        left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(*docs.columns)
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
+    groups = written(shingle_join.similar_groups(docs.select(row.alias("doc_id"), "text")), "similar_groups")
+    others = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("other")).distinct()
+    repeated = groups.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("again"))
+    others = broadcast_if_small(written(others, "similar_to_kept"))
+    left = docs.join(others, row == others["other"], "left_anti")
+    repeated = broadcast_if_small(written(repeated, "repeated_rows"))
+    return left.join(repeated, row == repeated["again"], "left_anti").unionByName(
+        left.join(repeated, row == repeated["again"], "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

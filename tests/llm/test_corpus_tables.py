@@ -81,6 +81,14 @@ def test_mined_rules_match_whole_combinations(spark):
     assert [r[0] for r in tokens.select(url_rules.matches(F.col("tokens"), both)).collect()] == [True, False, False]
 
 
+def test_similar_documents_are_told_apart_by_id_and_text(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
+    rows = [(1, a), (2, a), (2, b), (2, b), (3, b + " end"), (None, c), (None, c), (None, a), (4, None), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (2, b), (None, c), (4, None), (5, None)], key=str)
+
+
 def test_pipeline_keeps_good_documents_once(spark, data_dir):
     tables = f"{data_dir}/odd"
     docs = spark.read.parquet(f"{tables}/documents.parquet")
