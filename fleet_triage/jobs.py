@@ -13,6 +13,9 @@ keyword parameters with defaults below.
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -206,6 +209,45 @@ def idle_connection_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plans.idle_connection_runs(_snapshots(spark, tables_dir))
 
 
+def connection_leak_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per server and account, how fast its number of idle connections grows, fastest first."""
+    return plans.connection_leak_trends(_snapshots(spark, tables_dir))
+
+
+# Statements.
+
+def statement_digest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Captured statements by shape, those that most sessions run at a time first."""
+    return plans.statement_digest_report(_snapshots(spark, tables_dir))
+
+
+def lock_contention_by_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each table that lock-waiting statements name, its waits, and what mostly runs on it meanwhile."""
+    return plans.lock_contention_by_table(_snapshots(spark, tables_dir))
+
+
+def overload_incidents(spark: SparkSession, tables_dir: str, factor: float = plans.OVERLOAD_FACTOR) -> DataFrame:
+    """Periods in which a server ran over ``factor`` times its usual number of statements at once."""
+    return plans.overload_incidents(_snapshots(spark, tables_dir), factor)
+
+
+def masked_session_archive(
+    spark: SparkSession, tables_dir: str, secret: bytes | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Writes a copy of the sessions without literals, account names and client addresses; returns it.
+
+    Runs with the same ``secret`` give the same pseudonyms. Without one it is
+    read from the environment variable ``FLEET_TRIAGE_SECRET``; where that is
+    unset too, the run draws a secret of its own and forgets it, so its
+    pseudonyms match no other run's. The secret is never written.
+    """
+    given = secret or os.environ.get("FLEET_TRIAGE_SECRET", "").encode() or secrets.token_bytes(32)
+    out = out_dir or new_output_dir(spark, "masked_sessions")
+    masked = plans.masked_sessions(_snapshots(spark, tables_dir), given)
+    masked.write.mode("errorifexists").parquet(out)
+    return spark.read.schema(masked.schema).parquet(out)
+
+
 # Lock triage.
 
 def lock_wait_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,9 +28,19 @@ from fleet_triage.plans.requests import (
     kill_requests_by_operator,
     matched_kill_targets,
 )
+from fleet_triage.plans.masking import masked_sessions
+from fleet_triage.plans.statements import (
+    OVERLOAD_FACTOR,
+    lock_contention_by_table,
+    overload_incidents,
+    statement_digest_report,
+)
+from fleet_triage.plans.trends import connection_leak_trends
 from fleet_triage.plans.triage import remaining_sessions, triage
 
 __all__ = [
+    "OVERLOAD_FACTOR", "connection_leak_trends", "lock_contention_by_table", "masked_sessions", "overload_incidents",
+    "statement_digest_report",
     "activity_report", "activity_report_for_cluster", "apply_kill_requests", "collector_run_health", "connection_pressure",
     "idle_connection_runs", "idle_report", "idle_sessions_by_account", "idle_sessions_by_client",
     "idle_report_per_account", "kill_request_followup", "kill_request_outcome", "kill_requests_by_operator", "latest_activity_report",

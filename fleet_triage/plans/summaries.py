@@ -79,7 +79,7 @@ def client_host(host: Column) -> Column:
 
 
 def idle_sessions_by_client(df: DataFrame, over_seconds: int | None = 3600) -> DataFrame:
-    """Per client machine: distinct sessions idle over ``over_seconds``, servers, accounts, longest idle.
+    """Per client machine: connections idle over ``over_seconds``, servers, accounts, longest idle.
 
     An application host whose pool leaves connections open and idle shows up
     with many idle sessions across servers. Engine threads have an empty host

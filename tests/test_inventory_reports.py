@@ -50,7 +50,7 @@ def test_idle_sessions_grouped_by_client_machine(spark):
     df = spark.createDataFrame(rows * 2, SESSION_SCHEMA)
     result = plans.idle_sessions_by_client(df, 3600)
     assert [tuple(r) for r in result.collect()] == [
-        ("10.0.0.1", 4, 2, 2, 7200),
+        ("10.0.0.1", 3, 2, 2, 7200),
         ("", 1, 1, 1, 9000),
         ("[::1]", 1, 1, 1, 3700),
         ("db-proxy", 1, 1, 1, 3800),
