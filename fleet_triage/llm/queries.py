@@ -16,6 +16,7 @@ from fleet_triage.llm import (
     personal_data,
     shingle_join,
     source_mix,
+    token_files,
     url_rules,
     warc,
 )
@@ -86,6 +87,14 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack(_table(spark, tables_dir, "documents"), tokenizer_file())
 
 
+def token_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place, length and checksum in the token files, after they are written and read back."""
+    folder = new_output_dir(spark, "token_archive")
+    token_files.write_tokens(_table(spark, tables_dir, "documents"), folder, tokenizer_file("byte_bpe_50k.json"), end_id=2)
+    return token_files.read_tokens(spark, folder).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def edit_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's fingerprint, compared with an edited version's and the next document's, and its near copies."""
     compared = edit_fingerprint.compare_with_edits(_table(spark, tables_dir, "documents"))
