@@ -6,10 +6,11 @@ of their prefixes. Where that shingle is rare, it alone is the index key. A
 document with a frequent one (a passage or a large group of near copies) is
 extended to its whole set, cut into classes of shingles: one more class than
 two similar sets can differ in shingles, so at least one class is the same in
-both, and that combination of shingles is the key. Pairs that meet under a key
-are first tested by bitmaps that bound their difference from below: a small one
-kept with every key, then one that grows with the set and so never fills up.
-The few that are left are verified on their whole sets.
+both, and that combination of shingles is the key. Long texts share single
+shingles by chance with very many others, so large sets are indexed by their
+classes alone. Pairs that meet under a key
+are first tested by a bitmap that bounds their difference from below, then
+verified on their whole sets.
 
 Only links that connect something are needed. Each key's members are first
 compared with one of them; then only pairs that are still apart are compared.
@@ -35,8 +36,14 @@ RARE = 4
 """A prefix shingle in more distinct sets than this is frequent."""
 BITMAP_WORDS = 8
 BITMAP = [f"b{i}" for i in range(BITMAP_WORDS)]
-SMALL_SET = 32 * BITMAP_WORDS
-"""Up to this many shingles the small bitmap tells unlike sets apart."""
+FULL_BITMAP = 64 * BITMAP_WORDS * 0.3
+"""Unlike sets of any size differ in nearly half of the bitmap; beyond this many bits it decides little."""
+MANY_CLASSES = 64
+"""Of so many classes the empty ones, which unlike sets have in common, are not indexed.
+
+Similar sets then lack a common class only if their differences hit every
+other one, which is less likely than two equal 64-bit hashes.
+"""
 MOST_SHINGLES = 1 << 40
 
 
@@ -47,6 +54,8 @@ class Likeness:
         self.percent = percent
         ratio = 100 / percent * 1.000001
         self.levels = ratio ** np.arange(int(np.log(MOST_SHINGLES) / np.log(ratio)) + 3)
+        self.large = int(FULL_BITMAP * (100 + percent) / (2 * (100 - percent))) if percent < 100 else MOST_SHINGLES
+        """Sets from this size on may differ in so many shingles that the bitmap rules few out."""
 
     def prefix(self, sizes: np.ndarray) -> np.ndarray:
         """How many shingles of a set to index so that similar sets share one."""
@@ -81,14 +90,17 @@ def _class_keys(hashes: np.ndarray, offsets: np.ndarray, like: Likeness) -> tupl
         own, part = doc[used], hashes[used]
         at = first[own] + ((part >> np.uint64(17)) % count[own].astype(np.uint64)).astype(np.int64)
         sums = np.zeros(int(count.sum()), dtype=np.uint64)
+        filled = np.zeros(len(sums), dtype=bool)
+        filled[at] = True
         mixed = part * np.uint64(0x9E3779B97F4A7C15)
         np.add.at(sums, at, mixed ^ (mixed >> np.uint64(32)))
         owner = np.repeat(np.arange(len(sizes)), count)
         place = np.arange(len(sums)) - first[owner]
         salt = (place * 1_000_003 + level[owner] * 7_919 + 1).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
         sums = (sums ^ salt) * np.uint64(0xBF58476D1CE4E5B9)
-        keys.append(sums ^ (sums >> np.uint64(31)))
-        owners.append(owner)
+        used = filled | (count[owner] < MANY_CLASSES)
+        keys.append((sums ^ (sums >> np.uint64(31)))[used])
+        owners.append(owner[used])
     owner = np.concatenate(owners)
     order = np.argsort(owner, kind="stable")
     return np.concatenate(keys)[order], np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(sizes)))])
@@ -103,50 +115,8 @@ def _set_key(members: bytes) -> int:
     return int.from_bytes(hashlib.md5(members).digest()[:8], "little", signed=True)
 
 
-def _grown_bitmaps(hashes: np.ndarray, offsets: np.ndarray) -> list[bytes | None]:
-    """For every set of over ``SMALL_SET`` shingles, which places of a bitmap hold an odd number of them.
-
-    A bitmap has at least as many places as its set has shingles: the next power of two.
-    """
-    sizes = np.diff(offsets)
-    width = np.where(sizes > SMALL_SET, 1 << np.ceil(np.log2(np.maximum(sizes, 8))).astype(np.int64), 0)
-    first = np.cumsum(width) - width
-    doc = np.repeat(np.arange(len(sizes)), sizes)
-    kept = width[doc] > 0
-    at = first[doc[kept]] + ((hashes[kept] >> np.uint64(9)) & (width[doc[kept]] - 1).astype(np.uint64)).astype(np.int64)
-    bits = np.packbits((np.bincount(at, minlength=int(width.sum())) & 1).astype(np.uint8)).tobytes()
-    return [bits[a // 8:(a + n) // 8] if n else None for a, n in zip(first.tolist(), width.tolist(), strict=True)]
-
-
-@F.arrow_udf(T.LongType())
-def _least_difference(a: pa.Array, b: pa.Array) -> pa.Array:
-    """In how many shingles two sets differ at least, from their grown bitmaps; 0 if either has none."""
-    out = []
-    for x, y in zip(a.to_pylist(), b.to_pylist(), strict=True):
-        if x is None or y is None:
-            out.append(0)
-            continue
-        x, y = sorted((np.frombuffer(v, np.uint8) for v in (x, y)), key=len)
-        # A place's low bits are its place in a smaller bitmap.
-        y = np.bitwise_xor.reduce(y.reshape(-1, len(x)), axis=0)
-        out.append(int(np.bitwise_count(x ^ y).sum()))
-    return pa.array(out, pa.int64())
-
-
-def _close(pairs: DataFrame, described: DataFrame, like: Likeness) -> DataFrame:
-    """Those of ``pairs`` (a, b: set keys) that their grown bitmaps do not rule out."""
-    pairs = written(pairs.distinct(), "met_pairs")
-    wanted = written(pairs.select(F.explode(F.array("a", "b")).alias("wanted")).distinct(), "met_sets")
-    known = described.select("key", "size", "grown").join(
-        broadcast_if_small(wanted), F.col("key") == F.col("wanted"), "left_semi").dropDuplicates(["key"])
-    known = written(known, "met_bitmaps")
-    both = pairs.join(known.select(F.col("key").alias("a"), F.col("size").alias("n_a"), F.col("grown").alias("grown_a")), "a").join(
-        known.select(F.col("key").alias("b"), F.col("size").alias("n_b"), F.col("grown").alias("grown_b")), "b")
-    return both.where(like.can_link(F.col("n_a"), F.col("n_b"), _least_difference("grown_a", "grown_b"))).select("a", "b")
-
-
 def describe_sets(docs: DataFrame, n: int, like: Likeness) -> DataFrame:
-    """(doc_id, size, key, prefix, classes, grown, b0, b1, ...) of every text's set; ``key`` is equal for equal sets."""
+    """(doc_id, size, key, prefix, classes, b0, b1, ...) of every text's set; ``key`` is equal for equal sets."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,13 +136,12 @@ def describe_sets(docs: DataFrame, n: int, like: Likeness) -> DataFrame:
                     "size": sizes, "key": pa.array(keys, pa.int64()),
                     "prefix": _lists(hashes[kept], np.concatenate([[0], np.cumsum(prefix)])),
                     "classes": _lists(*_class_keys(hashes, offsets, like)),
-                    "grown": pa.array(_grown_bitmaps(hashes, offsets), pa.binary()),
                     **{name: packed[:, i] for i, name in enumerate(BITMAP)}},
                     {"size": pa.int64()} | dict.fromkeys(BITMAP, pa.int64()))
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        describe, f"doc_id {kind}, size long, key long, prefix array<long>, classes array<long>, grown binary, "
+        describe, f"doc_id {kind}, size long, key long, prefix array<long>, classes array<long>, "
         + ", ".join(f"{name} long" for name in BITMAP))
 
 
@@ -193,7 +162,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, holders: DataFrame, n: int, lik
     Sets are made again from one holding document's text each, so only the
     documents that have a candidate are ever joined.
     """
-    pairs = written(pairs, "candidate_pairs")
+    pairs = written(pairs.distinct(), "candidate_pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().join(holders, "key")
     wanted = written(wanted.select("key", F.col("holder").alias("doc_id")), "candidate_documents")
 
@@ -232,7 +201,7 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         "distinct_sets")
     copied = holders.where("n > 1").select(F.col("key").alias("copied"), F.col("holder").alias("keeper"))
     members = _members(full.join(broadcast_if_small(copied), F.col("key") == F.col("copied"), "left")
-                       .where("keeper IS NULL OR keeper = doc_id"))
+                       .where("keeper IS NULL OR keeper = doc_id"), like)
     columns = ["key", "size", *BITMAP]
     members = written(members.join(holders.select(*columns), "key"), "index_members")
 
@@ -247,7 +216,7 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     first = first.select("at", "one.*").alias("x")
     star = members.alias("y").join(first, F.col("x.at") == F.col("y.at")).where(
         (F.col("x.key") != F.col("y.key")) & near("x", "y")).select(F.col("x.key").alias("a"), F.col("y.key").alias("b"))
-    links = _verified(_close(star, described, like), docs, holders, n, like)
+    links = _verified(star, docs, holders, n, like)
     roots = written(connected(links), "first_groups")
     placed = members.join(roots, F.col("key") == F.col("node"), "left").withColumn(
         "root", F.coalesce("root", "key")).drop("node")
@@ -255,7 +224,7 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
                                    & (F.col("x.root") != F.col("y.root")) & near("x", "y"))
     apart = written(apart.select(F.col("x.key").alias("a"), F.col("y.key").alias("b")), "pairs_apart")
     if not apart.isEmpty():
-        more = _verified(_close(apart, described, like), docs, holders, n, like)
+        more = _verified(apart, docs, holders, n, like)
         joined = roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more)
         roots = written(connected(joined), "set_groups")
     named = roots.join(holders, F.col("key") == F.col("node")).select("key", "root", "holder")
@@ -268,15 +237,18 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
 
 
-def _members(full: DataFrame) -> DataFrame:
-    """(at, key): distinct sets under every index key that more than one of them has."""
-    singles = full.select("key", F.explode("prefix").alias("at"))
+def _members(full: DataFrame, like: Likeness) -> DataFrame:
+    """(at, key): distinct sets under every index key that more than one of them has.
+
+    Every set that may be similar to one without single shingles has its classes too.
+    """
+    singles = full.where(F.col("size") * like.percent <= like.large * 100).select("key", F.explode("prefix").alias("at"))
     counts = written(singles.groupBy("at").agg(F.count("*").alias("n")).where("n > 1"), "shared_shingles")
     shared = singles.join(broadcast_if_small(counts), "at")
     frequent = shared.where(F.col("n") > RARE).select(F.col("key").alias("hot")).distinct()
     frequent = written(frequent, "sets_with_frequent_shingles")
-    combined = full.join(broadcast_if_small(frequent), F.col("key") == F.col("hot")).select(
-        "key", F.explode("classes").alias("at"))
+    combined = full.join(broadcast_if_small(frequent), F.col("key") == F.col("hot"), "left").where(
+        F.col("hot").isNotNull() | (F.col("size") >= like.large)).select("key", F.explode("classes").alias("at"))
     met = combined.groupBy("at").agg(F.count("*").alias("n")).where("n > 1").select("at")
     return shared.where(F.col("n") <= RARE).select("at", "key").union(
         combined.join(broadcast_if_small(written(met, "shared_classes")), "at").select("at", "key"))

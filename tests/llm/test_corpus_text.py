@@ -244,17 +244,15 @@ def test_packing_places_every_token_once(spark, limits):
         assert sum(loss for _, _, loss in pieces) <= limits.loss
 
 
-def test_long_texts_that_share_a_passage_are_told_apart_without_their_sets(spark):
+def test_long_texts_that_share_a_passage_never_meet(spark):
     rng = random.Random(12)
-    passage = words(rng, 400)
-    texts = [words(rng, rng.choice([900, 2600])) + passage for _ in range(12)]
-    texts += [[*t[:50], "edited", *t[51:]] for t in texts[:4]]
+    passage = words(rng, 300)
+    sizes = [350, 500, 560, 700, 2600] * 3
+    texts = [words(rng, n) + passage for n in sizes]
+    texts += [[*t[:50], "edited", *t[51:], *words(rng, len(t) // 8)] for t in texts[:5]]
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     found = {r["doc_id"]: r["component_id"] for r in shingle_join.similar_groups(docs).collect()}
-    assert found == {**{i: i for i in range(12)}, 12: 0, 13: 1, 14: 2, 15: 3}
+    assert found == {i: i % 15 for i in range(20)}
     like = shingle_join.Likeness(80)
-    described = shingle_join.describe_sets(docs, 5, like).cache()
-    keys = {r["doc_id"]: r["key"] for r in described.select("doc_id", "key").collect()}
-    pairs = spark.createDataFrame([(keys[a], keys[b]) for a in range(16) for b in range(a)], "a long, b long")
-    kept = {tuple(sorted(r)) for r in shingle_join._close(pairs, described, like).collect()}
-    assert kept == {tuple(sorted((keys[i], keys[i + 12]))) for i in range(4)}
+    sets = shingle_join.describe_sets(docs.where("doc_id % 5 = 4"), 5, like)
+    assert shingle_join._members(sets, like).select("key").distinct().count() == 2
