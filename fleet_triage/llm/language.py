@@ -49,7 +49,9 @@ def grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     pad = GRAM - 1
     padded = np.full(len(codes) + pad * (n + 1), 32, dtype=np.uint32)
     doc = np.repeat(np.arange(n), np.diff(offsets))
-    padded[np.arange(len(codes)) + pad * (doc + 1)] = _letters()[codes]
+    plain = _letters()[codes]
+    letters = np.concatenate([[0], np.cumsum(plain != 32)])[offsets]
+    padded[np.arange(len(codes)) + pad * (doc + 1)] = plain
     bounds = offsets + pad * np.arange(n + 1)
     count = max(len(padded) - pad, 0)
     out = np.zeros(count, dtype=np.uint64)
@@ -61,7 +63,7 @@ def grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         spaces += part == 32
     used = np.flatnonzero(spaces <= GRAM // 2)
     at = np.searchsorted(used, bounds)
-    return out[used], at, np.diff(at) > 0
+    return out[used], at, np.diff(letters) > 0
 
 
 def _cells(hashes: np.ndarray, k: int) -> np.ndarray:

@@ -118,7 +118,7 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = LABELLED_DOCUMENTS) -
                 packed = [levels[b - c:b].tobytes() for b, c in zip(ends, counts, strict=True)]
                 yield arrow_rows(piece, ["quality"], {"lines": packed}, {"lines": pa.binary()})
 
-    rows = docs.join(sample, F.col("doc_id") == F.col("labelled")).select(
+    rows = docs.select("doc_id", "text").join(sample, F.col("doc_id") == F.col("labelled")).select(
         F.col("quality").cast("int").alias("quality"), "text").mapInArrow(lines, "quality int, lines binary").collect()
     if not rows:
         return model

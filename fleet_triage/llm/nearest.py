@@ -17,30 +17,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleet_triage.llm.batches import written
+from fleet_triage.llm.vectors import matrix, scores, stored, whole_numbers
 
 PIVOTS = 32
 BLOCK_ROWS = 4096
 FIRST_LOOK = 64
-LARGEST = float(1 << 31)
-
-
-def quantised(column: pa.Array, scale: float = 256.0) -> tuple[np.ndarray, np.ndarray]:
-    """floor(scale * x) of every usable vector as one padded matrix, and which rows are usable.
-
-    Null vectors and those with null or non-finite components are not; shorter
-    vectors are filled with zeros. Values are held within 32 bits.
-    """
-    rows = column.cast(pa.list_(pa.float64()))
-    if not len(rows):
-        return np.zeros((0, 0), np.int64), np.zeros(0, bool)
-    lengths = np.array([len(x) if x is not None else -1 for x in rows.to_numpy(zero_copy_only=False)])
-    flat = rows.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-    used = np.maximum(lengths, 0)
-    out = np.zeros((len(rows), int(used.max())), dtype=np.float64)
-    out[np.arange(out.shape[1]) < used[:, None]] = flat
-    usable = (lengths >= 0) & np.isfinite(out).all(axis=1)
-    with np.errstate(invalid="ignore"):
-        return np.floor(scale * out[usable]).clip(-LARGEST, LARGEST - 1).astype(np.int64), usable
 
 
 def _blocks(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
@@ -50,13 +31,13 @@ def _blocks(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, BLOCK_ROWS):
                 piece = batch.slice(at, BLOCK_ROWS)
-                values, usable = quantised(piece.column(1))
+                values, usable = whole_numbers(piece.column(1))
                 ids = np.array(piece.column(0).to_pylist(), dtype=np.int64)[usable]
                 if len(ids):
                     away = np.stack([np.sqrt(_squares(_minus(values, p))) for p in pivots], axis=1)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([values.shape[1]]), pa.array([ids.tobytes()], pa.binary()),
-                         pa.array([values.astype(np.int32).tobytes()], pa.binary()),
+                         pa.array([stored(values)], pa.binary()),
                          pa.array([away.tobytes()], pa.binary())], names=["width", "ids", "vectors", "away"])
 
     return vectors.mapInArrow(collect, "width long, ids binary, vectors binary, away binary")
@@ -72,18 +53,11 @@ def _squares(values: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", values.astype(float), values.astype(float))
 
 
-def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Exact inner products of each row of ``a`` with ``b``: in floating point only while that is exact."""
-    if not a.size or float(np.abs(a).max()) * float(np.abs(b).max(initial=0)) * a.shape[1] < 2.0 ** 53:
-        return (a.astype(float) @ b.astype(float)).astype(np.int64)
-    return a @ b
-
-
 def best_in_block(query: np.ndarray, query_id: int, away: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
                   squares: np.ndarray, pivot_distances: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids and scores of the ``k`` best candidates of one block for one query."""
     gap = np.abs(pivot_distances - away).max(axis=1)
-    bound = (float(query @ query) + squares - gap * gap) / 2
+    bound = (float(_squares(query[None])[0]) + squares - gap * gap) / 2
     bound += 1e-6 * (np.abs(bound) + squares + 1)
     bound[ids == query_id] = -np.inf
     order = np.argsort(-bound)
@@ -97,7 +71,7 @@ def best_in_block(query: np.ndarray, query_id: int, away: np.ndarray, ids: np.nd
         if len(kept) == k:
             look = look[bound[look] >= kept[-1]]
         kept_ids = np.concatenate([kept_ids, ids[look]])
-        kept = np.concatenate([kept, _products(vectors[look], query)])
+        kept = np.concatenate([kept, scores(vectors[look], query[None])[:, 0]])
         best = np.lexsort((kept_ids, -kept))[:k]
         kept_ids, kept = kept_ids[best], kept[best]
         at, step = at + step, step * 4
@@ -119,7 +93,7 @@ def top_k(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
     spark = vectors.sparkSession
     usable = vectors.where("vec_id IS NOT NULL").select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
     near = usable.where("embedding IS NOT NULL").orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).toArrow()
-    pivots, _ = quantised(near.column(1).combine_chunks()) if near.num_rows else (np.zeros((1, 1), np.int64), None)
+    pivots, _ = whole_numbers(near.column(1).combine_chunks()) if near.num_rows else (np.zeros((1, 1), np.int64), None)
     if not len(pivots):
         pivots = np.zeros((1, 1), np.int64)
     groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -137,8 +111,8 @@ def top_k(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
             for row in range(batch.num_rows):
                 cell = {c: batch.column(i)[row].as_py() for i, c in enumerate(batch.schema.names)}
                 ids, query_ids = (np.frombuffer(cell[c], np.int64) for c in ("ids", "q_ids"))
-                own, asked_for = (np.frombuffer(cell[c], np.int32).reshape(-1, cell[w]).astype(np.int64)
-                                  for c, w in (("vectors", "width"), ("q_vectors", "q_width")))
+                own = matrix(cell["vectors"], cell["width"], len(ids))
+                asked_for = matrix(cell["q_vectors"], cell["q_width"], len(query_ids))
                 width = max(own.shape[1], asked_for.shape[1])
                 own, asked_for = (np.pad(x, ((0, 0), (0, width - x.shape[1]))) for x in (own, asked_for))
                 away = np.frombuffer(cell["away"]).reshape(len(ids), -1)

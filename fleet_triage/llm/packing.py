@@ -8,6 +8,7 @@ the limits, point most in the direction of what the sequence has left.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -130,14 +131,15 @@ class WordEncoder(dict):
     It must never join words across white space, always part a letter from a
     full stop or comma after it, and take a run of Latin letters as one word. Each distinct word is tokenised
     when it is first looked up and then remembered, up to ``KNOWN_WORDS``.
-    Strings of special tokens in a text are ordinary text.
+    Texts that hold a special token, in whatever case, are tokenised whole.
     """
 
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(special) or r"(?!)", re.IGNORECASE)
 
     def __missing__(self, word: str) -> bytes:
         stem = word[:-1]
@@ -155,6 +157,8 @@ class WordEncoder(dict):
         """The ids of ``text`` as unsigned 32-bit numbers."""
         if len(self) > KNOWN_WORDS:
             self.clear()
+        if self.special.search(text):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
         words = text.encode().lower().decode().replace("\n", " ").split(" ")
         return np.frombuffer(b"".join(map(self.__getitem__, words)), dtype="<u4")
 

@@ -79,17 +79,21 @@ def blocks(vectors: DataFrame, columns: list[str], rows: int) -> DataFrame:
                 values, usable = whole_numbers(piece.column(0))
                 if len(values):
                     numbers = [np.array(c.to_pylist(), dtype=np.int64)[usable].tobytes() for c in piece.columns[1:]]
-                    small = np.abs(values).max(initial=0) < 1 << 31
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([values.shape[1]]), pa.array([values.astype(np.int32 if small else np.int64).tobytes()], pa.binary()),
+                        [pa.array([values.shape[1]]), pa.array([stored(values)], pa.binary()),
                          *[pa.array([n], pa.binary()) for n in numbers]], names=["width", "vectors", *columns])
 
     return vectors.select("embedding", *columns).mapInArrow(
         collect, ", ".join(["width long", "vectors binary", *[f"{c} binary" for c in columns]]))
 
 
+def stored(values: np.ndarray) -> bytes:
+    """A block's vectors in 32 bits a number if all fit, else in 64."""
+    return values.astype(np.int32 if np.abs(values).max(initial=0) < 1 << 31 else np.int64).tobytes()
+
+
 def matrix(data: bytes, width: int, rows: int) -> np.ndarray:
-    """A block's vectors, stored as 32- or 64-bit numbers."""
+    """The vectors that ``stored`` wrote."""
     kind = np.int64 if len(data) == 8 * width * rows and width * rows else np.int32
     return np.frombuffer(data, kind).reshape(rows, width).astype(np.int64)
 

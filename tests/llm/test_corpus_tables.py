@@ -34,6 +34,15 @@ def test_repeated_query_ids_are_asked_by_a_usable_vector(spark):
         assert [tuple(r) for r in found] == [(1, 1, 2, 65536)]
 
 
+def test_large_and_empty_vectors_are_scored_exactly(spark):
+    rows = [(1, [1e8, 0.0]), (2, [1.0, 1.0]), (3, [2.0, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").withColumn("score", F.lit("kept"))
+    found = nearest.top_k(table, F.col("vec_id") == 1, k=2).collect()
+    assert [tuple(r) for r in found] == [(1, 1, 3, 13_107_200_000_000), (1, 2, 2, 6_553_600_000_000)]
+    empty = spark.createDataFrame([(1, []), (2, [])], "vec_id long, embedding array<double>")
+    assert sorted(map(tuple, nearest.top_k(empty, F.lit(True)).collect())) == [(1, 1, 2, 0), (2, 1, 1, 0)]
+
+
 def test_archives_round_trip(spark, scratch_dir):
     pages = spark.createDataFrame(
         [(1, "http://a.example/", "same"), (2, "http://b.example/\r\nX: 1", "same"), (3, None, None), (4, "u", ""),
@@ -89,6 +98,17 @@ def test_similar_documents_are_told_apart_by_id_and_text(spark):
     assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (2, b), (None, c), (4, None), (5, None)], key=str)
 
 
+def test_stages_keep_columns_that_share_a_name_with_their_own(spark, data_dir):
+    tables = f"{data_dir}/sf0.001"
+    docs = spark.read.parquet(f"{tables}/documents.parquet").limit(40)
+    for name in ("quality", "labelled", "quality_score", "size", "copies", "copy", "own_size"):
+        docs = docs.withColumn(name, F.lit("kept"))
+    for stage in (corpus_pipeline.keep_good, corpus_pipeline.mix_sources):
+        found = stage(spark, docs, tables)
+        assert found.columns == docs.columns and found.count() > 0
+        assert found.where("quality_score <> 'kept' OR size <> 'kept' OR copies <> 'kept' OR copy <> 'kept'").isEmpty()
+
+
 def test_pipeline_keeps_good_documents_once(spark, data_dir):
     tables = f"{data_dir}/odd"
     docs = spark.read.parquet(f"{tables}/documents.parquet")

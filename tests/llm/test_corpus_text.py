@@ -150,6 +150,14 @@ def test_language_on_held_out_documents(spark, data_dir, odd):
     assert {r["lang_pred"] for r in language.identify(odd, language.train(odd.limit(0))).collect()} == {"und"}
 
 
+def test_texts_of_single_letters_get_a_learned_language(spark):
+    texts = ["the cat sat on the mat " * 9, "die katze sitzt auf der matte " * 9, "a", "I. 5", "5 - ?", "", None]
+    docs = spark.createDataFrame([(i, t, "en de".split()[i % 2]) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    languages = language.train(docs.where("doc_id < 2"))
+    found = [r["lang_pred"] for r in language.identify(docs, languages).orderBy("doc_id").collect()]
+    assert found[:2] == ["en", "de"] and set(found[2:4]) <= {"en", "de"} and found[4:] == ["und"] * 3
+
+
 def test_fingerprints_follow_edits(spark, odd):
     rng = random.Random(8)
     texts = [" ".join(words(rng, 300)) for _ in range(40)]
@@ -220,11 +228,11 @@ def test_source_targets_share_what_is_cut_off(spark):
 def test_packing_places_every_token_once(spark, limits):
     rng = random.Random(4)
     rows = [(i, " ".join(words(rng, rng.choice([0, 1, 9, 80, 900]))) + ". It's ÉTÉ, ok!!", rng.randrange(30))
-            for i in range(150)] + [(500, None, None), (501, "<|endoftext|>", 0)]
+            for i in range(150)] + [(500, None, None), (501, "<|endoftext|>", 0),
+                                                 (502, "A <|endoftext|> b", 0), (503, "<|ENDOFTEXT|> b", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, quiet int")
     placed = packing.pack(docs, queries.tokenizer_file(), limits, loss_from="quiet").collect()
     tokenizer = packing.Tokenizer.from_file(queries.tokenizer_file())
-    tokenizer.encode_special_tokens = True
     sequences: dict[int, list] = {}
     for doc_id, text, quiet in rows:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, packing.END_ID], dtype="<u4")
