@@ -8,7 +8,7 @@ repeated or thinned, so every stage works on what its predecessors decided.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleet_triage.llm import line_quality, packing, personal_data, shingle_join, source_mix
@@ -17,13 +17,22 @@ from fleet_triage.llm.queries import tokenizer_file
 from fleet_triage.sources.storage import table_path
 
 LEAST_QUALITY = 0.3
+READ = ("doc_id", "text", "source")
+"""The columns of documents that operators read; all others are only carried."""
+
+
+def _set_aside(docs: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with every column renamed that an operator does not read, and the selection that restores all."""
+    names = {c: c if c in READ else f"column_{i}" for i, c in enumerate(docs.columns)}
+    return docs.withColumnsRenamed(names), [F.col(now).alias(c) for c, now in names.items()]
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose lines look good; learned from the quality labels of these documents."""
     labels = spark.read.parquet(table_path(tables_dir, "labels"))
+    docs, columns = _set_aside(docs)
     scored = line_quality.score(docs, line_quality.train(docs, labels))
-    return scored.where(F.col("quality_score") >= LEAST_QUALITY).select(*docs.columns)
+    return scored.where(F.col("quality_score") >= LEAST_QUALITY).select(*columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -50,8 +59,9 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it."""
+    docs, columns = _set_aside(docs)
     mixed = source_mix.mix_sources(docs)
-    return mixed.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select(*docs.columns)
+    return mixed.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select(*columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
