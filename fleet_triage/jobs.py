@@ -214,8 +214,26 @@ def connection_leak_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plans.connection_leak_trends(_snapshots(spark, tables_dir))
 
 
+def idle_timeout_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account and candidate idle limit, connections it would close and those still needed afterwards."""
+    return plans.idle_timeout_effects(_snapshots(spark, tables_dir))
+
+
+def idle_time_percentiles(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes daily summaries of idle times; returns each account's percentiles by day and week from them."""
+    out = out_dir or new_output_dir(spark, "idle_summaries")
+    summaries = plans.daily_idle_summaries(_snapshots(spark, tables_dir))
+    summaries.write.mode("errorifexists").parquet(out)
+    return plans.idle_time_percentiles(spark.read.schema(summaries.schema).parquet(out))
+
+
 # Statements.
 
+def runaway_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions that ran far longer than their statement's shape usually does, worst first."""
+    return plans.runaway_statements(_snapshots(spark, tables_dir))
+
+
 def statement_digest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Captured statements by shape, those that most sessions run at a time first."""
     return plans.statement_digest_report(_snapshots(spark, tables_dir))

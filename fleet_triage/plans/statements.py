@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleet_triage.functions.commands import kill_command
 from fleet_triage.functions.statements import named_tables, shape_text, statement_digest, statement_shape
 from fleet_triage.functions.text import normalized
 from fleet_triage.operators.joins import bounded_broadcast
@@ -20,6 +21,8 @@ from fleet_triage.sources.storage import ensure_checkpoint_dir
 
 TABLE = ["server_id", "table_schema", "table_name"]
 OVERLOAD_FACTOR = 1.5
+RUNAWAY_FACTOR = 10
+RUNAWAY_SECONDS = 60
 
 
 def snapshots_per_server(df: DataFrame) -> DataFrame:
@@ -60,6 +63,28 @@ def statement_digest_report(df: DataFrame) -> DataFrame:
             .orderBy(F.desc("load"), "digest"))
 
 
+def runaway_statements(df: DataFrame, factor: float = RUNAWAY_FACTOR, over_seconds: int = RUNAWAY_SECONDS) -> DataFrame:
+    """Sessions that ran over ``factor`` times as long as their statement's shape usually does, worst first.
+
+    ``usual_seconds`` is the median over all sessions of the shape, at least 1.
+    Equal times are counted before the median is taken, so a shape that fills
+    much of the table costs no more than its different times. Only sessions over
+    ``over_seconds`` are read with their texts.
+    """
+    running = df.where(df["info"].isNotNull())
+    times = running.select(*ROW_KEY, "time", statement_digest(running["info"]).alias("digest")).distinct().groupBy(
+        "digest", "time").agg(F.count("*").alias("n"))
+    usual = times.groupBy("digest").agg(
+        F.greatest(F.percentile("time", F.lit(0.5), F.col("n")), F.lit(1.0)).alias("usual_seconds"))
+    long = running.where(running["time"] > over_seconds)
+    found = long.withColumn("digest", statement_digest(long["info"])).join(
+        bounded_broadcast(usual), "digest").where(F.col("time") > factor * F.col("usual_seconds"))
+    return found.select(
+        *KEY, kill_command(found["id"]), "id", found["user"], F.col("time").alias("running_seconds"), "usual_seconds",
+        (F.col("time") / F.col("usual_seconds")).alias("times_usual"), "state", F.col("info").alias("query"),
+    ).distinct().orderBy(F.desc("times_usual"), *ROW_KEY)
+
+
 def table_sessions(df: DataFrame) -> DataFrame:
     """One row per session and table that its statement names: key, table, digest, ``waiting`` and ``time``."""
     running = df.where(df["info"].isNotNull())

@@ -138,3 +138,34 @@ SELECT server_id, account, count(*) AS snapshots, avg(n) AS average_idle, max(n)
 FROM series GROUP BY server_id, account
 ORDER BY growth_per_day DESC NULLS LAST, server_id, account
 """
+
+RUNAWAY_STATEMENTS_SQL = f"""
+WITH {DIGESTS_CTE},
+usual AS (SELECT digest, greatest(median("time"), 1.0) AS usual_seconds FROM busy GROUP BY digest)
+SELECT server_id, captured_at, 'KILL ' || id || ';' AS kill_cmd, id, "user", "time" AS running_seconds, usual_seconds,
+       "time" / usual_seconds AS times_usual, state, info AS query
+FROM busy JOIN usual USING (digest) WHERE "time" > 60 AND "time" > 10 * usual_seconds
+ORDER BY times_usual DESC, server_id, captured_at, id
+"""
+
+IDLE_TIMEOUT_EFFECTS_SQL = """
+WITH sessions AS (
+    SELECT DISTINCT server_id, captured_at, id, lower(rtrim("user", ' ')) AS account, "time",
+           lower(rtrim(command, ' ')) = 'sleep' AS idle
+    FROM proc_snapshots),
+servers AS (SELECT server_id, count(DISTINCT captured_at) AS snapshots FROM sessions GROUP BY server_id),
+limits AS (SELECT unnest([60, 600, 3600, 28800])::INT AS limit_seconds),
+over AS (SELECT * FROM sessions JOIN limits ON idle AND "time" > limit_seconds),
+needed AS (
+    SELECT DISTINCT o.limit_seconds, o.server_id, o.id, o.account
+    FROM over o JOIN sessions s ON s.server_id = o.server_id AND s.id = o.id AND s.account = o.account
+         AND s.captured_at > o.captured_at AND s.captured_at - to_seconds(s."time") > o.captured_at),
+accounts AS (SELECT account, count(DISTINCT (server_id, id)) AS connections FROM sessions WHERE idle GROUP BY account)
+SELECT account, limit_seconds, connections,
+       (SELECT count(DISTINCT (server_id, id)) FROM over o
+        WHERE o.account = a.account AND o.limit_seconds = l.limit_seconds) AS closed,
+       (SELECT count(*) FROM needed n WHERE n.account = a.account AND n.limit_seconds = l.limit_seconds) AS needed,
+       coalesce((SELECT sum(1.0::DOUBLE / snapshots) FROM over o JOIN servers USING (server_id)
+        WHERE o.account = a.account AND o.limit_seconds = l.limit_seconds), 0.0::DOUBLE) AS average_freed
+FROM accounts a CROSS JOIN limits l
+"""

@@ -133,6 +133,8 @@ def _close(a, b) -> bool:
     ("lock_contention_by_table", S.LOCK_CONTENTION_BY_TABLE_SQL, ["server_id", "table_schema", "table_name"]),
     ("overload_incidents", S.OVERLOAD_INCIDENTS_SQL, ["server_id", "started_at"]),
     ("connection_leak_trends", S.CONNECTION_LEAK_TRENDS_SQL, ["server_id", "account"]),
+    ("runaway_statements", S.RUNAWAY_STATEMENTS_SQL, ["server_id", "captured_at", "id"]),
+    ("idle_timeout_effects", S.IDLE_TIMEOUT_EFFECTS_SQL, ["account", "limit_seconds"]),
 ], ids=lambda x: x if isinstance(x, str) and "\n" not in x else "")
 def test_job_matches_reference_sql(spark, data_dir, scale, name, sql, key):
     tables = f"{data_dir}/{scale}"
@@ -189,3 +191,13 @@ def test_growth_ignores_a_constant_number_of_idle_connections(spark):
     found = plans.connection_leak_trends(spark.createDataFrame(rows * 2, SESSION_SCHEMA)).collect()
     assert [tuple(r) for r in found] == [("a", "leaky", 5, 2.0, 4, 2.0), ("a", "steady", 5, 3.0, 3, 0.0),
                                          ("b", "once", 1, 1.0, 1, None)]
+
+
+def test_a_statement_runs_away_only_against_its_own_shape(spark):
+    rows = [_session("a", 0, i, f"SELECT {i} FROM t", seconds) for i, seconds in enumerate([0, 0, 0, 60, 61])]
+    rows += [_session("a", 0, 10 + i, "OPTIMIZE TABLE t", 9000) for i in range(3)]
+    rows += [_session("b", 1, 1, "select 'x'  from T", 500), _session("b", 1, 2, None, 9999)]
+    found = plans.runaway_statements(spark.createDataFrame(rows * 2, SESSION_SCHEMA)).collect()
+    # Seconds of the shape are 0, 0, 0, 60, 61 and 500: half of 0 + 60 is usual.
+    assert [(r.kill_cmd, r.usual_seconds, r.times_usual, r.query) for r in found] == [
+        ("KILL 1;", 30.0, 500 / 30, "select 'x'  from T")]
