@@ -244,6 +244,11 @@ def lock_contention_by_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plans.lock_contention_by_table(_snapshots(spark, tables_dir))
 
 
+def quiet_hours_by_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per table, the hour of day in which fewest statements use it, to change its schema then."""
+    return plans.quiet_hours_by_table(_snapshots(spark, tables_dir))
+
+
 def overload_incidents(spark: SparkSession, tables_dir: str, factor: float = plans.OVERLOAD_FACTOR) -> DataFrame:
     """Periods in which a server ran over ``factor`` times its usual number of statements at once."""
     return plans.overload_incidents(_snapshots(spark, tables_dir), factor)

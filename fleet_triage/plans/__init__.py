@@ -39,6 +39,7 @@ from fleet_triage.plans.statements import (
     OVERLOAD_FACTOR,
     lock_contention_by_table,
     overload_incidents,
+    quiet_hours_by_table,
     runaway_statements,
     statement_digest_report,
 )
@@ -48,7 +49,7 @@ from fleet_triage.plans.triage import remaining_sessions, triage
 __all__ = [
     "OVERLOAD_FACTOR", "connection_leak_trends", "lock_contention_by_table", "masked_sessions", "overload_incidents",
     "daily_idle_summaries", "idle_percentiles_between", "idle_time_percentiles", "idle_timeout_effects",
-    "runaway_statements", "statement_digest_report",
+    "quiet_hours_by_table", "runaway_statements", "statement_digest_report",
     "activity_report", "activity_report_for_cluster", "apply_kill_requests", "collector_run_health", "connection_pressure",
     "idle_connection_runs", "idle_report", "idle_sessions_by_account", "idle_sessions_by_client",
     "idle_report_per_account", "kill_request_followup", "kill_request_outcome", "kill_requests_by_operator", "latest_activity_report",

@@ -120,6 +120,38 @@ def lock_contention_by_table(df: DataFrame) -> DataFrame:
         F.max("wait").alias("longest_wait"), most["digest"].alias("running_digest"))
 
 
+def quiet_hours_by_table(df: DataFrame) -> DataFrame:
+    """Per table that statements name, the hour of day in which fewest sessions use it.
+
+    A table's load in an hour is its number of sessions in an average snapshot
+    of that hour, 0 where none names it; hours without a snapshot of the server
+    do not count. Equally quiet hours are told apart by all statements that the
+    server runs then, then by the clock. ``longest_seconds`` is the longest that
+    a statement on the table had run in the quiet hour. Sessions are counted by
+    table and hour first, which leaves at most 24 numbers to compare per table.
+    """
+    hour = F.hour("captured_at").alias("hour")
+    snapshots = df.select(*ROW_KEY, df["info"].isNotNull().alias("busy")).distinct().groupBy(*KEY).agg(
+        F.count_if("busy").alias("running"))
+    observed = snapshots.groupBy("server_id", hour).agg(F.count("*").alias("snapshots"), F.sum("running").alias("running"))
+    hours = observed.groupBy("server_id").agg(F.collect_list(F.struct("hour", "snapshots", "running")).alias("hours"))
+    used = table_sessions(df).groupBy(*TABLE, hour).agg(F.count("*").alias("n"), F.max("time").alias("longest"))
+    tables = used.groupBy(*TABLE).agg(
+        F.map_from_entries(F.collect_list(F.struct("hour", F.struct("n", "longest")))).alias("used"))
+
+    def load(h: Column) -> Column:
+        here = F.element_at("used", h["hour"])
+        return F.struct((F.coalesce(here["n"], F.lit(0)) / h["snapshots"]).alias("load"),
+                        (h["running"] / h["snapshots"]).alias("running"), h["hour"].alias("hour"),
+                        here["longest"].alias("longest"))
+
+    loads = tables.join(bounded_broadcast(hours), "server_id").select(*TABLE, F.transform("hours", load).alias("loads"))
+    quiet = F.array_min("loads")
+    return loads.select(
+        *TABLE, quiet["hour"].alias("quiet_hour"), quiet["load"].alias("quiet_load"),
+        F.array_max("loads")["load"].alias("busy_load"), quiet["longest"].alias("longest_seconds"))
+
+
 def overload_incidents(df: DataFrame, factor: float = OVERLOAD_FACTOR) -> DataFrame:
     """Unbroken runs of snapshots in which a server ran over ``factor`` times its usual number of statements.
 

@@ -169,3 +169,22 @@ SELECT account, limit_seconds, connections,
         WHERE o.account = a.account AND o.limit_seconds = l.limit_seconds), 0.0::DOUBLE) AS average_freed
 FROM accounts a CROSS JOIN limits l
 """
+
+QUIET_HOURS_BY_TABLE_SQL = f"""
+WITH {DIGESTS_CTE}, {NAMED_TABLES_CTE},
+hours AS (
+    SELECT server_id, hour(captured_at) AS h, count(DISTINCT captured_at) AS snapshots,
+           count(info) / count(DISTINCT captured_at) AS running
+    FROM sessions GROUP BY ALL),
+tables AS (SELECT DISTINCT server_id, table_schema, table_name FROM naming),
+loads AS (
+    SELECT t.server_id, t.table_schema, t.table_name, h, running, count(n.id) / any_value(snapshots) AS load,
+           max(n."time") AS longest
+    FROM tables t JOIN hours USING (server_id)
+    LEFT JOIN naming n ON n.server_id = t.server_id AND n.table_schema IS NOT DISTINCT FROM t.table_schema
+         AND n.table_name = t.table_name AND hour(n.captured_at) = h
+    GROUP BY ALL)
+SELECT server_id, table_schema, table_name, first(h ORDER BY load, running, h) AS quiet_hour, min(load) AS quiet_load,
+       max(load) AS busy_load, first(longest ORDER BY load, running, h) AS longest_seconds
+FROM loads GROUP BY server_id, table_schema, table_name
+"""

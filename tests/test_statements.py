@@ -134,6 +134,7 @@ def _close(a, b) -> bool:
     ("overload_incidents", S.OVERLOAD_INCIDENTS_SQL, ["server_id", "started_at"]),
     ("connection_leak_trends", S.CONNECTION_LEAK_TRENDS_SQL, ["server_id", "account"]),
     ("runaway_statements", S.RUNAWAY_STATEMENTS_SQL, ["server_id", "captured_at", "id"]),
+    ("quiet_hours_by_table", S.QUIET_HOURS_BY_TABLE_SQL, ["server_id", "table_schema", "table_name"]),
     ("idle_timeout_effects", S.IDLE_TIMEOUT_EFFECTS_SQL, ["account", "limit_seconds"]),
 ], ids=lambda x: x if isinstance(x, str) and "\n" not in x else "")
 def test_job_matches_reference_sql(spark, data_dir, scale, name, sql, key):
@@ -201,3 +202,12 @@ def test_a_statement_runs_away_only_against_its_own_shape(spark):
     # Seconds of the shape are 0, 0, 0, 60, 61 and 500: half of 0 + 60 is usual.
     assert [(r.kill_cmd, r.usual_seconds, r.times_usual, r.query) for r in found] == [
         ("KILL 1;", 30.0, 500 / 30, "select 'x'  from T")]
+
+
+def test_an_hour_without_snapshots_is_not_quiet(spark):
+    rows = [_session("a", 60 * 2, 1, "SELECT 1 FROM t, t JOIN t", 5), _session("a", 60 * 2, 2, "SELECT 1 FROM u", 7, db=None),
+            _session("a", 60 * 3, 3, "SELECT 1 FROM t", 9), _session("a", 60 * 27, 4), _session("a", 60 * 5, 5, "SELECT 1"),
+            _session("a", 60 * 6, 6), _session("b", 60 * 4, 1, "DELETE FROM t", 3)]
+    found = plans.quiet_hours_by_table(spark.createDataFrame(rows * 2, SESSION_SCHEMA)).collect()
+    assert sorted(map(tuple, found), key=lambda r: (r[0], r[2])) == [
+        ("a", "shop", "t", 6, 0.0, 1.0, None), ("a", None, "u", 6, 0.0, 1.0, None), ("b", "shop", "t", 4, 1.0, 1.0, 3)]
