@@ -3,9 +3,8 @@
 Qualifying rows are deduplicated on the session key with streaming state and
 appended to a Parquet file sink, so the sink holds each targeted session once
 however often its snapshot is delivered. Snapshots arrive out of capture
-order by days, so by default no watermark limits the state: it holds the keys
-of targeted sessions only. ``state_retention`` bounds it with a watermark on
-capture time, at the price of dropping rows captured longer ago than that.
+order by days, so no watermark limits the state, which would drop late ones: it
+holds the keys of targeted sessions only.
 """
 
 from __future__ import annotations
@@ -13,20 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from fleet_triage.functions.times import utc_instant
 from fleet_triage.operators.filters import idle_predicate
 from fleet_triage.operators.projections import idle_columns
 from fleet_triage.schema import IDLE_COLUMNS, ROW_KEY
 
 
 def idle_rows(snapshots: DataFrame, user: str, over_seconds: int | None = 3600,
-              exact: bool = False, state_retention: str | None = None) -> DataFrame:
+              exact: bool = False) -> DataFrame:
     rows = idle_columns(snapshots.where(idle_predicate(snapshots, user, over_seconds, exact)))
-    if state_retention:
-        # A watermark needs a zoned timestamp; capture times are UTC without a zone.
-        timed = rows.withColumn("_captured", utc_instant(rows["captured_at"]))
-        return (timed.withWatermark("_captured", state_retention)
-                .dropDuplicatesWithinWatermark(ROW_KEY).drop("_captured"))
     return rows.dropDuplicates(ROW_KEY)
 
 
@@ -34,10 +27,9 @@ def start_idle_report_stream(
     snapshots: DataFrame, out_dir: str, checkpoint_dir: str, user: str,
     over_seconds: int | None = 3600, exact: bool = False,
     processing_time: str | None = "30 seconds", available_now: bool = False,
-    state_retention: str | None = None,
 ) -> StreamingQuery:
     """Start appending newly targeted sessions to the idle-report table at ``out_dir``."""
-    writer = (idle_rows(snapshots, user, over_seconds, exact, state_retention).writeStream
+    writer = (idle_rows(snapshots, user, over_seconds, exact).writeStream
               .format("parquet").option("checkpointLocation", checkpoint_dir).outputMode("append"))
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -3,8 +3,7 @@
 Each waiting session is kept once, by session key, with streaming state, and
 appended to a Parquet file sink whose commit log gives exactly-once output
 across stops and restarts. As in the idle-report stream, no watermark limits
-the state by default, since snapshot rows arrive late; ``state_retention``
-bounds it with a watermark on capture time, dropping rows captured longer ago.
+the state, since snapshot rows arrive late; it holds the keys of waits only.
 """
 
 from __future__ import annotations
@@ -14,33 +13,26 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fleet_triage.functions.commands import kill_command
-from fleet_triage.functions.times import utc_instant
 from fleet_triage.operators.filters import is_lock_wait
 from fleet_triage.plans.locks import LOCK_WAIT_COLUMNS
 from fleet_triage.schema import KEY, ROW_KEY, SESSION_SCHEMA
 
 
-def lock_wait_rows(snapshots: DataFrame, state_retention: str | None = None) -> DataFrame:
+def lock_wait_rows(snapshots: DataFrame) -> DataFrame:
     """The streaming frame of newly seen lock waits, in lock-wait report columns."""
     waits = snapshots.where(is_lock_wait(snapshots))
     rows = waits.select(*[waits[c] for c in KEY], kill_command(waits["id"]), waits["id"], waits["user"],
                         waits["db"], waits["time"].alias("running_seconds"), waits["state"],
                         waits["info"].alias("query"))
-    if state_retention:
-        # A watermark needs a zoned timestamp; capture times are UTC without a zone.
-        timed = rows.withColumn("_captured", utc_instant(rows["captured_at"]))
-        return (timed.withWatermark("_captured", state_retention)
-                .dropDuplicatesWithinWatermark(ROW_KEY).drop("_captured"))
     return rows.dropDuplicates(ROW_KEY)
 
 
 def start_lock_wait_stream(
     snapshots: DataFrame, out_dir: str, checkpoint_dir: str,
     processing_time: str | None = "30 seconds", available_now: bool = False,
-    state_retention: str | None = None,
 ) -> StreamingQuery:
     """Start appending newly seen lock waits to the table at ``out_dir``."""
-    writer = (lock_wait_rows(snapshots, state_retention).writeStream.format("parquet")
+    writer = (lock_wait_rows(snapshots).writeStream.format("parquet")
               .option("checkpointLocation", checkpoint_dir).outputMode("append"))
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -160,15 +160,14 @@ def test_kill_scripts_with_retention_drop_rows_behind_the_watermark(spark, scrat
         (CAPTURED, 1, "KILL 1;"), (CAPTURED, 2, "KILL 4;"), (CAPTURED + dt.timedelta(days=30), 1, "KILL 1;")]
 
 
-def test_idle_report_stream_with_retention_drops_rows_behind_the_watermark(spark, scratch_dir):
+def test_idle_report_stream_takes_any_late_row(spark, scratch_dir):
     landing, out, ckpt = f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
     for part in _retention_arrivals():
         land(spark, part, SESSION_SCHEMA, landing)
         run_once(streaming.start_idle_report_stream(
-            streaming.snapshot_stream(spark, landing), out, ckpt, "app", 3600, available_now=True,
-            state_retention="14 days"))
+            streaming.snapshot_stream(spark, landing), out, ckpt, "app", 3600, available_now=True))
     got = sorted((r["captured_at"], r["id"]) for r in streaming.idle_report_table(spark, out).collect())
-    assert got == [(CAPTURED, 1), (CAPTURED, 4), (CAPTURED + dt.timedelta(days=30), 1)]
+    assert got == [(CAPTURED, 1), (CAPTURED, 3), (CAPTURED, 4), (CAPTURED + dt.timedelta(days=30), 1)]
 
 
 def test_latest_view_reads_from_the_newest_full_version(spark, scratch_dir):
