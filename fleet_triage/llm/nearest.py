@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleet_triage.llm.batches import written
-from fleet_triage.llm.vectors import matrix, scores, stored, whole_numbers
+from fleet_triage.llm.vectors import exact_in_floats, matrix, scores, stored, whole_numbers
 
 PIVOTS = 32
 BLOCK_ROWS = 4096
@@ -55,7 +55,10 @@ def _squares(values: np.ndarray) -> np.ndarray:
 
 def best_in_block(query: np.ndarray, query_id: int, away: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
                   squares: np.ndarray, pivot_distances: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and scores of the ``k`` best candidates of one block for one query."""
+    """Ids and scores of the ``k`` best candidates of one block for one query.
+
+    Floating-point ``vectors`` are whole numbers whose products are exact.
+    """
     gap = np.abs(pivot_distances - away).max(axis=1)
     bound = (float(_squares(query[None])[0]) + squares - gap * gap) / 2
     bound += 1e-6 * (np.abs(bound) + squares + 1)
@@ -71,7 +74,8 @@ def best_in_block(query: np.ndarray, query_id: int, away: np.ndarray, ids: np.nd
         if len(kept) == k:
             look = look[bound[look] >= kept[-1]]
         kept_ids = np.concatenate([kept_ids, ids[look]])
-        kept = np.concatenate([kept, scores(vectors[look], query[None])[:, 0]])
+        found = vectors[look] @ query if vectors.dtype == float else scores(vectors[look], query[None])[:, 0]
+        kept = np.concatenate([kept, found.astype(np.int64)])
         best = np.lexsort((kept_ids, -kept))[:k]
         kept_ids, kept = kept_ids[best], kept[best]
         at, step = at + step, step * 4
@@ -86,25 +90,23 @@ def top_k(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
     query vectors that repeat an id the smallest is asked; repeated candidates
     each count.
 
-    Blocks of queries meet blocks of candidates, never single rows: the queries
-    are copied to each group of candidate blocks, and at most ``k`` results per
-    query leave a pair of blocks.
+    Every block of queries meets every block of candidates, never single rows,
+    and at most ``k`` results per query leave a pair of blocks. Both kinds are
+    written tables that tasks read for themselves; Spark sends the queries to
+    all tasks only while they are few.
     """
-    spark = vectors.sparkSession
     usable = vectors.where("vec_id IS NOT NULL").select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
     near = usable.where("embedding IS NOT NULL").orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).toArrow()
     pivots, _ = whole_numbers(near.column(1).combine_chunks()) if near.num_rows else (np.zeros((1, 1), np.int64), None)
     if not len(pivots):
         pivots = np.zeros((1, 1), np.int64)
-    groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = written(_blocks(usable, pivots), "vector_blocks").withColumn(
-        "part", F.pmod(F.xxhash64("ids"), F.lit(groups)))
+    blocks = written(_blocks(usable, pivots), "vector_blocks")
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     asked = usable.where(is_query).where(finite).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     n = asked.count()
     asked = written(_blocks(asked.repartition(max(1, n // BLOCK_ROWS)), pivots), "query_blocks").select(
         F.col("width").alias("q_width"), F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"),
-        F.col("away").alias("q_away"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))).alias("part"))
+        F.col("away").alias("q_away"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,6 +120,8 @@ def top_k(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
                 away = np.frombuffer(cell["away"]).reshape(len(ids), -1)
                 q_away = np.frombuffer(cell["q_away"]).reshape(len(query_ids), -1)
                 squares = _squares(own)
+                if exact_in_floats(own, asked_for):
+                    own, asked_for = own.astype(float), asked_for.astype(float)
                 found = [best_in_block(q, i, a, ids, own, squares, away, k)
                          for q, i, a in zip(asked_for, query_ids, q_away, strict=True)]
                 yield pa.RecordBatch.from_arrays(
@@ -125,6 +129,6 @@ def top_k(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
                      pa.array(np.concatenate([f[0] for f in found])), pa.array(np.concatenate([f[1] for f in found]))],
                     names=["query_id", "vec_id", "score"])
 
-    found = blocks.join(asked, "part").drop("part").mapInArrow(search, "query_id long, vec_id long, score long")
+    found = blocks.crossJoin(asked).mapInArrow(search, "query_id long, vec_id long, score long")
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

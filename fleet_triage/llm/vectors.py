@@ -31,6 +31,17 @@ def whole_numbers(column: pa.Array, scale: float = 256.0) -> tuple[np.ndarray, n
     return np.where(inside, np.where(inside, scaled, 0).astype(np.int64), np.where(scaled > 0, MOST, LEAST)), usable
 
 
+def _product_bound(a: np.ndarray, b: np.ndarray) -> float:
+    """No partial sum of an inner product of a row of ``a`` and one of ``b`` is larger."""
+    largest = [float(np.abs(x.astype(np.float64)).max(initial=0)) for x in (a, b)]
+    return largest[0] * largest[1] * max(a.shape[1], b.shape[1])
+
+
+def exact_in_floats(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether floating point holds all inner products of whole-numbered ``a`` and ``b`` exactly."""
+    return _product_bound(a, b) < 2.0 ** 53
+
+
 def scores(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Exact inner products of all rows of ``a`` with all of ``b``, held within 64 bits.
 
@@ -39,8 +50,7 @@ def scores(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """
     width = max(a.shape[1], b.shape[1])
     a, b = (np.pad(x, ((0, 0), (0, width - x.shape[1]))) for x in (a, b))
-    largest = [float(np.abs(x.astype(np.float64)).max(initial=0)) for x in (a, b)]
-    bound = largest[0] * largest[1] * width
+    bound = _product_bound(a, b)
     if bound < 2.0 ** 53:
         return (a.astype(np.float64) @ b.astype(np.float64).T).astype(np.int64)
     if bound < 2.0 ** 62:

@@ -26,6 +26,21 @@ def test_top_k_equals_brute_force(spark):
     assert nearest.top_k(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_queries_are_not_copied_to_groups_of_candidates(spark, capsys):
+    rows = [(i, [float(i % 7), float(i % 5), 1.0]) for i in range(200)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest.top_k(table, F.col("vec_id") % 20 == 0)
+    found.explain()
+    assert "Generate explode" not in capsys.readouterr().out
+    expected = sorted(map(tuple, found.collect()))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with many queries
+    try:
+        assert sorted(map(tuple, nearest.top_k(table, F.col("vec_id") % 20 == 0).collect())) == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_repeated_query_ids_are_asked_by_a_usable_vector(spark):
     rows = [(1, None), (1, [float("nan"), 1.0]), (1, [2.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [0.0, 1.0])]
     for order in (rows, rows[::-1]):
