@@ -34,11 +34,13 @@ Found = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 def _met(anchors: DataFrame, candidates: DataFrame, names: list[str],
          choose: Callable[[np.ndarray, dict, dict], Found]) -> DataFrame:
-    """(anchor_id, slot, vec_id, score) that ``choose`` keeps of every anchor block against every candidate block."""
-    groups = max(1, min(int(anchors.sparkSession.conf.get("spark.sql.shuffle.partitions")), candidates.count()))
-    every = F.sequence(F.lit(0), F.lit(groups - 1))
-    asked = anchors.select(*[F.col(c).alias(f"a_{c}") for c in anchors.columns], F.explode(every).alias("part"))
-    parts = candidates.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int"))
+    """(anchor_id, slot, vec_id, score) that ``choose`` keeps of every anchor block against every candidate block.
+
+    Both are written tables that tasks read for themselves; Spark sends the
+    anchors to all tasks only while they are few.
+    """
+    anchors = written(anchors, "anchor_blocks")
+    asked = anchors.select(*[F.col(c).alias(f"a_{c}") for c in anchors.columns])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -53,7 +55,7 @@ def _met(anchors: DataFrame, candidates: DataFrame, names: list[str],
                     [pa.array(asking["vec_id"][at]), pa.array(slot), pa.array(own["vec_id"][column]),
                      pa.array(found[at, column])], names=["anchor_id", "slot", "vec_id", "score"])
 
-    return parts.join(asked, "part").drop("part").mapInArrow(search, "anchor_id long, slot long, vec_id long, score long")
+    return candidates.crossJoin(asked).mapInArrow(search, "anchor_id long, slot long, vec_id long, score long")
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:

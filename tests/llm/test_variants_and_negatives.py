@@ -85,6 +85,22 @@ def test_negatives_equal_brute_force(spark, scale):
     assert hard_negatives.hard_negatives(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_anchors_are_not_copied_to_groups_of_candidates(spark, capsys):
+    rows = [(i, [float(i % 7), float(i % 5), 1.0], i % 3) for i in range(200)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = hard_negatives.hard_negatives(table, F.col("vec_id") % 20 == 0)
+    found.explain()
+    assert "Generate explode" not in capsys.readouterr().out
+    expected = sorted(map(tuple, found.collect()))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with many anchors
+    try:
+        again = hard_negatives.hard_negatives(table, F.col("vec_id") % 20 == 0)
+        assert expected and sorted(map(tuple, again.collect())) == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_scores_stay_exact_beyond_floating_point():
     a = np.array([[(1 << 40) + 1, 1], [MOST := vectors.MOST, 5]], dtype=np.int64)
     b = np.array([[(1 << 20) + 3, -1], [7, MOST]], dtype=np.int64)
