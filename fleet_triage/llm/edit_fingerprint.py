@@ -39,6 +39,8 @@ CHOICES = 8
 """Different representatives that the bands of one large group have, for each turn."""
 TURNS = 3
 """Representatives of a band's largest group that each document outside it is compared with."""
+CROWD_BLOCK = 2048
+"""Members of a large band that one task compares with those still outside the band's largest group."""
 SLICE_CHARS = 12 << 20
 _random = np.random.default_rng(20240229)
 MOVES = (_random.random((4096, 256)) < 0.5).astype(np.uint8)
@@ -187,6 +189,29 @@ def _representative(turn: int, columns: list[str]) -> Column:
     return F.min(F.struct(order.alias("order"), *columns))
 
 
+def _apart(crowds: DataFrame, roots: DataFrame, columns: list[str]) -> DataFrame:
+    """(x, y): all pairs of members of a large band that may be alike and have different ``roots``.
+
+    Members outside the band's largest group meet all others. A band is dealt
+    over tasks in blocks of about ``CROWD_BLOCK`` members.
+    """
+    placed = crowds.join(broadcast_if_small(roots), F.col("key") == F.col("node"), "left").withColumn(
+        "root", F.coalesce("root", "key")).drop("node")
+    groups = placed.groupBy("at", "root").agg(F.count("*").alias("n")).groupBy("at").agg(
+        F.max(F.struct("n", "root")).alias("largest"), F.count("*").alias("groups"), F.sum("n").alias("n"))
+    mixed = written(groups.where("groups > 1").select(
+        F.col("at").alias("mixed"), F.col("largest.root").alias("of"), F.ceil(F.col("n") / CROWD_BLOCK).alias("blocks")),
+        "mixed_bands")
+    members = written(placed.join(broadcast_if_small(mixed), F.col("at") == F.col("mixed")).drop("mixed"), "mixed_members")
+    outside = members.where("root <> of").select(
+        "at", "root", F.struct(*columns).alias("x"), F.explode(F.sequence(F.lit(1).cast("long"), "blocks")).alias("block"))
+    others = members.select("at", F.col("root").alias("other"), "of", F.struct(*columns).alias("y"),
+                            (F.pmod(F.xxhash64("key"), F.col("blocks")) + 1).alias("block"))
+    return outside.join(others, ["at", "block"]).where(
+        (F.col("root") != F.col("other")) & ((F.col("other") == F.col("of")) | (F.col("x.key") < F.col("y.key")))
+        & _may_be_alike("x", "y")).select("x", "y")
+
+
 def near_copies(printed: DataFrame) -> DataFrame:
     """``printed`` (doc_id, fingerprint, ...) with ``near_group``: the smallest ``doc_id`` that links reach.
 
@@ -194,12 +219,10 @@ def near_copies(printed: DataFrame) -> DataFrame:
     all such pairs share a band. In a band of at most ``FEW`` documents every
     pair is compared. In a larger one all members are compared with one
     representative, and those still outside the band's largest group then with
-    ``TURNS`` members of that group. Similar bands choose different ones, so a
-    document meets dozens. Work thus grows with the members of a band, not with
-    their pairs; a link can be missed only if its two documents share none but
-    large bands and are alike to no representative in common. Two bits of each
-    sample first rule out pairs that differ too much. ``printed`` is read
-    several times, so it should be a written table.
+    ``TURNS`` members of that group, which links nearly all of them. Last, every
+    pair of the band that no links join yet is compared too, so none is missed.
+    Two bits of each sample first rule out pairs that differ too much.
+    ``printed`` is read several times, so it should be a written table.
     """
     prints = printed.select("doc_id", F.xxhash64("fingerprint").alias("key"), "fingerprint")
     columns = ["key", *SIGNS, "room"]
@@ -227,6 +250,7 @@ def near_copies(printed: DataFrame) -> DataFrame:
         largest.where("groups > 1").select("at", F.col("largest.root").alias("of"), "largest.chosen"), "at").where("root <> of")
     late = outside.select("y", F.explode("chosen").alias("x")).where(_may_be_alike("x", "y"))
     roots = _joined(roots, _alike(late.select(*ends), prints), "near_groups")
+    roots = _joined(roots, _alike(_apart(crowds, roots, columns).select(*ends), prints), "near_groups")
     held = prints.groupBy("key").agg(F.min("doc_id").alias("least"), F.count("*").alias("n"))
     held = written(held.join(broadcast_if_small(roots), F.col("key") == F.col("node"), "left").select(
         "key", F.coalesce("root", "key").alias("root"), "least", "n"), "distinct_fingerprints")

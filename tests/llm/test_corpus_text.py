@@ -180,6 +180,24 @@ def test_fingerprints_cover_the_beginning():
     assert 0.8 < edit_fingerprint.likeness(a, b)[0] < 1
 
 
+def test_links_within_large_bands_are_not_missed(spark, monkeypatch):
+    for name, value in {"FEW": 1, "CHOICES": 1, "TURNS": 1, "CROWD_BLOCK": 16}.items():
+        monkeypatch.setattr(edit_fingerprint, name, value, raising=False)
+    rng = np.random.default_rng(3)
+    # Samples of texts along several chains: each is alike to its neighbours only, and shares no small band with them.
+    found = np.zeros((240, edit_fingerprint.BLOCKS, edit_fingerprint.SAMPLES), dtype=np.uint8)
+    for i in range(len(found)):
+        found[i, :3] = found[i - 1, :3] if i % 60 else rng.integers(1, 200, (3, edit_fingerprint.SAMPLES))
+        found[i, 2, [*range(i % 3, 24, 3), 24 + i % 4, 28 + i % 4]] = rng.integers(1, 200, 10)
+    group = np.arange(len(found))
+    for i in range(len(found)):
+        for j in np.flatnonzero(edit_fingerprint.likeness(found, found[i:i + 1]) >= edit_fingerprint.LEAST_LIKENESS):
+            group[np.isin(group, [group[i], group[j]])] = min(group[i], group[j])
+    prints = spark.createDataFrame(list(enumerate(edit_fingerprint.fingerprints(found))), "doc_id long, fingerprint string")
+    near = {r["doc_id"]: r["near_group"] for r in edit_fingerprint.near_copies(prints).collect()}
+    assert 1 < len(set(near.values())) < len(found) and near == dict(enumerate(group.tolist()))
+
+
 def test_near_copies_equal_brute_force(spark):
     rng = random.Random(10)
     opening = " ".join(words(rng, 12))
