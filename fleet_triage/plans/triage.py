@@ -5,11 +5,10 @@ rank, narrow to one account's long-idle sessions, write the commands, see what
 is left) across a whole fleet's stored snapshots, in one pass:
 
 1. validate the never-null columns, remove copies (combined map-side) and
-   write the distinct sessions once, as Parquet under the shared checkpoint
-   folder, so each later step reads only the columns it needs;
-2. write the activity report and the idle report, longest first, and the kill
-   scripts from it;
-3. write the sessions left once the targeted rows are removed.
+   write every distinct session once: those that remain as the run's output,
+   the targeted ones under the shared checkpoint folder;
+2. write the activity report from both, and the idle report from the targeted
+   ones, longest first, and the kill scripts from it.
 
 A session is targeted exactly when it passes the idle-report condition, and
 copies of a row are identical, so the remaining sessions are the rows that fail
@@ -54,17 +53,20 @@ def triage(
 ) -> TriageOutputs:
     """Run the triage over session rows ``df`` and write its outputs under ``out_dir``."""
     spark = df.sparkSession
-    path = new_output_dir(spark, "triage_sessions")
-    distinct_sessions(never_null_guard(df)).write.parquet(path)
-    sessions = read_processlist(spark, path, check=False)
+    path = new_output_dir(spark, "targeted_sessions")
     out = outputs_under(out_dir)
-    activity_columns(sessions).orderBy(*report_order()).write.mode("errorifexists").parquet(out.activity_report)
-    targeted = idle_predicate(sessions, user, over_seconds, exact)
-    idle = idle_columns(sessions.where(targeted))
-    idle.orderBy(*report_order()).write.mode("errorifexists").parquet(out.idle_report)
+    valid = never_null_guard(df)
+    targeted = F.coalesce(idle_predicate(valid, user, over_seconds, exact), F.lit(False))
+    remaining = distinct_sessions(valid.where(~targeted)).select(*SESSION_COLUMNS)
+    remaining.write.mode("errorifexists").option("compression", "zstd").parquet(out.remaining_sessions)
+    distinct_sessions(valid.where(targeted)).write.option("compression", "zstd").parquet(path)
+    targets = read_processlist(spark, path, check=False)
+    sessions = remaining_sessions(spark, out).unionByName(targets)
+    activity = activity_columns(sessions).orderBy(*report_order())
+    activity.write.mode("errorifexists").option("compression", "zstd").parquet(out.activity_report)
+    idle = idle_columns(targets)
+    idle.orderBy(*report_order()).write.mode("errorifexists").option("compression", "zstd").parquet(out.idle_report)
     write_kill_scripts(idle, out.kill_scripts)
-    remaining = sessions.where(~F.coalesce(targeted, F.lit(False)))
-    remaining.select(*SESSION_COLUMNS).write.mode("errorifexists").parquet(out.remaining_sessions)
     return out
 
 

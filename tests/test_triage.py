@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import sys
+
 from fixtures import EDGE_ROWS, edge_sessions
 
 from fleet_triage import plans
@@ -30,3 +33,10 @@ def test_triage_writes_reports_scripts_and_what_remains(spark, scratch_dir):
     left = plans.remaining_sessions(spark, out).collect()
     assert sorted((r["server_id"], r["id"]) for r in left) == [
         ("a", 2), ("a", 5), ("a", 6), ("a", 7), ("a", 9), ("a", 10), ("b", 1)]
+
+
+def test_only_targeted_sessions_are_written_beside_what_remains(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(sys.modules["fleet_triage.plans.triage"], "new_output_dir", lambda spark, name: f"{scratch_dir}/{name}")
+    plans.triage(edge_sessions(spark, copies=3), f"{scratch_dir}/run", "app", 3600)
+    (beside,) = [f for f in os.listdir(scratch_dir) if f != "run"]
+    assert spark.read.parquet(f"{scratch_dir}/{beside}").count() == len(TARGETS)
