@@ -370,8 +370,9 @@ def snapshot_history_merge(spark: SparkSession, tables_dir: str, out_dir: str |
     out = (out_dir or new_output_dir(spark, "snapshot_history")).rstrip("/")
     ingested = _ingest(spark, tables_dir, f"{out}/lines", "ingest_lines")
     valid = line_source.read_ingested(spark, ingested, with_received_at=True)
-    history = ops.distinct_sessions(_snapshots(spark, tables_dir))
-    plans.merge_history(history, valid).write.mode("errorifexists").parquet(f"{out}/history")
+    plans.merge_history(_snapshots(spark, tables_dir), valid).write.mode("errorifexists").option(
+        "compression", "zstd").parquet(f"{out}/history")
     written = read_processlist(spark, f"{out}/history", check=False)
-    plans.merge_history(written, valid).write.mode("errorifexists").parquet(f"{out}/history_rerun")
+    plans.merge_history(written, valid).write.mode("errorifexists").option(
+        "compression", "zstd").parquet(f"{out}/history_rerun")
     return read_processlist(spark, f"{out}/history_rerun", check=False)

@@ -62,3 +62,16 @@ def test_merging_the_same_lines_again_changes_nothing(spark):
     once = plans.merge_history(rows(spark, HISTORY * 2), lines)
     twice = plans.merge_history(once, lines)
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
+
+
+def test_rows_and_lines_are_shuffled_once(spark):
+    merged = plans.merge_history(rows(spark, HISTORY * 2), valid_lines(spark))
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_rows_without_a_whole_key_are_neither_replaced_nor_lost(spark):
+    unnamed = [("a", None, "app", "Sleep", 1)]
+    line = valid_lines(spark).limit(1).selectExpr(
+        *["CAST(NULL AS BIGINT) AS id" if c == "id" else c for c in VALID_SCHEMA.fieldNames()])
+    merged = plans.merge_history(rows(spark, unnamed * 2), line)
+    assert sorted((r["id"], r["time"]) for r in merged.collect()) == [(None, 1), (None, 11)]
