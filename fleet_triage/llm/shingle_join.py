@@ -8,7 +8,8 @@ extended to its whole set, cut into classes of shingles: one more class than
 two similar sets can differ in shingles, so at least one class is the same in
 both, and that combination of shingles is the key. Long texts share single
 shingles by chance with very many others, so large sets are indexed by their
-classes alone. Pairs that meet under a key
+classes alone, and the larger a set is, the more shingles a class needs to be
+indexed. Pairs that meet under a key
 are first tested by a bitmap that bounds their difference from below, then
 verified on their whole sets.
 
@@ -44,6 +45,8 @@ MANY_CLASSES = 64
 Similar sets then lack a common class only if their differences hit every
 other one, which is less likely than two equal 64-bit hashes.
 """
+SAME_HASH = 64 * np.log(2)
+"""How unlikely two equal 64-bit hashes are, as a negative natural logarithm."""
 MOST_SHINGLES = 1 << 40
 
 
@@ -56,6 +59,8 @@ class Likeness:
         self.levels = ratio ** np.arange(int(np.log(MOST_SHINGLES) / np.log(ratio)) + 3)
         self.large = int(FULL_BITMAP * (100 + percent) / (2 * (100 - percent))) if percent < 100 else MOST_SHINGLES
         """Sets from this size on may differ in so many shingles that the bitmap rules few out."""
+        self.fullness = np.array([self._fullness(level) for level in range(len(self.levels) - 1)])
+        """By size level, how many shingles an indexed class has at least."""
 
     def prefix(self, sizes: np.ndarray) -> np.ndarray:
         """How many shingles of a set to index so that similar sets share one."""
@@ -70,6 +75,25 @@ class Likeness:
         largest = np.floor(self.levels[level + 1])
         return (2 * largest * (100 - self.percent) / (100 + self.percent)).astype(np.int64) + 1
 
+    def _fullness(self, level: int) -> int:
+        """The most shingles to ask of a class while similar sets still have such a class in common.
+
+        Similar sets differ in fewer shingles than there are classes, so each
+        class is the same in both with a chance of at least 1/e. Shingles in
+        common fall into classes at random, ``shared`` on average or more.
+        """
+        count = int(self.classes(np.array([level]))[0])
+        if count < MANY_CLASSES:
+            return 0
+        shared = self.levels[level] * self.percent / 100 / count
+        least, chance = 1, np.exp(-shared) * shared
+        fuller = 1 - np.exp(-shared) - chance
+        while count * fuller / np.e >= SAME_HASH:
+            least += 1
+            chance *= shared / least
+            fuller -= chance
+        return least
+
     def can_link(self, n: Column, other: Column, difference: Column) -> Column:
         """Whether sets of these sizes that differ in at least ``difference`` shingles may be similar."""
         return ((F.least(n, other) * 100 >= F.greatest(n, other) * self.percent)
@@ -90,15 +114,14 @@ def _class_keys(hashes: np.ndarray, offsets: np.ndarray, like: Likeness) -> tupl
         own, part = doc[used], hashes[used]
         at = first[own] + ((part >> np.uint64(17)) % count[own].astype(np.uint64)).astype(np.int64)
         sums = np.zeros(int(count.sum()), dtype=np.uint64)
-        filled = np.zeros(len(sums), dtype=bool)
-        filled[at] = True
+        held = np.bincount(at, minlength=len(sums))
         mixed = part * np.uint64(0x9E3779B97F4A7C15)
         np.add.at(sums, at, mixed ^ (mixed >> np.uint64(32)))
         owner = np.repeat(np.arange(len(sizes)), count)
         place = np.arange(len(sums)) - first[owner]
         salt = (place * 1_000_003 + level[owner] * 7_919 + 1).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
         sums = (sums ^ salt) * np.uint64(0xBF58476D1CE4E5B9)
-        used = filled | (count[owner] < MANY_CLASSES)
+        used = held >= like.fullness[level[owner]]
         keys.append((sums ^ (sums >> np.uint64(31)))[used])
         owners.append(owner[used])
     owner = np.concatenate(owners)

@@ -282,3 +282,14 @@ def test_long_texts_that_share_a_passage_never_meet(spark):
     like = shingle_join.Likeness(80)
     sets = shingle_join.describe_sets(docs.where("doc_id % 5 = 4"), 5, like)
     assert shingle_join._members(sets, like).select("key").distinct().count() == 2
+
+
+def test_long_texts_do_not_meet_by_one_common_sentence(spark):
+    words = np.random.default_rng(7).integers(0, 10**9, (400, 1500)).astype(str)
+    texts = [" ".join(w) + " a sentence that all of them end with" for w in words]
+    texts.append(" ".join(texts[0].split()[:1350]) + " and another end")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    like = shingle_join.Likeness(80)
+    sets = shingle_join.describe_sets(docs, 5, like).cache()
+    met = shingle_join._members(sets, like).select("key").distinct().join(sets, "key")
+    assert sorted(r["doc_id"] for r in met.select("doc_id").collect()) == [0, 400]
