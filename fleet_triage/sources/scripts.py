@@ -34,13 +34,15 @@ def write_kill_scripts(report: DataFrame, path: str) -> None:
     with the partition columns, so the partitioned writer keeps the line order
     instead of re-sorting. The commands are text for an operator to review: ids
     must be rechecked on the live server first, since they are reused after
-    restarts.
+    restarts. Each task moves its own files into place when it ends; otherwise
+    one process would move all of them, one by one, after the last task.
     """
     (report.select(*KEY, "running_seconds", "id", "kill_cmd")
      .repartition(writer_tasks(report.sparkSession), *KEY)
      .sortWithinPartitions(*KEY, F.col("running_seconds").desc_nulls_last(), "id")
      .select(*KEY, "kill_cmd")
-     .write.mode("errorifexists").partitionBy(*KEY).text(path))
+     .write.mode("errorifexists").option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+     .partitionBy(*KEY).text(path))
 
 
 def read_kill_scripts(spark: SparkSession, path: str) -> DataFrame:
