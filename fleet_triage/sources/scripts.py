@@ -27,21 +27,23 @@ def write_kill_scripts(report: DataFrame, path: str) -> None:
     """Write ``kill_cmd`` of an idle or activity report as text, one file per snapshot.
 
     Files land in ``server_id=.../captured_at=.../`` folders; lines are longest
-    first (seconds descending, then id). Hash-partitioning on the snapshot key
-    puts each snapshot in exactly one task, so it gets one file; a snapshot is
-    bounded by its server's connection limit, so no task holds an unbounded
-    group. The files are spread over ``writer_tasks`` tasks. The sort starts
-    with the partition columns, so the partitioned writer keeps the line order
-    instead of re-sorting. The commands are text for an operator to review: ids
-    must be rechecked on the live server first, since they are reused after
-    restarts. Each task moves its own files into place when it ends; otherwise
-    one process would move all of them, one by one, after the last task.
+    first (seconds descending, then id). Hash-partitioning on the server and month
+    puts each snapshot in exactly one task, so it gets one file; a task holds
+    script lines only, and a server has a bounded number of snapshots in a month.
+    The files are spread over ``writer_tasks`` tasks. The sort starts with the
+    partition columns, so the partitioned writer keeps the line order instead of
+    re-sorting. The commands are text for an operator to review: ids must be
+    rechecked on the live server first, since they are reused after restarts.
+
+    Time goes into creating folders and files, not into their bytes. A server's
+    folder is therefore made by one task as a rule, and moved into place as a
+    whole at the end; tasks that move their own files make every folder twice.
     """
     (report.select(*KEY, "running_seconds", "id", "kill_cmd")
-     .repartition(writer_tasks(report.sparkSession), *KEY)
+     .repartition(writer_tasks(report.sparkSession), "server_id", F.date_trunc("month", "captured_at"))
      .sortWithinPartitions(*KEY, F.col("running_seconds").desc_nulls_last(), "id")
      .select(*KEY, "kill_cmd")
-     .write.mode("errorifexists").option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+     .write.mode("errorifexists").option("mapreduce.fileoutputcommitter.algorithm.version", "1")
      .partitionBy(*KEY).text(path))
 
 

@@ -14,6 +14,7 @@ from fleet_triage import plans
 from fleet_triage.schema import SESSION_COLUMNS
 from fleet_triage.sources.archive import read_archive, write_archive
 from fleet_triage.sources.processlist import read_processlist
+from fleet_triage.sources.scripts import read_kill_scripts, write_kill_scripts
 
 
 @pytest.mark.parametrize("fmt", ["parquet", "json"])
@@ -77,3 +78,17 @@ def test_report_plans_stay_in_the_jvm(spark, report):
     plan = report(edge_sessions(spark))._jdf.queryExecution().executedPlan().toString()
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas"):
         assert python_node not in plan
+
+
+def test_one_task_writes_a_servers_scripts_of_a_month(spark, scratch_dir):
+    report = spark.range(120).selectExpr(
+        "concat('db', id % 3) AS server_id", "timestamp_ntz'2026-02-01' + make_interval(0, 0, 0, cast(id % 20 AS int)) AS captured_at",
+        "id", "1 AS running_seconds", "concat('KILL ', id, ';') AS kill_cmd")
+    path = os.path.join(scratch_dir, "scripts")
+    write_kill_scripts(report, path)
+    for server in range(3):
+        folder = os.path.join(path, f"server_id=db{server}")
+        files = [f for _, _, names in os.walk(folder) for f in names if f.startswith("part-")]
+        assert len(files) == 20
+        assert len({f.split("-")[1] for f in files}) == 1
+    assert read_kill_scripts(spark, path).count() == 120
