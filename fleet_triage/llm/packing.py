@@ -27,7 +27,9 @@ from fleet_triage.llm.batches import slices
 
 END_ID = 1
 WAITING = 2048
-KNOWN_WORDS = 800_000
+KNOWN_WORDS = 300_000
+MARKS = 1 << 23
+"""Bytes that mark, by hash, which words were tokenised before."""
 LATIN_END = "\u0250"
 SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
 """Bytes that byte-level vocabularies write as the character of that number; the rest follow from 256 on."""
@@ -129,8 +131,8 @@ class WordEncoder(dict):
     """Ids of whole texts by a tokenizer that is byte-level and ignores ASCII case.
 
     It must never join words across white space, always part a letter from a
-    full stop or comma after it, and take a run of Latin letters as one word. Each distinct word is tokenised
-    when it is first looked up and then remembered, up to ``KNOWN_WORDS``.
+    full stop or comma after it, and take a run of Latin letters as one word. Words are remembered from the
+    second time they are tokenised, up to ``KNOWN_WORDS``, since most distinct words of a corpus come only once.
     Texts that hold a special token, in whatever case, are tokenised whole.
     """
 
@@ -138,6 +140,7 @@ class WordEncoder(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
+        self.met = bytearray(MARKS)
         special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(special) or r"(?!)", re.IGNORECASE)
 
@@ -150,13 +153,17 @@ class WordEncoder(dict):
             ids = np.array([t.id for t in self.model.tokenize(letters)], dtype="<u4").tobytes()
         else:
             ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        self[word] = ids
+        mark = hash(word) % len(self.met)
+        if self.met[mark]:
+            self[word] = ids
+        self.met[mark] = 1
         return ids
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of ``text`` as unsigned 32-bit numbers."""
         if len(self) > KNOWN_WORDS:
             self.clear()
+            self.met = bytearray(MARKS)
         if self.special.search(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
         words = text.encode().lower().decode().replace("\n", " ").split(" ")
