@@ -32,11 +32,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
 
 
 def slices(batch: pa.RecordBatch, column: str = "text", max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Row slices of ``batch`` whose ``column`` holds about ``max_bytes``; a longer text comes alone."""
+    """Row slices of ``batch`` whose ``column`` holds about ``max_bytes``; a longer text comes alone.
+
+    A column of whole numbers gives the sizes themselves.
+    """
     if batch.num_rows == 0:
         return
-    sizes = pc.fill_null(pc.binary_length(batch.column(batch.schema.get_field_index(column))), 0)
-    ends = np.cumsum(np.asarray(sizes, dtype=np.int64))
+    sizes = batch.column(batch.schema.get_field_index(column))
+    if not pa.types.is_integer(sizes.type):
+        sizes = pc.binary_length(sizes)
+    ends = np.cumsum(np.asarray(pc.fill_null(sizes, 0), dtype=np.int64))
     start = 0
     while start < batch.num_rows:
         before = ends[start - 1] if start else 0

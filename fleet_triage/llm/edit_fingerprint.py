@@ -11,6 +11,7 @@ and the share of equal samples verifies them.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator, Sequence
 from functools import reduce
 
@@ -189,14 +190,18 @@ def _representative(turn: int, columns: list[str]) -> Column:
     return F.min(F.struct(order.alias("order"), *columns))
 
 
-def _apart(crowds: DataFrame, roots: DataFrame, columns: list[str]) -> DataFrame:
-    """(x, y): all pairs of members of a large band that may be alike and have different ``roots``.
+def _placed(crowds: DataFrame, roots: DataFrame) -> DataFrame:
+    """(key, root, at, s0, ..., room): members of large bands with their group, which is looked up once per fingerprint."""
+    return crowds.join(broadcast_if_small(roots), F.col("key") == F.col("node"), "left").select(
+        "key", F.coalesce("root", "key").alias("root"), F.inline("bands"))
+
+
+def _apart(placed: DataFrame, columns: list[str]) -> DataFrame:
+    """(x, y): all pairs of members of a large band that may be alike and have different roots.
 
     Members outside the band's largest group meet all others. A band is dealt
     over tasks in blocks of about ``CROWD_BLOCK`` members.
     """
-    placed = crowds.join(broadcast_if_small(roots), F.col("key") == F.col("node"), "left").withColumn(
-        "root", F.coalesce("root", "key")).drop("node")
     groups = placed.groupBy("at", "root").agg(F.count("*").alias("n")).groupBy("at").agg(
         F.max(F.struct("n", "root")).alias("largest"), F.count("*").alias("groups"), F.sum("n").alias("n"))
     mixed = written(groups.where("groups > 1").select(
@@ -234,15 +239,16 @@ def near_copies(printed: DataFrame) -> DataFrame:
     lists = members.where("few").groupBy("at").agg(F.collect_set(F.struct(*columns)).alias("all"))
     pairs = lists.select(F.posexplode("all").alias("i", "x"), "all").select(
         "x", F.explode(F.slice("all", F.col("i") + 2, FEW)).alias("y")).where(_may_be_alike("x", "y"))
-    crowds = written(members.where("not few").drop("few").distinct(), "crowded_bands")
-    first = crowds.groupBy("at").agg(_representative(0, columns).alias("x"))
-    star = crowds.select("at", F.struct(*columns).alias("y")).join(first, "at").where(
+    crowds = written(members.where("not few").groupBy("key").agg(
+        F.collect_set(F.struct("at", *SIGNS, "room")).alias("bands")), "crowded_bands")
+    crowded = crowds.select("key", F.inline("bands"))
+    first = crowded.groupBy("at").agg(_representative(0, columns).alias("x"))
+    star = crowded.select("at", F.struct(*columns).alias("y")).join(first, "at").where(
         (F.col("x.key") != F.col("y.key")) & _may_be_alike("x", "y"))
     ends = [F.col("x.key").alias("a"), F.col("y.key").alias("b")]
     links = _alike(pairs.select(*ends).union(star.select(*ends)), prints)
     roots = written(connected(links), "near_groups")
-    placed = written(crowds.join(broadcast_if_small(roots), F.col("key") == F.col("node"), "left").withColumn(
-        "root", F.coalesce("root", "key")).drop("node"), "placed_members")
+    placed = written(_placed(crowds, roots), "placed_members")
     chosen = F.array(*[_representative(turn + 1, columns) for turn in range(TURNS)]).alias("chosen")
     groups = placed.groupBy("at", "root").agg(F.count("*").alias("n"), chosen)
     largest = groups.groupBy("at").agg(F.max(F.struct("n", "root", "chosen")).alias("largest"), F.count("*").alias("groups"))
@@ -250,7 +256,7 @@ def near_copies(printed: DataFrame) -> DataFrame:
         largest.where("groups > 1").select("at", F.col("largest.root").alias("of"), "largest.chosen"), "at").where("root <> of")
     late = outside.select("y", F.explode("chosen").alias("x")).where(_may_be_alike("x", "y"))
     roots = _joined(roots, _alike(late.select(*ends), prints), "near_groups")
-    roots = _joined(roots, _alike(_apart(crowds, roots, columns).select(*ends), prints), "near_groups")
+    roots = _joined(roots, _alike(_apart(_placed(crowds, roots), columns).select(*ends), prints), "near_groups")
     held = prints.groupBy("key").agg(F.min("doc_id").alias("least"), F.count("*").alias("n"))
     held = written(held.join(broadcast_if_small(roots), F.col("key") == F.col("node"), "left").select(
         "key", F.coalesce("root", "key").alias("root"), "least", "n"), "distinct_fingerprints")
@@ -261,13 +267,21 @@ def near_copies(printed: DataFrame) -> DataFrame:
         *[printed[c] for c in printed.columns], F.coalesce(groups["near_group"], printed["doc_id"]).alias("near_group"))
 
 
+@F.arrow_udf(T.BinaryType())
+def compressed(texts: pa.Array) -> pa.Array:
+    """Each text's UTF-8 bytes, compressed more tightly than shuffled rows are."""
+    return pa.array([None if t is None else zlib.compress(t.encode(), 1) for t in texts.to_pylist()], pa.binary())
+
+
 def with_next(docs: DataFrame) -> DataFrame:
-    """Rows (stretch, doc_id, text, ahead) laid out so that each document stands before the next one.
+    """Rows (stretch, doc_id, packed, size, ahead) laid out so that each document stands before the next one.
+
+    ``packed`` is the compressed text and ``size`` its length in bytes before that.
 
     Documents are cut into stretches of ascending ``doc_id`` (null first, equal
     ids in one stretch); each stretch ends with a copy of the document after
     it, marked ``ahead``, and the last one with the first document. Only ids are
-    read to plan this; texts are shuffled once.
+    read to plan this; texts are shuffled once, compressed.
     """
     spark = docs.sparkSession
     place = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
@@ -284,10 +298,12 @@ def with_next(docs: DataFrame) -> DataFrame:
     copies = F.when(F.col("before").isNull(), F.array(F.struct(F.col("own").alias("stretch"), F.lit(False).alias("ahead")))
                     ).otherwise(F.array(F.struct(F.col("own").alias("stretch"), F.lit(False).alias("ahead")),
                                         F.struct(F.col("before").alias("stretch"), F.lit(True).alias("ahead"))))
-    return (rows.select("doc_id", "text", "place", F.inline(copies))
+    packed = rows.select("doc_id", compressed("text").alias("packed"), F.octet_length("text").alias("size"),
+                         F.xxhash64("text").alias("hash"), "place", copies.alias("copies"))
+    return (packed.select("doc_id", "packed", "size", "hash", "place", F.inline("copies"))
             .repartition("stretch")
-            .sortWithinPartitions("stretch", "ahead", "place", F.xxhash64("text"))
-            .select("stretch", "doc_id", "text", "ahead"))
+            .sortWithinPartitions("stretch", "ahead", "place", "hash")
+            .select("stretch", "doc_id", "packed", "size", "ahead"))
 
 
 def compare_with_edits(docs: DataFrame) -> DataFrame:
@@ -303,7 +319,10 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: pa.RecordBatch | None = None
         for batch in batches:
-            for piece in slices(batch, max_bytes=SLICE_CHARS):
+            for packed in slices(batch, "size", SLICE_CHARS):
+                texts = [None if t is None else zlib.decompress(t).decode() for t in packed.column(2).to_pylist()]
+                piece = pa.RecordBatch.from_arrays(
+                    [packed.column(1), pa.array(texts, pa.string()), packed.column(4)], names=["doc_id", "text", "ahead"])
                 joined = piece if held is None else pa.Table.from_batches([held, piece]).combine_chunks().to_batches()[0]
                 held = joined.slice(joined.num_rows - 1)
                 if joined.num_rows > 1:
@@ -319,12 +338,12 @@ def _compared(rows: pa.RecordBatch, names: list[str]) -> pa.RecordBatch:
 
     In a stretch only the first copied row counts: a row marked ``ahead`` gives no result itself.
     """
-    texts = [t or "" for t in rows.column(2).to_pylist()]
+    texts = [t or "" for t in rows.column(1).to_pylist()]
     edited = [t[:len(t) - len(t) // 4] + after[:len(t) // 4] for t, after in zip(texts, texts[1:], strict=False)]
     own, changed = samples(texts), samples(edited)
     out = pa.RecordBatch.from_arrays([
-        rows.column(1).slice(0, len(edited)), pa.array([len(t) for t in texts[:-1]], pa.int64()),
+        rows.column(0).slice(0, len(edited)), pa.array([len(t) for t in texts[:-1]], pa.int64()),
         pa.array([hashlib.sha256(t.encode()).hexdigest() for t in edited]),
         pa.array(fingerprints(own[:-1])), pa.array(fingerprints(changed)),
         pa.array(likeness(own[:-1], changed)), pa.array(likeness(own[:-1], own[1:]))], names=names)
-    return out.filter(pa.array(~np.array(rows.column(3).to_pylist()[:-1], dtype=bool)))
+    return out.filter(pa.array(~np.array(rows.column(2).to_pylist()[:-1], dtype=bool)))

@@ -172,6 +172,16 @@ def test_fingerprints_follow_edits(spark, odd):
     assert edit_fingerprint.compare_with_edits(odd.limit(0)).count() == 0
 
 
+def test_texts_are_laid_out_compressed(spark):
+    text = "the same words again " * 200
+    docs = spark.createDataFrame([(i, text) for i in range(6)] + [(6, None)], "doc_id long, text string")
+    rows = [r for r in edit_fingerprint.with_next(docs).collect() if not r["ahead"]]
+    assert sorted(r["doc_id"] for r in rows) == [*range(7)]
+    for r in rows:
+        assert (r["packed"], r["size"]) == (None, None) if r["doc_id"] == 6 else (
+            r["size"] == len(text) and len(r["packed"]) < len(text) / 10 and zlib.decompress(r["packed"]).decode() == text)
+
+
 def test_fingerprints_cover_the_beginning():
     rng = random.Random(9)
     rest = " ".join(words(rng, 600))
@@ -270,6 +280,14 @@ def test_packing_places_every_token_once(spark, limits):
         assert sum(loss for _, _, loss in pieces) <= limits.loss
 
 
+def test_encoder_remembers_only_words_that_come_again():
+    encoder = packing.WordEncoder(queries.tokenizer_file())
+    first = encoder.encode("three rare words")
+    assert len(encoder) == 0
+    assert (encoder.encode("three rare words") == first).all() and len(encoder) == 3
+    assert (encoder.encode("three rare words") == first).all()
+
+
 def test_long_texts_that_share_a_passage_never_meet(spark):
     rng = random.Random(12)
     passage = words(rng, 300)
