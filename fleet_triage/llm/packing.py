@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -27,7 +28,8 @@ from fleet_triage.llm.batches import slices
 
 END_ID = 1
 WAITING = 2048
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 200_000
+LONGEST_KNOWN = 32
 MARKS = 1 << 23
 """Bytes that mark, by hash, which words were tokenised before."""
 LATIN_END = "\u0250"
@@ -132,7 +134,8 @@ class WordEncoder(dict):
 
     It must never join words across white space, always part a letter from a
     full stop or comma after it, and take a run of Latin letters as one word. Words are remembered from the
-    second time they are tokenised, up to ``KNOWN_WORDS``, since most distinct words of a corpus come only once.
+    second time they are tokenised, up to ``KNOWN_WORDS`` of at most ``LONGEST_KNOWN`` characters, since most distinct
+    words of a corpus, and whole sentences without spaces, come only once.
     Texts that hold a special token, in whatever case, are tokenised whole.
     """
 
@@ -147,14 +150,14 @@ class WordEncoder(dict):
     def __missing__(self, word: str) -> bytes:
         stem = word[:-1]
         if word[-1:] in (".", ",") and stem[-1:].isalpha():
-            ids = self[stem] + self[word[-1]]
-        elif word.isalpha() and max(word) < LATIN_END and word == word.lower():
-            letters = word.encode().decode("latin-1").translate(BYTE_LETTERS)
-            ids = np.array([t.id for t in self.model.tokenize(letters)], dtype="<u4").tobytes()
+            return self[stem] + self[word[-1]]
+        if word.isalpha() and (word.isascii() or max(word) < LATIN_END) and word == word.lower():
+            letters = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_LETTERS)
+            ids = array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
         else:
             ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
         mark = hash(word) % len(self.met)
-        if self.met[mark]:
+        if self.met[mark] and len(word) <= LONGEST_KNOWN:
             self[word] = ids
         self.met[mark] = 1
         return ids

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fleet_triage.llm import token_files
+from fleet_triage.llm import packing, queries, token_files
 from fleet_triage.llm.addressable import packed, unpacked
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -47,6 +47,14 @@ def test_encoder_equals_the_tokenizer():
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == expected, repr(text)
 
 
+@pytest.mark.parametrize("encoder", [packing.WordEncoder(queries.tokenizer_file())])
+def test_encoders_forget_long_runs_without_spaces(encoder):
+    runs = [f"{chr(0x4e00 + i) * 500} short" for i in range(20)]
+    first = [bytes(encoder.encode(text)) for text in runs]
+    assert [bytes(encoder.encode(text)) for text in runs] == first
+    assert encoder and max(map(len, encoder)) < 40
+
+
 def test_files_round_trip_in_order(spark, scratch_dir, monkeypatch):
     tokenizer = Tokenizer.from_file(TOKENIZER)
     rows = [(i * 7 % 101, t) for i, t in enumerate(TEXTS * 3)] + [(None, "no id"), (5, "again"), (5, "again"), (-3, None), (9, "long " * 60_000)]
