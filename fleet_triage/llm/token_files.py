@@ -15,6 +15,7 @@ import json
 import re
 import struct
 import uuid
+from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -38,10 +39,12 @@ INDEX = "tokens.index.json"
 FILE_TOKENS = 16 << 20
 """A file is closed once it holds this many tokens; a document is never cut."""
 READ_TOKENS = 2 << 20
-KNOWN_PIECES = 800_000
+KNOWN_PIECES = 400_000
+LONGEST_KNOWN = 32
 SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
 """Bytes that byte-level vocabularies write as the character of that number; the rest follow from 256 on."""
 BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in SHOWN)}
+SPACE_LETTER = chr(BYTE_LETTERS[ord(" ")])
 PIECES = re.compile(r" ?\S+|\s+(?=\s\S)|\s+")
 """A run of anything but white space with the one space before it, or white space up to there."""
 UNUSUAL_SPACE = re.compile("[\x1c-\x1f]")
@@ -52,8 +55,9 @@ class PieceEncoder(dict):
 
     Such a tokenizer never joins characters across the pieces that ``PIECES``
     cuts, nor a letter with the full stop or comma after it. Each distinct piece
-    is tokenised when first met and then remembered, up to ``KNOWN_PIECES``.
-    Texts with special tokens or rare separators are tokenised whole.
+    is tokenised when first met and then remembered, up to ``KNOWN_PIECES`` of at
+    most ``LONGEST_KNOWN`` characters: longer ones, such as whole sentences
+    without spaces, hardly come again. Texts with special tokens or rare separators are tokenised whole.
     """
 
     def __init__(self, path: str):
@@ -65,13 +69,15 @@ class PieceEncoder(dict):
 
     def __missing__(self, piece: str) -> bytes:
         if piece.lstrip(" ").isalpha():
-            letters = piece.encode().decode("latin-1").translate(BYTE_LETTERS)
-            ids = np.array([t.id for t in self.model.tokenize(letters)], dtype="<u4").tobytes()
+            letters = (piece.replace(" ", SPACE_LETTER) if piece.isascii()
+                       else piece.encode().decode("latin-1").translate(BYTE_LETTERS))
+            ids = array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
         elif piece[-1] in ".," and piece[-2:-1].isalpha():
-            ids = self[piece[:-1]] + self[piece[-1]]
+            return self[piece[:-1]] + self[piece[-1]]
         else:
             ids = self._tokenised(piece)
-        self[piece] = ids
+        if len(piece) <= LONGEST_KNOWN:
+            self[piece] = ids
         return ids
 
     def _tokenised(self, text: str) -> bytes:
@@ -129,24 +135,26 @@ class TokenWriter(DataSourceArrowWriter):
         fs, root = opened(self.path)
         fs.create_dir(root, recursive=True)
         files: list[tuple[str, int]] = []
-        ids: list[bytes] = []
+        ids, sizes = bytearray(), array("q")
         docs: list[int | None] = []
         size = 0
 
         def close() -> None:
+            nonlocal ids, sizes
             name = f"{TaskContext.get().partitionId():06}-{len(files):06}-{uuid.uuid4().hex}.tokens"
             with fs.open_output_stream(f"{root}/{name}", compression=None) as out:
-                for part in _file_parts(docs, ids):
+                for part in _file_parts(docs, ids, sizes):
                     out.write(part)
             files.append((name, size))
-            ids.clear()
+            ids, sizes = bytearray(), array("q")
             docs.clear()
 
-        for batch in iterator:
-            for doc, tokens in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+        for piece in (piece for batch in iterator for piece in slices(batch, "ids")):
+            for doc, tokens in zip(piece.column(0).to_pylist(), piece.column(1).to_pylist(), strict=True):
                 docs.append(doc)
-                ids.append(tokens or b"")
-                size += len(ids[-1]) // 4
+                ids += tokens or b""
+                sizes.append(len(tokens or b"") // 4)
+                size += sizes[-1]
                 if size >= FILE_TOKENS:
                     close()
                     size = 0
@@ -167,12 +175,12 @@ class TokenWriter(DataSourceArrowWriter):
             fs.delete_file(f"{root}/{name}")
 
 
-def _file_parts(docs: list[int | None], ids: list[bytes]) -> Iterator[bytes]:
+def _file_parts(docs: list[int | None], ids: bytearray, sizes: array) -> Iterator[bytes]:
     """One file: the codes, then document ids (and which are null) and ends, then the footer and its size."""
-    parts, sections = packed(np.frombuffer(b"".join(ids), "<u4"))
+    parts, sections = packed(np.frombuffer(ids, "<u4"))
     yield from parts
     yield np.array([d or 0 for d in docs], "<i8").tobytes()
-    yield np.cumsum([0] + [len(i) // 4 for i in ids]).astype("<i8").tobytes()
+    yield np.cumsum([0, *sizes]).astype("<i8").tobytes()
     yield np.array([d is None for d in docs], np.uint8).tobytes()
     footer = json.dumps({"sections": sections, "docs": len(docs)}).encode()
     yield footer + struct.pack("<I", len(footer))

@@ -47,7 +47,7 @@ def test_encoder_equals_the_tokenizer():
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == expected, repr(text)
 
 
-@pytest.mark.parametrize("encoder", [packing.WordEncoder(queries.tokenizer_file())])
+@pytest.mark.parametrize("encoder", [token_files.PieceEncoder(TOKENIZER), packing.WordEncoder(queries.tokenizer_file())])
 def test_encoders_forget_long_runs_without_spaces(encoder):
     runs = [f"{chr(0x4e00 + i) * 500} short" for i in range(20)]
     first = [bytes(encoder.encode(text)) for text in runs]
